@@ -368,3 +368,381 @@ QUERY_SQL = {
     "hourly_visitors": HOURLY_VISITORS_SQL,
     "mapping_table_issues": MAPPING_TABLE_ISSUES_SQL,
 }
+
+# ---------------------------------------------------------------- data quality
+
+DUPLICATE_LINE_ROWS_SQL = """
+WITH versions AS (SELECT source_db, line_id, count(*) AS n FROM order_lines GROUP BY ALL),
+     per_line AS (SELECT source_db, line_id, count(*) AS n FROM order_lines
+                  GROUP BY source_db, line_id),
+     distinct_versions AS (
+       SELECT source_db, line_id, count(*) AS v FROM (SELECT DISTINCT * FROM order_lines)
+       GROUP BY source_db, line_id)
+SELECT p.source_db, p.line_id, p.n AS copies, d.v = 1 AS identical
+FROM per_line p JOIN distinct_versions d USING (source_db, line_id)
+WHERE p.n > 1"""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT DISTINCT l.source_db, l.line_id, l.order_key, l.branch_id, l.line_ts, l.extended_price
+FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h
+                  WHERE h.source_db = l.source_db AND h.order_key = l.order_key)"""
+
+UNKNOWN_BRANCH_LINES_SQL = """
+SELECT branch_id, count(*) AS lines, min(line_ts) AS first_line_ts, max(line_ts) AS last_line_ts,
+       coalesce(sum(extended_price), 0)::DECIMAL(28, 2) AS price
+FROM (SELECT DISTINCT * FROM order_lines)
+WHERE branch_id NOT IN (SELECT branch_id FROM branches)
+GROUP BY branch_id"""
+
+CROSS_SOURCE_KEY_COLLISIONS_SQL = WITH_SALES + """,
+h AS (SELECT DISTINCT order_key, source_db, order_ts FROM order_headers),
+both_dbs AS (
+  SELECT m.order_key, m.order_ts AS main_order_ts, g.order_ts AS legacy_order_ts
+  FROM h m JOIN h g ON m.order_key = g.order_key
+  WHERE m.source_db = 'pos_main' AND g.source_db = 'pos_legacy'),
+merged AS (SELECT check_id, count(*) AS n FROM priced_lines GROUP BY check_id)
+SELECT b.order_key, b.main_order_ts, b.legacy_order_ts, coalesce(m.n, 0) AS merged_lines
+FROM both_dbs b LEFT JOIN merged m ON m.check_id = b.order_key"""
+
+HEADER_SUBTOTAL_MISMATCH_SQL = """
+WITH h AS (SELECT DISTINCT source_db, order_key, sub_total FROM order_headers
+           WHERE line_deleted = 0),
+     l AS (SELECT DISTINCT source_db, line_id, order_key, extended_price FROM order_lines
+           WHERE line_deleted = 0 AND extended_price IS NOT NULL),
+     t AS (SELECT source_db, order_key, sum(extended_price) AS lines_total FROM l GROUP BY ALL),
+     j AS (SELECT h.source_db, h.order_key, h.sub_total,
+                  coalesce(t.lines_total, 0)::DECIMAL(28, 2) AS lines_total
+           FROM h LEFT JOIN t USING (source_db, order_key))
+SELECT source_db, order_key, sub_total, lines_total,
+       (sub_total - lines_total)::DECIMAL(29, 2) AS difference
+FROM j WHERE sub_total <> lines_total"""
+
+LATE_SYNCED_LINES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+     d AS (SELECT branch_id, year(line_ts)::INTEGER AS year, month(line_ts)::INTEGER AS month,
+                  (epoch_us(synced_at) - epoch_us(line_ts)) / 3600000000.0 AS delay FROM l)
+SELECT branch_id, year, month, count(*) AS lines, count(*) FILTER (WHERE delay > 24) AS late_lines,
+       max(delay) AS max_delay_hours
+FROM d GROUP BY ALL"""
+
+CROSS_DAY_LINES_SQL = WITH_SALES + """
+SELECT source_db, line_id, check_id, store, business_date,
+       CAST(line_ts - INTERVAL 6 HOUR AS DATE) AS line_business_date, line_ts, sales
+FROM priced_lines
+WHERE CAST(line_ts - INTERVAL 6 HOUR AS DATE) <> business_date"""
+
+VOID_AND_COMP_RATE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT l.branch_id, year(line_ts)::INTEGER AS year, month(line_ts)::INTEGER AS month,
+       b.branch_name, count(*) AS lines,
+       count(*) FILTER (WHERE line_deleted = 1) AS deleted_lines,
+       count(*) FILTER (WHERE quantity < 0) AS negative_lines,
+       count(*) FILTER (WHERE quantity > 0 AND extended_price = 0) AS comp_lines,
+       count(*) FILTER (WHERE line_deleted = 1) / count(*) AS deleted_rate
+FROM l JOIN branches b ON l.branch_id = b.branch_id
+GROUP BY l.branch_id, year, month, b.branch_name"""
+
+DISCOUNT_BY_STORE_MONTH_SQL = WITH_SALES + """,
+g AS (SELECT store, year(business_date)::INTEGER AS year, month(business_date)::INTEGER AS month,
+             coalesce(sum(CAST(extended_price AS DOUBLE)), 0.0) AS gross,
+             coalesce(sum(sales), 0.0) AS net
+      FROM priced_lines GROUP BY ALL)
+SELECT store, year, month, gross, net, gross - net AS discount,
+       CASE WHEN gross <> 0 THEN (gross - net) / gross END AS discount_rate
+FROM g"""
+
+MENU_PRICE_HISTORY_SQL = WITH_SALES + """
+SELECT product, year(business_date)::INTEGER AS year, month(business_date)::INTEGER AS month,
+       count(*) AS lines,
+       min(CAST(extended_price AS DOUBLE) / quantity) AS min_unit_price,
+       max(CAST(extended_price AS DOUBLE) / quantity) AS max_unit_price
+FROM priced_lines WHERE quantity > 0 AND extended_price > 0
+GROUP BY ALL"""
+
+STORES_MISSING_FROM_DIRECTORY_SQL = WITH_SALES + "," + EFFECTIVE_MAPS_CTE + f"""
+SELECT store, count(*) AS lines, coalesce(sum(sales), 0.0) AS sales
+FROM priced_lines
+WHERE {_lower('store')} NOT IN (SELECT match_key FROM first_store)
+GROUP BY store"""
+
+PRODUCT_ALIAS_USAGE_SQL = WITH_ENRICHED + f""",
+fired AS (SELECT {_lower('sold_as')} AS match_key, count(*) AS n, sum(quantity) AS q
+          FROM enriched GROUP BY ALL)
+SELECT a.position, a.old_name, a.new_name, coalesce(f.n, 0) AS rows_renamed,
+       coalesce(f.q, 0.0) AS quantity
+FROM first_alias a LEFT JOIN fired f USING (match_key)"""
+
+# ---------------------------------------------------------------- the stores' export
+
+_TOKENS = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A', 'n/a')"
+
+
+def _tok(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END"
+
+
+EXPORT_PARSED_CTE = f"""
+ex AS (
+  SELECT *, {_tok('store')} AS t_store, {_tok('business_date')} AS t_date,
+         {_tok('hour')} AS t_hour, {_tok('check_id')} AS t_check,
+         {_tok('order_type')} AS t_type, {_tok('product')} AS t_product,
+         {_tok('quantity')} AS t_qty, {_tok('sales')} AS t_sales
+  FROM pos_export
+),
+ex_typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(t_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN try_strptime(t_date, '%Y-%m-%d')::DATE END AS p_date,
+    CASE WHEN regexp_matches(t_hour, '^[0-9]+(\\.0+)?$')
+          AND try_cast(t_hour AS DOUBLE) BETWEEN 0 AND 23
+         THEN try_cast(t_hour AS DOUBLE)::INTEGER END AS p_hour,
+    CASE WHEN regexp_matches(t_qty, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN try_cast(t_qty AS DOUBLE) END AS p_qty,
+    CASE WHEN regexp_matches(t_sales, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN try_cast(t_sales AS DOUBLE) END AS p_sales
+  FROM ex
+),
+ex_checked AS (
+  SELECT *,
+    CASE WHEN t_date IS NOT NULL AND p_date IS NULL THEN 'bad_date'
+         WHEN t_hour IS NOT NULL AND p_hour IS NULL THEN 'bad_hour'
+         WHEN t_qty IS NOT NULL AND p_qty IS NULL THEN 'bad_quantity'
+         WHEN t_sales IS NOT NULL AND p_sales IS NULL THEN 'bad_sales' END AS reason
+  FROM ex_typed
+),
+accepted AS (
+  SELECT t_store AS store, p_date AS business_date, p_hour AS hour, t_check AS check_id,
+         t_type AS order_type, t_product AS product, p_qty AS quantity, p_sales AS sales
+  FROM ex_checked WHERE reason IS NULL
+)"""
+
+INGEST_POS_EXPORT_SQL = "WITH " + EXPORT_PARSED_CTE + "\nSELECT * FROM accepted"
+
+EXPORT_REJECTS_SQL = "WITH " + EXPORT_PARSED_CTE + """
+SELECT store, business_date, hour, check_id, order_type, product, quantity, sales, reason
+FROM ex_checked WHERE reason IS NOT NULL"""
+
+EXPORT_REPEATED_ROWS_SQL = """
+SELECT store, business_date, hour, check_id, order_type, product, quantity, sales,
+       count(*) AS copies
+FROM pos_export GROUP BY ALL HAVING count(*) > 1"""
+
+CHECK_ID_SHARED_BY_STORES_SQL = "WITH " + EXPORT_PARSED_CTE + """
+SELECT check_id, count(DISTINCT store) AS stores, count(*) AS lines, min(store) AS first_store
+FROM accepted WHERE check_id IS NOT NULL
+GROUP BY check_id HAVING count(DISTINCT store) > 1"""
+
+EXPORT_CHECKS_SQL = ("WITH " + EXPORT_PARSED_CTE + ",\npriced_lines AS (SELECT * FROM accepted),"
+                     + CONSOLIDATED_CTE + "," + EFFECTIVE_MAPS_CTE + "," + ENRICHED_CTE + ","
+                     + CHECKS_CTE + "\nSELECT * FROM all_checks")
+
+# ---------------------------------------------------------------- trends over checks
+
+_YM = "year(business_date)::INTEGER AS year, month(business_date)::INTEGER AS month"
+
+DAILY_STORE_FLASH_SQL = WITH_CHECKS + """
+SELECT store, business_date, count(*) AS checks, sum(visitor) AS visitors, sum(sales) AS sales,
+       count(*) FILTER (WHERE order_type = 'Package') AS package_checks
+FROM all_checks GROUP BY ALL"""
+
+AVERAGE_CHECK_VALUE_SQL = WITH_CHECKS + f"""
+SELECT store, {_YM}, order_type, count(*) AS checks, sum(sales) AS sales,
+       sum(sales) / count(*) AS avg_check, sum(visitor) AS visitors,
+       CASE WHEN sum(visitor) <> 0 THEN sum(sales) / sum(visitor) END AS avg_per_visitor
+FROM all_checks GROUP BY ALL"""
+
+PARTY_SIZE_DISTRIBUTION_SQL = WITH_CHECKS + """
+SELECT order_type,
+       CASE WHEN visitor > 4 THEN '4+' WHEN visitor IN (0, 1, 2, 3, 4)
+            THEN CAST(CAST(visitor AS INTEGER) AS VARCHAR) ELSE 'other' END AS party_size,
+       count(*) AS checks, sum(sales) AS sales, sum(sales) / count(*) AS avg_check
+FROM all_checks GROUP BY ALL"""
+
+PEAK_HOUR_PER_STORE_SQL = WITH_CHECKS + """,
+hv AS (SELECT store, hour, sum(visitor) AS visitors FROM all_checks GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY store ORDER BY visitors DESC, hour) AS rn,
+                  sum(visitors) OVER (PARTITION BY store) AS total FROM hv)
+SELECT store, hour AS peak_hour, visitors,
+       CASE WHEN total <> 0 THEN visitors / total END AS share
+FROM ranked WHERE rn = 1"""
+
+_DAY_GROUP_CHECKS = WITH_CHECKS + f""",
+dg AS (SELECT *, {_DAY_GROUP} AS day_group FROM all_checks)"""
+
+HOURLY_VISITORS_DAILY_AVERAGE_SQL = _DAY_GROUP_CHECKS + """,
+v AS (SELECT store, day_group, hour, sum(visitor) AS visitors FROM dg GROUP BY ALL),
+d AS (SELECT store, day_group, count(DISTINCT business_date) AS trading_days FROM dg GROUP BY ALL)
+SELECT v.store, v.day_group, v.hour, d.trading_days, v.visitors,
+       v.visitors / d.trading_days AS avg_visitors
+FROM v JOIN d USING (store, day_group)"""
+
+_STORE_MONTHS = WITH_CHECKS + f""",
+sm AS (SELECT store, {_YM}, count(*) AS checks, sum(sales) AS sales FROM all_checks GROUP BY ALL),
+smi AS (SELECT *, year * 12 + month - 1 AS idx FROM sm)"""
+
+STORE_MONTH_GROWTH_SQL = _STORE_MONTHS + """
+SELECT a.store, a.year, a.month, a.checks, a.sales, p.sales AS prev_sales,
+       CASE WHEN p.sales <> 0 THEN a.sales / p.sales - 1 END AS growth
+FROM smi a LEFT JOIN smi p ON p.store = a.store AND p.idx = a.idx - 1"""
+
+SAME_STORE_SALES_GROWTH_SQL = _STORE_MONTHS + """
+SELECT a.year, a.month, count(*) AS stores, sum(a.sales) AS sales,
+       sum(p.sales) AS sales_year_before,
+       CASE WHEN sum(p.sales) <> 0 THEN sum(a.sales) / sum(p.sales) - 1 END AS growth
+FROM smi a JOIN smi p ON p.store = a.store AND p.idx = a.idx - 12
+GROUP BY a.year, a.month"""
+
+_STORE_DAYS = WITH_CHECKS + """,
+sd AS (SELECT store, business_date, count(*) AS checks, sum(visitor) AS visitors,
+              sum(sales) AS sales FROM all_checks GROUP BY ALL)"""
+
+ROLLING_7DAY_VISITORS_SQL = _STORE_DAYS + """
+SELECT a.store, a.business_date, sum(b.visitors) AS visitors_7d,
+       count(*)::INTEGER AS days_traded_7d
+FROM sd a JOIN sd b ON a.store = b.store
+  AND b.business_date BETWEEN a.business_date - INTERVAL 6 DAY AND a.business_date
+GROUP BY a.store, a.business_date"""
+
+MONTH_TO_DATE_SALES_SQL = _STORE_DAYS + """
+SELECT a.store, a.business_date, a.sales AS day_sales, sum(b.sales) AS mtd_sales,
+       sum(b.checks) AS mtd_checks
+FROM sd a JOIN sd b ON a.store = b.store
+  AND date_trunc('month', b.business_date) = date_trunc('month', a.business_date)
+  AND b.business_date <= a.business_date
+GROUP BY a.store, a.business_date, a.sales"""
+
+STORE_TRADING_GAPS_SQL = WITH_CHECKS + """,
+days AS (SELECT DISTINCT store, business_date FROM all_checks),
+lagged AS (SELECT store, business_date,
+                  lag(business_date) OVER (PARTITION BY store ORDER BY business_date) AS prev
+           FROM days)
+SELECT store, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(business_date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, business_date) - 1 AS INTEGER) AS days
+FROM lagged WHERE date_diff('day', prev, business_date) - 1 >= 3"""
+
+PRODUCT_MONTH_TREND_SQL = WITH_ENRICHED + f""",
+pm AS (SELECT product, {_YM}, sum(quantity) AS quantity, sum(sales) AS sales
+       FROM enriched GROUP BY ALL),
+pmi AS (SELECT *, year * 12 + month - 1 AS idx FROM pm)
+SELECT a.product, a.year, a.month, a.quantity, a.sales, p.quantity AS prev_quantity
+FROM pmi a LEFT JOIN pmi p ON p.product = a.product AND p.idx = a.idx - 1"""
+
+TOP_PRODUCTS_PER_STORE_SQL = WITH_ENRICHED + """,
+sp AS (SELECT store, product, sum(quantity) AS quantity, sum(sales) AS sales
+       FROM enriched GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY store ORDER BY quantity DESC, product) AS rk
+      FROM sp)
+SELECT store, rk::INTEGER AS rank, product, quantity, sales FROM r WHERE rk <= 5"""
+
+REGION_CATEGORY_MIX_SQL = WITH_ENRICHED + f""",
+rc AS (SELECT region, category, {_YM}, sum(quantity) AS quantity, sum(sales) AS sales
+       FROM enriched WHERE region IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
+SELECT region, category, year, month, quantity, sales,
+       CASE WHEN sum(sales) OVER (PARTITION BY region, year, month) <> 0
+            THEN sales / sum(sales) OVER (PARTITION BY region, year, month) END AS share
+FROM rc"""
+
+OWNERSHIP_MONTH_COMPARISON_SQL = WITH_CHECKS + f"""
+SELECT own_fr, {_YM}, count(DISTINCT store) AS stores, count(*) AS checks,
+       sum(visitor) AS visitors, sum(sales) AS sales, sum(sales) / count(*) AS avg_check,
+       sum(visitor) / count(*) AS visitors_per_check
+FROM all_checks GROUP BY ALL"""
+
+STORE_ANOMALY_DAYS_SQL = _STORE_DAYS + """,
+st AS (SELECT *, avg(sales) OVER w AS mean_sales, stddev_pop(sales) OVER w AS std_sales,
+              count(*) OVER w AS n
+       FROM sd WINDOW w AS (PARTITION BY store, isodow(business_date)))
+SELECT store, business_date, sales, mean_sales, std_sales,
+       (sales - mean_sales) / std_sales AS z
+FROM st WHERE n >= 8 AND std_sales > 0 AND abs((sales - mean_sales) / std_sales) > 3"""
+
+_TYPE_PAIRS = [(a, b) for a in ("Visitor", "Beverage", "Starter", "Other", "Soup", "Dessert",
+                                "Hot Drink")
+               for b in ("Visitor", "Beverage", "Starter", "Other", "Soup", "Dessert",
+                         "Hot Drink") if a != b]
+_TYPE_COL = {"Visitor": "visitor", "Beverage": "beverage", "Starter": "starter",
+             "Other": "other", "Soup": "soup", "Dessert": "dessert", "Hot Drink": "hot_drink"}
+
+TYPE_ATTACH_MATRIX_SQL = WITH_CHECKS + ",\npairs(base_type, attached_type) AS (VALUES " + ", ".join(
+    f"('{a}', '{b}')" for a, b in _TYPE_PAIRS) + """),
+flags AS (
+  SELECT """ + ", ".join(f"{c} > 0 AS has_{c}" for c in _TYPE_COL.values()) + """ FROM all_checks)
+SELECT p.base_type, p.attached_type,
+  """ + "\n".join(
+    ["(SELECT count(*) FROM flags WHERE CASE p.base_type "
+     + " ".join(f"WHEN '{t}' THEN has_{c}" for t, c in _TYPE_COL.items()) + " END) AS base_checks,"]
+) + """
+  (SELECT count(*) FROM flags WHERE (CASE p.base_type """ + " ".join(
+    f"WHEN '{t}' THEN has_{c}" for t, c in _TYPE_COL.items()) + """ END)
+     AND (CASE p.attached_type """ + " ".join(
+    f"WHEN '{t}' THEN has_{c}" for t, c in _TYPE_COL.items()) + """ END)) AS both_checks
+FROM pairs p"""
+
+TYPE_ATTACH_MATRIX_SQL = ("SELECT base_type, attached_type, base_checks, both_checks, "
+                          "CASE WHEN base_checks > 0 THEN 100.0 * both_checks / base_checks "
+                          "ELSE 0.0 END AS attach_pct FROM (" + TYPE_ATTACH_MATRIX_SQL + ")")
+
+_BASKETS = WITH_CHECKS + """,
+baskets AS (SELECT check_id, product, sum(quantity) AS quantity FROM enriched GROUP BY ALL)"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = _BASKETS + """,
+sizes AS (SELECT check_id, count(*) FILTER (WHERE quantity > 0)::INTEGER AS basket_size
+          FROM baskets GROUP BY check_id)
+SELECT c.order_type, coalesce(s.basket_size, 0) AS basket_size, count(*) AS checks,
+       sum(c.sales) AS sales, sum(c.sales) / count(*) AS avg_sales
+FROM all_checks c LEFT JOIN sizes s USING (check_id)
+GROUP BY ALL"""
+
+PRODUCT_PAIR_AFFINITY_SQL = _BASKETS + """,
+held AS (SELECT check_id, product FROM baskets WHERE quantity > 0),
+n AS (SELECT count(*) AS n FROM all_checks),
+singles AS (SELECT product, count(*) AS c FROM held GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS pair_checks
+          FROM held a JOIN held b ON a.check_id = b.check_id AND a.product < b.product
+          GROUP BY ALL HAVING count(*) >= 50)
+SELECT p.product_a, p.product_b, p.pair_checks, sa.c AS checks_a, sb.c AS checks_b,
+       p.pair_checks / n.n AS support, p.pair_checks / sa.c AS confidence_ab,
+       p.pair_checks / sb.c AS confidence_ba,
+       p.pair_checks * n.n / (sa.c * sb.c) AS lift
+FROM pairs p JOIN singles sa ON sa.product = p.product_a
+JOIN singles sb ON sb.product = p.product_b, n"""
+
+QUERY_SQL.update({
+    "duplicate_line_rows": DUPLICATE_LINE_ROWS_SQL,
+    "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
+    "unknown_branch_lines": UNKNOWN_BRANCH_LINES_SQL,
+    "cross_source_key_collisions": CROSS_SOURCE_KEY_COLLISIONS_SQL,
+    "header_subtotal_mismatch": HEADER_SUBTOTAL_MISMATCH_SQL,
+    "late_synced_lines": LATE_SYNCED_LINES_SQL,
+    "cross_day_lines": CROSS_DAY_LINES_SQL,
+    "void_and_comp_rate": VOID_AND_COMP_RATE_SQL,
+    "discount_by_store_month": DISCOUNT_BY_STORE_MONTH_SQL,
+    "menu_price_history": MENU_PRICE_HISTORY_SQL,
+    "stores_missing_from_directory": STORES_MISSING_FROM_DIRECTORY_SQL,
+    "product_alias_usage": PRODUCT_ALIAS_USAGE_SQL,
+    "ingest_pos_export": INGEST_POS_EXPORT_SQL,
+    "export_rejects": EXPORT_REJECTS_SQL,
+    "export_repeated_rows": EXPORT_REPEATED_ROWS_SQL,
+    "check_id_shared_by_stores": CHECK_ID_SHARED_BY_STORES_SQL,
+    "export_checks": EXPORT_CHECKS_SQL,
+    "daily_store_flash": DAILY_STORE_FLASH_SQL,
+    "average_check_value": AVERAGE_CHECK_VALUE_SQL,
+    "party_size_distribution": PARTY_SIZE_DISTRIBUTION_SQL,
+    "peak_hour_per_store": PEAK_HOUR_PER_STORE_SQL,
+    "hourly_visitors_daily_average": HOURLY_VISITORS_DAILY_AVERAGE_SQL,
+    "store_month_growth": STORE_MONTH_GROWTH_SQL,
+    "same_store_sales_growth": SAME_STORE_SALES_GROWTH_SQL,
+    "rolling_7day_visitors": ROLLING_7DAY_VISITORS_SQL,
+    "month_to_date_sales": MONTH_TO_DATE_SALES_SQL,
+    "store_trading_gaps": STORE_TRADING_GAPS_SQL,
+    "product_month_trend": PRODUCT_MONTH_TREND_SQL,
+    "top_products_per_store": TOP_PRODUCTS_PER_STORE_SQL,
+    "region_category_mix": REGION_CATEGORY_MIX_SQL,
+    "ownership_month_comparison": OWNERSHIP_MONTH_COMPARISON_SQL,
+    "store_anomaly_days": STORE_ANOMALY_DAYS_SQL,
+    "type_attach_matrix": TYPE_ATTACH_MATRIX_SQL,
+    "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
+    "product_pair_affinity": PRODUCT_PAIR_AFFINITY_SQL,
+})

@@ -12,22 +12,19 @@ and each job builds only the part of the chain it needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillwise.operators import approx, baskets, clusters, consolidate, enrich, export, extract
 from tillwise.operators import checks as checks_ops
-from tillwise.operators import consolidate, enrich, extract, mappings, mix, stores, visitors
+from tillwise.operators import forecast, mappings, mix, quality, stores, suggestions, trends
+from tillwise.operators import visitors
+from tillwise.session import job_folder
 from tillwise.sources import PosTables, read_pos_tables
 
 
-def _double_out(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c)
-                       for c in df.columns])
-
-
 # ---------------------------------------------------------------- the chain
 
-def sales_lines_of(t: PosTables) -> DataFrame:
-    return extract.sales_lines(t.order_lines, t.order_headers, t.branches)
+def sales_lines_of(t: PosTables, keep: tuple[str, ...] = ()) -> DataFrame:
+    return extract.sales_lines(t.order_lines, t.order_headers, t.branches, keep=keep)
 
 
 def consolidated_of(t: PosTables) -> DataFrame:
@@ -160,3 +157,275 @@ def hourly_visitors_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly traffic report, with a total over order types."""
     return visitors.hourly_visitors(checks_of(read_pos_tables(spark, folder)))
+
+
+# ---------------------------------------------------------------- data quality
+
+def duplicate_line_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines delivered more than once, and whether the copies agree."""
+    return quality.duplicate_line_rows(read_pos_tables(spark, folder).order_lines)
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order header is missing."""
+    t = read_pos_tables(spark, folder)
+    return quality.orphan_order_lines(t.order_lines, t.order_headers)
+
+
+def unknown_branch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Branch ids on lines that the branch table does not know."""
+    t = read_pos_tables(spark, folder)
+    return quality.unknown_branch_lines(t.order_lines, t.branches)
+
+
+def cross_source_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order keys used by both POS databases, which merge two orders into one check."""
+    t = read_pos_tables(spark, folder)
+    return quality.cross_source_key_collisions(t.order_headers, sales_lines_of(t))
+
+
+def header_subtotal_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Live orders whose subtotal differs from their live line prices."""
+    t = read_pos_tables(spark, folder)
+    return quality.header_subtotal_mismatch(t.order_lines, t.order_headers)
+
+
+def late_synced_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and month, lines that reached head office more than a day late."""
+    return quality.late_synced_lines(read_pos_tables(spark, folder).order_lines)
+
+
+def cross_day_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines rung up on another trading day than their order."""
+    return quality.cross_day_lines(sales_lines_of(read_pos_tables(spark, folder),
+                                                  keep=("line_ts",)))
+
+
+def void_and_comp_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and month: deleted, voided and free lines."""
+    t = read_pos_tables(spark, folder)
+    return quality.void_and_comp_rate(t.order_lines, t.branches)
+
+
+def discount_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month: gross prices against allocated net sales."""
+    return quality.discount_by_store_month(
+        sales_lines_of(read_pos_tables(spark, folder), keep=("extended_price",)))
+
+
+def menu_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per till spelling and month: lowest and highest unit price."""
+    return quality.menu_price_history(
+        sales_lines_of(read_pos_tables(spark, folder), keep=("extended_price",)))
+
+
+def stores_missing_from_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores with sales but no store-directory entry."""
+    t = read_pos_tables(spark, folder)
+    return quality.stores_missing_from_directory(sales_lines_of(t), t.store_directory)
+
+
+def product_alias_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each effective rename rule fires."""
+    t = read_pos_tables(spark, folder)
+    return enrich.product_alias_usage(enriched_of(t), t.alias_rules)
+
+
+# ---------------------------------------------------------------- the stores' export
+
+def export_parsed(t: PosTables) -> DataFrame:
+    return export.with_parsed_columns(t.pos_export)
+
+
+def export_accepted_of(t: PosTables) -> DataFrame:
+    return export.accepted_rows(export_parsed(t))
+
+
+def export_checks_of(t: PosTables) -> DataFrame:
+    lines = consolidate.consolidate_lines(export_accepted_of(t))
+    enriched = enrich.enrich_lines(lines, t.alias_rules, t.menu_catalog, t.store_directory)
+    return checks_ops.checks(enriched)
+
+
+def ingest_pos_export(spark: SparkSession, folder: str, quarantine_dir: str | None = None
+                      ) -> DataFrame:
+    """Typed export rows; rows that cannot be parsed are written to a quarantine table.
+
+    The quarantine goes to ``quarantine_dir`` (default: a folder in the shared
+    work folder) as Parquet, replacing an earlier one.
+    """
+    parsed = export_parsed(read_pos_tables(spark, folder))
+    target = quarantine_dir or job_folder(spark, "pos_export_quarantine")
+    export.rejected_rows(parsed).write.mode("overwrite").parquet(target)
+    return export.accepted_rows(parsed)
+
+
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows that cannot be parsed, with the reason."""
+    return export.rejected_rows(export_parsed(read_pos_tables(spark, folder)))
+
+
+def export_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows that appear more than once."""
+    return export.export_repeated_rows(read_pos_tables(spark, folder).pos_export)
+
+
+def check_id_shared_by_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Export check numbers used by more than one store."""
+    return export.check_id_shared_by_stores(export_accepted_of(read_pos_tables(spark, folder)))
+
+
+def export_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer checks built from the stores' export."""
+    return export_checks_of(read_pos_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- trends
+
+def daily_store_flash(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks, visitors and net sales per store and trading day."""
+    return trends.daily_store_flash(checks_of(read_pos_tables(spark, folder)))
+
+
+def average_check_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Average net sales per check by store, month and order type."""
+    return trends.average_check_value(checks_of(read_pos_tables(spark, folder)))
+
+
+def party_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of each party size per order type, with sales and average check."""
+    return trends.party_size_distribution(checks_of(read_pos_tables(spark, folder)))
+
+
+def peak_hour_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The clock hour with the most visitors per store."""
+    return trends.peak_hour_per_store(checks_of(read_pos_tables(spark, folder)))
+
+
+def hourly_visitors_daily_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Average visitors per trading day per store, day group and hour."""
+    return trends.hourly_visitors_daily_average(checks_of(read_pos_tables(spark, folder)))
+
+
+def store_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month net sales change per store."""
+    return trends.store_month_growth(checks_of(read_pos_tables(spark, folder)))
+
+
+def same_store_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year sales growth over comparable stores."""
+    return trends.same_store_sales_growth(checks_of(read_pos_tables(spark, folder)))
+
+
+def rolling_7day_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per store over the trailing seven calendar days."""
+    return trends.rolling_7day_visitors(checks_of(read_pos_tables(spark, folder)))
+
+
+def month_to_date_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Running month-to-date net sales per store."""
+    return trends.month_to_date_sales(checks_of(read_pos_tables(spark, folder)))
+
+
+def store_trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more days without a check inside a store's trading span."""
+    return trends.store_trading_gaps(checks_of(read_pos_tables(spark, folder)))
+
+
+def product_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quantity and sales per product with the previous month's quantity."""
+    return trends.product_month_trend(enriched_of(read_pos_tables(spark, folder)))
+
+
+def top_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-selling products of each store."""
+    return trends.top_products_per_store(enriched_of(read_pos_tables(spark, folder)))
+
+
+def region_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quantity and sales per region and category."""
+    return trends.region_category_mix(enriched_of(read_pos_tables(spark, folder)))
+
+
+def ownership_month_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Owned, franchised and other stores compared per month."""
+    return trends.ownership_month_comparison(checks_of(read_pos_tables(spark, folder)))
+
+
+def store_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-days with sales far from the store's usual level for the weekday."""
+    return trends.store_anomaly_days(checks_of(read_pos_tables(spark, folder)))
+
+
+# ---------------------------------------------------------------- baskets
+
+def _baskets_and_checks(spark: SparkSession, folder: str):
+    enriched = enriched_of(read_pos_tables(spark, folder))
+    return checks_ops.check_baskets(enriched), checks_ops.checks(enriched)
+
+
+def product_pair_affinity(spark: SparkSession, folder: str, min_checks: int = 50) -> DataFrame:
+    """Support, confidence and lift of products bought together."""
+    b, c = _baskets_and_checks(spark, folder)
+    return baskets.product_pair_affinity(b, c, min_checks)
+
+
+def frequent_product_sets(spark: SparkSession, folder: str, min_support: float = 0.01
+                          ) -> DataFrame:
+    """All product sets bought together on at least one percent of checks."""
+    b, c = _baskets_and_checks(spark, folder)
+    return baskets.frequent_product_sets(b, c, min_support)
+
+
+def type_attach_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each counted type's checks that also contain each other type."""
+    return baskets.type_attach_matrix(checks_of(read_pos_tables(spark, folder)))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks per order type and number of distinct products bought."""
+    b, c = _baskets_and_checks(spark, folder)
+    return baskets.basket_size_distribution(b, c)
+
+
+# ---------------------------------------------------------------- sketches and samples
+
+def approx_distinct_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct checks per store and month."""
+    return approx.approx_distinct_checks(sales_lines_of(read_pos_tables(spark, folder)))
+
+
+def approx_check_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate check-value percentiles per store."""
+    return approx.approx_check_value_percentiles(checks_of(read_pos_tables(spark, folder)))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent product spellings per month."""
+    return approx.top_product_spellings(sales_lines_of(read_pos_tables(spark, folder)))
+
+
+def audit_check_sample(spark: SparkSession, folder: str, per_store: int = 25, seed: int = 7
+                       ) -> DataFrame:
+    """A seeded random sample of up to 25 checks per store."""
+    return approx.audit_check_sample(checks_of(read_pos_tables(spark, folder)), per_store, seed)
+
+
+# ---------------------------------------------------------------- models
+
+def daily_visitor_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's daily visitors forecast for the four weeks after the data ends."""
+    return forecast.daily_visitor_forecast(checks_of(read_pos_tables(spark, folder)))
+
+
+def product_type_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested product type for each unmatched till name, learned from the catalogue."""
+    t = read_pos_tables(spark, folder)
+    missing = enrich.unmatched_products(enriched_of(t), t.menu_catalog)
+    catalogue = mappings.effective_menu_catalog(t.menu_catalog)
+    return suggestions.suggest_types(missing, catalogue)
+
+
+def store_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Store segments by hourly and weekly traffic shape and order-type mix."""
+    return clusters.store_profile_clusters(checks_of(read_pos_tables(spark, folder)))

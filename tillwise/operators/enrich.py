@@ -93,3 +93,14 @@ def require_catalogued(enriched: DataFrame, menu_catalog: DataFrame,
     saved_to = save_unmatched(missing) if save_unmatched else None
     names = [r["product"] for r in missing.orderBy("product").limit(50).collect()]
     raise UnmatchedProductsError(names, saved_to)
+
+
+def product_alias_usage(enriched: DataFrame, alias_rules: DataFrame) -> DataFrame:
+    """How often each effective rename rule fires (rules that never fire included)."""
+    fired = (enriched.groupBy(match_key("sold_as").alias("match_key"))
+             .agg(F.count("*").alias("rows_renamed"), F.sum("quantity").alias("quantity")))
+    rules = effective_alias_rules(alias_rules)
+    return (rules.join(fired, "match_key", "left")
+            .select("position", "old_name", "new_name",
+                    F.coalesce("rows_renamed", F.lit(0).cast("bigint")).alias("rows_renamed"),
+                    F.coalesce("quantity", F.lit(0.0)).alias("quantity")))
