@@ -746,3 +746,97 @@ QUERY_SQL.update({
     "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
     "product_pair_affinity": PRODUCT_PAIR_AFFINITY_SQL,
 })
+
+# ---------------------------------------------------------------- one business month (June 2023)
+
+_JUNE_2023 = """
+WHERE line_ts BETWEEN TIMESTAMP '2023-06-01 00:00:00' AND TIMESTAMP '2023-07-02 00:00:00'
+  AND year(business_date) = 2023 AND month(business_date) = 6"""
+
+MONTHLY_EXTRACT_SQL = SALES_LINES_SQL + _JUNE_2023
+
+MONTH_EXTRACT_AS_OF_SQL = (SALES_LINES_SQL + _JUNE_2023
+                           + "\n  AND synced_at <= TIMESTAMP '2023-07-02 06:00:00'")
+
+ENRICH_SALES_SQL = (WITH_SALES + ",\nmonth_lines AS (SELECT * FROM priced_lines" + _JUNE_2023
+                    + ")," + CONSOLIDATED_CTE.replace("FROM priced_lines", "FROM month_lines")
+                    + "," + EFFECTIVE_MAPS_CTE + "," + ENRICHED_CTE + "\nSELECT * FROM enriched")
+
+LATE_LINE_RESTATEMENT_SQL = WITH_SALES + """,
+final AS (
+  SELECT *, date_trunc('month', business_date) AS m0 FROM priced_lines
+  WHERE line_ts BETWEEN CAST(date_trunc('month', business_date) AS TIMESTAMP)
+                    AND CAST(date_trunc('month', business_date) + INTERVAL 1 MONTH
+                             + INTERVAL 1 DAY AS TIMESTAMP)),
+flagged AS (
+  SELECT *, synced_at > CAST(m0 + INTERVAL 1 MONTH + INTERVAL 1 DAY AS TIMESTAMP)
+                        + INTERVAL 6 HOUR AS late
+  FROM final)
+SELECT year(business_date)::INTEGER AS year, month(business_date)::INTEGER AS month, store,
+       count(*) FILTER (WHERE late) AS late_lines,
+       coalesce(sum(coalesce(sales, 0.0)) FILTER (WHERE NOT late), 0.0) AS closed_sales,
+       coalesce(sum(coalesce(sales, 0.0)), 0.0) AS final_sales,
+       coalesce(sum(coalesce(sales, 0.0)), 0.0)
+         - coalesce(sum(coalesce(sales, 0.0)) FILTER (WHERE NOT late), 0.0) AS late_sales
+FROM flagged GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0"""
+
+# ---------------------------------------------------------------- streaming results
+
+STREAM_CLEAN_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
+
+STREAM_SALES_LINES_SQL = SALES_LINES_SQL
+
+STREAM_HOURLY_STORE_VISITORS_SQL = WITH_SALES + "," + EFFECTIVE_MAPS_CTE + f""",
+typed AS (
+  SELECT p.*, m.product_type FROM priced_lines p
+  LEFT JOIN first_alias a ON a.match_key = {_lower('p.product')}
+  LEFT JOIN first_menu m ON m.match_key = {_lower('coalesce(a.new_name, p.product)')})
+SELECT store, business_date, hour,
+       coalesce(sum(quantity) FILTER (WHERE product_type = 'Visitor'), 0.0) AS visitors,
+       count(*) AS lines
+FROM typed GROUP BY ALL"""
+
+STREAM_DAILY_FLASH_CUTOFF_SQL = WITH_SALES + """,
+flagged AS (
+  SELECT *, synced_at <= CAST(business_date + INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 54 HOUR
+         AS on_time
+  FROM priced_lines)
+SELECT store, business_date, count(*) FILTER (WHERE on_time) AS lines,
+       coalesce(sum(sales) FILTER (WHERE on_time), 0.0) AS sales,
+       count(*) FILTER (WHERE NOT on_time) AS late_lines
+FROM flagged GROUP BY ALL"""
+
+STREAM_UNMATCHED_PRODUCT_ALERTS_SQL = WITH_SALES + "," + EFFECTIVE_MAPS_CTE + f""",
+renamed_lines AS (
+  SELECT p.*, coalesce(a.new_name, p.product) AS new_product FROM priced_lines p
+  LEFT JOIN first_alias a ON a.match_key = {_lower('p.product')}),
+missing AS (
+  SELECT * FROM renamed_lines
+  WHERE {_lower('new_product')} NOT IN (SELECT match_key FROM first_menu)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY new_product
+                               ORDER BY synced_at, source_db, line_id) AS rn,
+         count(*) OVER (PARTITION BY new_product) AS n
+  FROM missing)
+SELECT new_product AS product, synced_at AS first_synced_at, store AS first_store, n AS lines
+FROM ranked WHERE rn = 1"""
+
+STREAM_SYNC_LAG_MONITOR_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT branch_id, date_trunc('hour', synced_at) AS sync_hour, count(*) AS lines,
+       max(epoch_us(synced_at) - epoch_us(line_ts)) // 1000000 AS max_delay_s,
+       count(*) FILTER (WHERE epoch_us(synced_at) - epoch_us(line_ts) > 3600000000) AS over_1h
+FROM l GROUP BY ALL"""
+
+QUERY_SQL.update({
+    "monthly_extract": MONTHLY_EXTRACT_SQL,
+    "month_extract_as_of": MONTH_EXTRACT_AS_OF_SQL,
+    "enrich_sales": ENRICH_SALES_SQL,
+    "late_line_restatement": LATE_LINE_RESTATEMENT_SQL,
+    "stream_clean_order_lines": STREAM_CLEAN_ORDER_LINES_SQL,
+    "stream_sales_lines": STREAM_SALES_LINES_SQL,
+    "stream_hourly_store_visitors": STREAM_HOURLY_STORE_VISITORS_SQL,
+    "stream_daily_flash_cutoff": STREAM_DAILY_FLASH_CUTOFF_SQL,
+    "stream_unmatched_product_alerts": STREAM_UNMATCHED_PRODUCT_ALERTS_SQL,
+    "stream_sync_lag_monitor": STREAM_SYNC_LAG_MONITOR_SQL,
+})

@@ -255,7 +255,7 @@ def ingest_pos_export(spark: SparkSession, folder: str, quarantine_dir: str | No
     work folder) as Parquet, replacing an earlier one.
     """
     parsed = export_parsed(read_pos_tables(spark, folder))
-    target = quarantine_dir or job_folder(spark, "pos_export_quarantine")
+    target = quarantine_dir or job_folder(spark, "pos_export_quarantine", folder)
     export.rejected_rows(parsed).write.mode("overwrite").parquet(target)
     return export.accepted_rows(parsed)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -19,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,6 +68,13 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else folder
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the shared work folder for one job's stored output."""
-    return os.path.join(work_dir(spark), name)
+def job_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A sub-folder of the shared work folder for one job's stored output.
+
+    With ``source`` (the input folder) the sub-folder is keyed by it, so runs
+    over different inputs never share stored state.
+    """
+    if source is None:
+        return os.path.join(work_dir(spark), name)
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_dir(spark), name, digest)

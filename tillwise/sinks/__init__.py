@@ -1,0 +1,14 @@
+"""Writers for extract snapshots, reports, quarantine and per-group text files."""
+
+from tillwise.sinks.files import (
+    count_rows,
+    exists,
+    month_path,
+    read_month,
+    write_month,
+    write_months,
+    write_per_group_files,
+)
+
+__all__ = ["count_rows", "exists", "month_path", "read_month", "write_month", "write_months",
+           "write_per_group_files"]
