@@ -261,7 +261,7 @@ ALERT_ROWS = T.StructType([
 def unmatched_product_counts(priced: DataFrame, alias_rules: DataFrame, menu_catalog: DataFrame
                              ) -> DataFrame:
     """Per renamed product missing from the catalogue: its first sighting and line count."""
-    renamed = rename_products(priced, alias_rules)
+    renamed = rename_products(priced, alias_rules).where(F.col("product").isNotNull())
     keys = bounded_broadcast(effective_menu_catalog(menu_catalog).select("match_key"))
     missing = renamed.join(keys, match_key("product") == F.col("match_key"), "left_anti")
     return missing.groupBy("product").agg(
