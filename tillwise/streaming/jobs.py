@@ -167,9 +167,11 @@ def day_cutoff(d: dt.date, hours_after_end: int = CUTOFF_HOURS_AFTER_DAY_END) ->
 def _flash_update(key, frames, state: GroupState):
     """Per store-day state: on-time lines and sales, late lines; closed when the cutoff passes.
 
-    While open, the day's running row is emitted whenever it changes.  When the
-    watermark passes the cutoff the final row is emitted and the state removed;
-    lines arriving for a closed day are emitted as late-only rows.
+    While a day is open its running totals are emitted whenever they change
+    (kind 'open').  When the watermark passes the cutoff the final totals are
+    emitted (kind 'closed') and the state is removed.  Lines that arrive for a
+    day already closed are emitted as additive rows (kind 'increment') and keep
+    no state; they are classed on time or late by their own sync time.
     """
     store, day = key
     if state.hasTimedOut:
@@ -183,21 +185,29 @@ def _flash_update(key, frames, state: GroupState):
     add_lines = int(on_time.sum())
     add_sales = float(data.loc[on_time, "sales"].fillna(0.0).sum())
     add_late = int((~on_time).sum())
+    cutoff_ms = int(data["cutoff_ms"].iloc[0])
+    watermark = state.getCurrentWatermarkMs()
     if state.exists:
         lines, sales, late, cutoff_ms = state.get
-    elif add_lines == 0:
-        # Only late lines for a day already closed (or never opened): no state is kept.
-        yield pd.DataFrame([{"store": store, "business_date": day, "lines": 0, "sales": 0.0,
-                             "late_lines": add_late, "kind": "late"}])
+        lines, sales, late = lines + add_lines, sales + add_sales, late + add_late
+        if cutoff_ms <= watermark:
+            state.remove()
+            kind = "closed"
+        else:
+            state.update((lines, sales, late, cutoff_ms))
+            state.setTimeoutTimestamp(cutoff_ms)
+            kind = "open"
+        yield pd.DataFrame([{"store": store, "business_date": day, "lines": lines,
+                             "sales": sales, "late_lines": late, "kind": kind}])
+        return
+    if cutoff_ms <= watermark:
+        yield pd.DataFrame([{"store": store, "business_date": day, "lines": add_lines,
+                             "sales": add_sales, "late_lines": add_late, "kind": "increment"}])
         return
-    else:
-        lines, sales, late = 0, 0.0, 0
-        cutoff_ms = int(data["cutoff_ms"].iloc[0])
-    lines, sales, late = lines + add_lines, sales + add_sales, late + add_late
-    state.update((lines, sales, late, cutoff_ms))
+    state.update((add_lines, add_sales, add_late, cutoff_ms))
     state.setTimeoutTimestamp(cutoff_ms)
-    yield pd.DataFrame([{"store": store, "business_date": day, "lines": lines, "sales": sales,
-                         "late_lines": late, "kind": "open"}])
+    yield pd.DataFrame([{"store": store, "business_date": day, "lines": add_lines,
+                         "sales": add_sales, "late_lines": add_late, "kind": "open"}])
 
 
 def daily_flash_with_cutoff(priced: DataFrame, hours_after_end: int = CUTOFF_HOURS_AFTER_DAY_END
@@ -227,22 +237,24 @@ def stream_daily_flash_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flash_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final flash rows: each day's latest open or closed row plus late lines after closing."""
+    """Final flash rows: each day's latest open or closed totals plus later increments."""
     rows = read_batches(spark, out, FLASH_OUT)
     keys = ["store", "business_date"]
-    running = rows.where(F.col("kind") != "late")
-    latest = (running.groupBy(*keys)
-              .agg(F.max(F.struct("batch_id", F.when(F.col("kind") == "closed", 1).otherwise(0)
-                                  .alias("closed"), "lines", "sales", "late_lines")).alias("r")))
-    late = (rows.where(F.col("kind") == "late").groupBy(*keys)
-            .agg(F.sum("late_lines").alias("after_close")))
-    joined = latest.join(late, keys, "full")
+    snapshots = (rows.where(F.col("kind") != "increment").groupBy(*keys)
+                 .agg(F.max(F.struct("batch_id", "lines", "sales", "late_lines")).alias("r")))
+    increments = (rows.where(F.col("kind") == "increment").groupBy(*keys)
+                  .agg(F.sum("lines").alias("add_lines"), F.sum("sales").alias("add_sales"),
+                       F.sum("late_lines").alias("add_late")))
+    joined = snapshots.join(increments, keys, "full")
+
+    def total(snapshot: str, added: str, zero):
+        return F.coalesce(F.col(f"r.{snapshot}"), zero) + F.coalesce(F.col(added), zero)
+
     return joined.select(
         *keys,
-        F.coalesce(F.col("r.lines"), F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce(F.col("r.sales"), F.lit(0.0)).alias("sales"),
-        (F.coalesce(F.col("r.late_lines"), F.lit(0)) + F.coalesce(F.col("after_close"), F.lit(0)))
-        .cast("bigint").alias("late_lines"))
+        total("lines", "add_lines", F.lit(0)).cast("bigint").alias("lines"),
+        total("sales", "add_sales", F.lit(0.0)).alias("sales"),
+        total("late_lines", "add_late", F.lit(0)).cast("bigint").alias("late_lines"))
 
 
 # ---------------------------------------------------------------- unmatched product alerts
