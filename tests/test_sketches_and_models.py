@@ -103,17 +103,16 @@ def _brute_sets(item_sets, min_count):
 
 
 def test_frequent_sets_match_brute_force(spark):
-    # Small invented baskets; the empty check counts in n but holds no items.
+    # Small invented baskets; check 5 counts in n but holds no items.
     rows = [(1, "a", 1.0), (1, "b", 1.0), (1, "c", 1.0), (2, "a", 1.0), (2, "b", 2.0),
             (3, "a", 1.0), (3, "c", 0.0), (4, "b", 1.0), (4, "c", 1.0), (5, "x", 0.0)]
     b = spark.createDataFrame(rows, "check_id long, product string, quantity double")
-    checks = spark.createDataFrame([(i,) for i in range(1, 6)], "check_id long")
     got = {tuple(r["items"]): r["checks"] for r in
-           baskets.frequent_product_sets(b, checks, min_support=0.4).collect()}
+           baskets.frequent_product_sets(b, min_support=0.4).collect()}
     sets = [{"a", "b", "c"}, {"a", "b"}, {"a"}, {"b", "c"}]
     assert got == _brute_sets(sets, math.ceil(0.4 * 5))
     pairs = {(r["product_a"], r["product_b"]): r for r in
-             baskets.product_pair_affinity(b, checks, min_checks=2).collect()}
+             baskets.product_pair_affinity(b, min_checks=2).collect()}
     assert set(pairs) == {("a", "b"), ("b", "c")}
     ab = pairs[("a", "b")]
     assert (ab["pair_checks"], ab["checks_a"], ab["checks_b"]) == (2, 3, 3)

@@ -366,15 +366,15 @@ def _baskets_and_checks(spark: SparkSession, folder: str):
 
 def product_pair_affinity(spark: SparkSession, folder: str, min_checks: int = 50) -> DataFrame:
     """Support, confidence and lift of products bought together."""
-    b, c = _baskets_and_checks(spark, folder)
-    return baskets.product_pair_affinity(b, c, min_checks)
+    enriched = enriched_of(read_pos_tables(spark, folder))
+    return baskets.product_pair_affinity(checks_ops.check_baskets(enriched), min_checks)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str, min_support: float = 0.01
                           ) -> DataFrame:
     """All product sets bought together on at least one percent of checks."""
-    b, c = _baskets_and_checks(spark, folder)
-    return baskets.frequent_product_sets(b, c, min_support)
+    enriched = enriched_of(read_pos_tables(spark, folder))
+    return baskets.frequent_product_sets(checks_ops.check_baskets(enriched), min_support)
 
 
 def type_attach_matrix(spark: SparkSession, folder: str) -> DataFrame:

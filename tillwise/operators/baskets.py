@@ -16,24 +16,26 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import COUNTED_TYPES
 from tillwise.operators.common import count_if, sum_double
+from tillwise.session import work_dir
 
 
 def check_item_sets(baskets: DataFrame) -> DataFrame:
     """Per check, the distinct products it contains (basket rows with quantity above 0).
 
-    A check is one bill, so its item list is small; baskets are grouped by
-    check already, so this needs no shuffle.
+    Every check appears, with an empty list if it holds nothing, so the row
+    count is the number of checks.  A check is one bill, so its list is small;
+    baskets are grouped by check already, so this needs no shuffle.
     """
-    return (baskets.where(F.col("quantity") > 0)
-            .groupBy("check_id").agg(F.array_sort(F.collect_set("product")).alias("items")))
+    held = F.when(F.col("quantity") > 0, F.col("product"))
+    return baskets.groupBy("check_id").agg(F.array_sort(F.collect_set(held)).alias("items"))
 
 
-def frequent_item_sets(item_sets: DataFrame, min_count: int, partitions: int | None = None
-                       ) -> DataFrame:
-    """All product sets contained in at least ``min_count`` checks, items in code-point order."""
-    transactions = item_sets.count()
+def frequent_item_sets(item_sets: DataFrame, min_count: int, transactions: int,
+                       partitions: int | None = None) -> DataFrame:
+    """All product sets contained in at least ``min_count`` of the ``transactions`` checks."""
+    spark = item_sets.sparkSession
     if transactions == 0:
-        return item_sets.sparkSession.createDataFrame([], "items array<string>, checks bigint")
+        return spark.createDataFrame([], "items array<string>, checks bigint")
     min_count = max(int(min_count), 1)
     # FP-Growth keeps sets with freq >= ceil(minSupport * transactions); aim just
     # below min_count and filter exactly afterwards.
@@ -47,24 +49,29 @@ def frequent_item_sets(item_sets: DataFrame, min_count: int, partitions: int | N
             .select(F.array_sort("items").alias("items"), F.col("freq").alias("checks")))
 
 
-def frequent_product_sets(baskets: DataFrame, checks: DataFrame, min_support: float = 0.01
-                          ) -> DataFrame:
+def _saved_item_sets(baskets: DataFrame) -> tuple[DataFrame, int]:
+    """Item sets written to the checkpoint folder (FP-Growth reads its input several times)."""
+    work_dir(baskets.sparkSession)
+    sets = check_item_sets(baskets).checkpoint(eager=True)
+    return sets, sets.count()
+
+
+def frequent_product_sets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set bought together on at least ``min_support`` of all checks."""
-    n = checks.count()
+    sets, n = _saved_item_sets(baskets)
     min_count = math.ceil(min_support * n - 1e-9)
-    sets = frequent_item_sets(check_item_sets(baskets), min_count)
-    return sets.select("items", "checks",
-                       (F.col("checks") / F.lit(float(n) if n else 1.0)).alias("support"))
+    found = frequent_item_sets(sets, min_count, n)
+    return found.select("items", "checks",
+                        (F.col("checks") / F.lit(float(n) if n else 1.0)).alias("support"))
 
 
-def product_pair_affinity(baskets: DataFrame, checks: DataFrame, min_checks: int = 50
-                          ) -> DataFrame:
+def product_pair_affinity(baskets: DataFrame, min_checks: int = 50) -> DataFrame:
     """Support, confidence and lift of product pairs bought together on ``min_checks`` checks."""
-    n = checks.count()
-    sets = frequent_item_sets(check_item_sets(baskets), min_checks)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("product"),
-                                                      F.col("checks").alias("n_checks"))
-    pairs = sets.where(F.size("items") == 2).select(
+    sets, n = _saved_item_sets(baskets)
+    found = frequent_item_sets(sets, min_checks, n)
+    singles = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"),
+                                                       F.col("checks").alias("n_checks"))
+    pairs = found.where(F.size("items") == 2).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
         F.col("checks").alias("pair_checks"))
     a = singles.select(F.col("product").alias("product_a"), F.col("n_checks").alias("checks_a"))

@@ -7,6 +7,7 @@ aggregated before the (small) shuffle on the report keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +54,14 @@ STORE_MIX_KEYS = ("product", "order_type", *PRODUCT_ATTRIBUTES)
 
 
 def store_product_sales(enriched: DataFrame) -> DataFrame:
-    """Store mix in long form: per product, order type, attributes and store."""
+    """Store mix in long form: per product, order type, attributes and store.
+
+    Ownership is looked up from the store name, so it rides along as a
+    grouping key without changing the groups (and keeps the aggregate hash-based).
+    """
     keys = ("product", "order_type", *PRODUCT_ATTRIBUTES, "store")
-    return (_classified(enriched, ("store",)).groupBy(*keys)
-            .agg(F.min("own_fr").alias("own_fr"),
-                 sum_double("quantity").alias("quantity"), sum_double("sales").alias("sales"))
+    return (_classified(enriched, ("store",)).groupBy(*keys, "own_fr")
+            .agg(sum_double("quantity").alias("quantity"), sum_double("sales").alias("sales"))
             .select(*keys, "own_fr", "quantity", "sales"))
 
 
@@ -78,10 +82,13 @@ def store_mix(enriched: DataFrame, stores: list[str] | None = None) -> DataFrame
 
     The pivot values are the stores (a bounded list: one per branch or export
     store); pass ``stores`` to fix the column set, otherwise it is the sorted
-    distinct stores of the classified lines.  Gaps are 0.
+    distinct stores of the classified lines.  Gaps are 0.  Finding the stores
+    needs a pass over the lines, so the long form (one row per product, order
+    type and store) is kept in memory for the pivot that follows.
     """
     long = store_product_sales(enriched)
     if stores is None:
+        long = long.persist(StorageLevel.MEMORY_AND_DISK)
         stores = [r["store"] for r in long.select("store").distinct().orderBy("store").collect()]
     names = store_mix_columns(stores)
     index = {store: i for i, (store, _) in enumerate(names)}
