@@ -18,8 +18,6 @@ def _job(name):
             return getattr(module, name)
     if name == "monthly_extract":
         return month_end.monthly_extract_snapshot
-    if name == "late_line_restatement":
-        return month_end.late_line_restatement_job
     raise KeyError(name)
 
 

@@ -229,7 +229,7 @@ def close_of_month(year: int, month: int) -> dt.datetime:
     return dt.datetime(nxt_year, nxt_month, 2, DAY_START_HOUR, 0, 0)
 
 
-def late_line_restatement(tables: PosTables) -> DataFrame:
+def restated_months(tables: PosTables) -> DataFrame:
     """Per month and store: lines that synced after the month closed, and the sales they moved.
 
     One pass over all months: a line of month M is late when it synced after
@@ -252,9 +252,9 @@ def late_line_restatement(tables: PosTables) -> DataFrame:
             .withColumn("late_sales", F.col("final_sales") - F.col("closed_sales")))
 
 
-def late_line_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+def late_line_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How much each store's month changed because lines synced after the month closed."""
-    return late_line_restatement(read_pos_tables(spark, folder))
+    return restated_months(read_pos_tables(spark, folder))
 
 
 def month_extract_as_of(spark: SparkSession, folder: str, year: int = 2023, month: int = 6,
