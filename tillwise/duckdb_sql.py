@@ -840,3 +840,23 @@ QUERY_SQL.update({
     "stream_unmatched_product_alerts": STREAM_UNMATCHED_PRODUCT_ALERTS_SQL,
     "stream_sync_lag_monitor": STREAM_SYNC_LAG_MONITOR_SQL,
 })
+
+# ---------------------------------------------------------------- store channel and daypart mix
+
+ORDER_TYPE_MIX_SQL = WITH_CHECKS + f""",
+per_type AS (SELECT store, {_YM}, order_type, count(*) AS checks, sum(sales) AS sales
+             FROM all_checks GROUP BY ALL)
+SELECT store, year, month, order_type, checks, sales,
+       checks / sum(checks) OVER w AS check_share,
+       CASE WHEN sum(sales) OVER w <> 0 THEN sales / sum(sales) OVER w END AS sales_share
+FROM per_type WINDOW w AS (PARTITION BY store, year, month)"""
+
+DAYPART_SALES_SQL = WITH_CHECKS + f"""
+SELECT store, {_YM},
+       CASE WHEN hour BETWEEN 6 AND 10 THEN 'breakfast' WHEN hour BETWEEN 11 AND 14 THEN 'lunch'
+            WHEN hour BETWEEN 15 AND 17 THEN 'afternoon' WHEN hour BETWEEN 18 AND 21 THEN 'dinner'
+            ELSE 'late' END AS daypart,
+       count(*) AS checks, sum(visitor) AS visitors, sum(sales) AS sales
+FROM all_checks GROUP BY ALL"""
+
+QUERY_SQL.update({"order_type_mix": ORDER_TYPE_MIX_SQL, "daypart_sales": DAYPART_SALES_SQL})

@@ -429,3 +429,13 @@ def product_type_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 def store_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store segments by hourly and weekly traffic shape and order-type mix."""
     return clusters.store_profile_clusters(checks_of(read_pos_tables(spark, folder)))
+
+
+def order_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month: dine-in, package and undefined checks and sales with their shares."""
+    return trends.order_type_mix(checks_of(read_pos_tables(spark, folder)))
+
+
+def daypart_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, month and daypart: checks, visitors and sales."""
+    return trends.daypart_sales(checks_of(read_pos_tables(spark, folder)))

@@ -218,3 +218,38 @@ def store_anomaly_days(checks: DataFrame, min_days: int = 8, threshold: float =
     z = (F.col("sales") - F.col("mean_sales")) / F.col("std_sales")
     return (joined.withColumn("z", z).where(F.abs(F.col("z")) > threshold)
             .select("store", "business_date", "sales", "mean_sales", "std_sales", "z"))
+
+
+def order_type_mix(checks: DataFrame) -> DataFrame:
+    """Per store and month: checks and sales of each order type, and their shares of the month."""
+    per_type = (_ym(checks).groupBy("store", "year", "month", "order_type")
+                .agg(F.count("*").alias("checks"), sum_double("sales").alias("sales")))
+    w = Window.partitionBy("store", "year", "month")
+    all_checks = F.sum("checks").over(w)
+    all_sales = F.sum("sales").over(w)
+    return per_type.select(
+        "store", "year", "month", "order_type", "checks", "sales",
+        (F.col("checks") / all_checks).alias("check_share"),
+        F.when(all_sales != 0, F.col("sales") / all_sales).alias("sales_share"))
+
+
+# Dayparts by clock hour of the order: (name, first hour, last hour); late runs past midnight.
+DAYPARTS = (("breakfast", 6, 10), ("lunch", 11, 14), ("afternoon", 15, 17), ("dinner", 18, 21))
+LATE_DAYPART = "late"
+
+
+def daypart(hour: str = "hour") -> F.Column:
+    h = F.col(hour)
+    expr = None
+    for name, first, last in DAYPARTS:
+        cond = h.between(first, last)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.otherwise(F.lit(LATE_DAYPART))
+
+
+def daypart_sales(checks: DataFrame) -> DataFrame:
+    """Per store, month and daypart (breakfast, lunch, afternoon, dinner, late): checks, visitors, sales."""
+    return (_ym(checks).withColumn("daypart", daypart())
+            .groupBy("store", "year", "month", "daypart")
+            .agg(F.count("*").alias("checks"), sum_double("visitor").alias("visitors"),
+                 sum_double("sales").alias("sales")))
