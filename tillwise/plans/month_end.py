@@ -17,6 +17,7 @@ and is redone by a resumed backfill.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -192,13 +193,15 @@ def business_months(tables: PosTables) -> list[tuple[int, int]]:
 
 
 def backfill_month_reports(spark: SparkSession, folder: str, output_dir: str | None = None,
-                           resume: bool = True) -> DataFrame:
+                           resume: bool = True, concurrent_months: int = 1) -> DataFrame:
     """Month-end reports for every business month, one stored output set per month.
 
     All months' extracts are computed in one pass and saved partitioned by
-    month; each month's reports then read only their own partition.  A month
-    whose run record exists is not redone when ``resume`` is set, so a stopped
-    backfill picks up where it left off and no month is written twice.
+    month; each month's reports then read only their own partition.  Months
+    are independent; ``concurrent_months`` above 1 submits several months'
+    jobs at once, which helps when single months leave a cluster idle.  A month whose run record exists is not redone
+    when ``resume`` is set, so a stopped backfill picks up where it left off
+    and no month is written twice.
     """
     root = _root(spark, output_dir, "month_end", folder)
     tables = read_pos_tables(spark, folder)
@@ -211,9 +214,15 @@ def backfill_month_reports(spark: SparkSession, folder: str, output_dir: str | N
         for y, m in pending:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
         write_months(extracts.where(wanted), f"{root}/extract", fmt="csv")
-    for y, m in pending:
+
+    def run(month: tuple[int, int]) -> None:
+        y, m = month
         snapshot = read_month(spark, f"{root}/extract", y, m, SALES_LINES, fmt="csv")
-        month_reports(spark, snapshot, tables, y, m, root)
+        month_reports(spark, snapshot, tables, y, m, root).collect()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
+        for done in [pool.submit(run, month) for month in pending]:
+            done.result()
     run_rows = T.StructType([*RUN_SCHEMA.fields, T.StructField("year", T.IntegerType()),
                              T.StructField("month", T.IntegerType())])
     runs = spark.read.schema(run_rows).parquet(f"{root}/runs")
