@@ -242,7 +242,7 @@ def export_accepted_of(t: PosTables) -> DataFrame:
 
 
 def export_checks_of(t: PosTables) -> DataFrame:
-    lines = consolidate.consolidate_lines(export_accepted_of(t))
+    lines = consolidate.consolidate_lines(consolidate.by_check(export_accepted_of(t)))
     enriched = enrich.enrich_lines(lines, t.alias_rules, t.menu_catalog, t.store_directory)
     return checks_ops.checks(enriched)
 

@@ -8,6 +8,16 @@ from tillwise.operators.common import sum_double
 from tillwise.schemas import CONSOLIDATION_KEYS
 
 
+def by_check(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition lines by check, so consolidation and the check roll-up share one shuffle.
+
+    Lines read from files (a saved extract, the stores' export) arrive in no
+    particular partitioning; priced POS lines are already partitioned by order
+    key and need no call.
+    """
+    return lines.repartition(*([partitions] if partitions else []), "check_id")
+
+
 def consolidate_lines(lines: DataFrame, keys: tuple[str, ...] = CONSOLIDATION_KEYS) -> DataFrame:
     """One row per distinct key tuple, compared exactly (case and blanks matter).
 

@@ -63,7 +63,7 @@ def month_reports(spark: SparkSession, lines: DataFrame, tables: PosTables, year
     Returns (report, row_count): the five reports, or the single row
     ('unmatched_products', names) when the month is blocked.
     """
-    consolidated = consolidate.consolidate_lines(lines)
+    consolidated = consolidate.consolidate_lines(consolidate.by_check(lines))
     enriched = enrich.enrich_lines(consolidated, tables.alias_rules, tables.menu_catalog,
                                    tables.store_directory)
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
