@@ -13,7 +13,6 @@ from tillwise.functions.columns import (
     order_hour,
     party_size_bucket,
     safe_ratio,
-    type_column,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "order_hour",
     "party_size_bucket",
     "safe_ratio",
-    "type_column",
 ]

@@ -81,10 +81,6 @@ def day_group(d: str | Column) -> Column:
             .otherwise(F.lit("Weekend")))
 
 
-PARTY_SIZE_LABELS = ("0 Visitors", "1 Visitors", "2 Visitors", "3 Visitors",
-                     "4 Visitors", "4+ Visitors")
-
-
 def party_size_bucket(visitor: str | Column, cap: int = 4) -> Column:
     """Index 0..cap for exactly that many visitors, cap+1 for more; NULL otherwise."""
     v = _col(visitor)
@@ -100,11 +96,3 @@ def safe_ratio(num: str | Column, den: str | Column, zero: Column | None = None)
     d = _col(den).cast("double")
     out = F.when(d != 0, n / d)
     return out if zero is None else F.coalesce(out, zero)
-
-
-def type_column(product_type: str) -> str:
-    """Column name of a counted product type."""
-    for label, name in COUNTED_TYPES:
-        if label == product_type:
-            return name
-    raise KeyError(product_type)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions import safe_ratio
 from tillwise.operators.common import count_if, sum_if
 
 CHANNELS = (("alacarte", "Alacarte"), ("package", "Package"))
@@ -89,7 +90,7 @@ def store_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
         total_check_count = F.when(total_checks != 0, total_checks)
 
     def per(num, den):
-        return F.coalesce(F.when(den != 0, num / den), zero)
+        return safe_ratio(num, den, zero)
 
     out = base.select(
         "own_fr", "alacarte_days_open", "package_days_open", "store",

@@ -41,7 +41,14 @@ from tillwise.sinks import (
 )
 from tillwise.sources import PosTables, read_pos_tables
 
-REPORTS = ("product_mix", "store_mix", "store_summary", "visitor_summary", "hourly_visitors")
+# Written reports and the keys their rows are ordered by (the party-size rows
+# keep their label order).
+REPORT_ORDER = {
+    "product_mix": ("product", "product_type", "category", "product_group", "detail"),
+    "store_mix": ("product", "order_type", "product_type", "category", "product_group", "detail"),
+    "store_summary": ("store",),
+    "visitor_summary": (),
+}
 RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
                            T.StructField("row_count", T.LongType())])
 EXPORT_LINES = T.StructType([
@@ -94,11 +101,13 @@ def _write_reports(spark: SparkSession, enriched: DataFrame, year: int, month: i
         }
         rows = []
         for name, frame in frames.items():
-            path = write_month(frame, f"{root}/{name}", year, month)
+            keys = REPORT_ORDER[name]
+            ordered = frame.orderBy(*keys) if keys else frame.coalesce(1)
+            path = write_month(ordered, f"{root}/{name}", year, month)
             rows.append((name, count_rows(spark, path)))
         hourly = write_per_group_files(visitors.hourly_visitors(checks),
                                        f"{root}/hourly_visitors", year, month,
-                                       ("day_group", "order_type"))
+                                       ("day_group", "order_type"), order=("hour",))
         rows.append(("hourly_visitors", count_rows(spark, hourly, "csv")))
     finally:
         checks.unpersist()

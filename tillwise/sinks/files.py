@@ -59,15 +59,16 @@ def read_month(spark: SparkSession, root: str, year: int, month: int, schema: T.
 
 
 def write_per_group_files(df: DataFrame, root: str, year: int, month: int,
-                          groups: tuple[str, ...]) -> str:
+                          groups: tuple[str, ...], order: tuple[str, ...] = ()) -> str:
     """One headed text file per combination of ``groups`` under one month's folder.
 
     The rows of a combination are brought to one task (report rows are few:
-    one per group and hour) so each combination's folder holds one file.
+    one per group and hour) so each combination's folder holds one file,
+    its rows sorted by ``order``.
     """
     path = month_path(root, year, month)
-    (df.repartition(*groups).write.mode("overwrite").options(**TEXT_OPTIONS)
-     .partitionBy(*groups).csv(path))
+    (df.repartition(*groups).sortWithinPartitions(*groups, *order).write.mode("overwrite")
+     .options(**TEXT_OPTIONS).partitionBy(*groups).csv(path))
     return path
 
 
