@@ -70,7 +70,7 @@ TABLE_SCHEMAS = {
     "store_directory": STORE_DIRECTORY,
 }
 
-# Priced sales lines: the engine's line-level input contract.
+# Priced sales lines: the line-level input every report is built from.
 SALES_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("source_db", T.StringType()),
