@@ -29,3 +29,10 @@ def test_mapping_lookups_broadcast_and_no_python(spark, capsys):
     assert plan.count("BroadcastHashJoin") >= 4
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
+    for job in (jobs.audit_check_sample, jobs.top_products_per_store):
+        plan = _plan(job(spark, scale_dir("sf0.001")), capsys)
+        partial = plan.find("WindowGroupLimit") >= 0 and "Partial" in plan
+        assert partial, plan[:2000]
