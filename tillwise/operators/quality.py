@@ -17,9 +17,8 @@ from tillwise.operators.mappings import effective_store_directory
 
 
 def _hours_between(later: str, earlier: str) -> F.Column:
-    micros = F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(
-        F.col(earlier).cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    """Wall-clock hours between two zone-less times (no session time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) / F.lit(3_600_000_000.0)
 
 
 def duplicate_line_rows(order_lines: DataFrame) -> DataFrame:

@@ -325,8 +325,7 @@ SYNC_LAG = T.StructType([
 
 def sync_lag_by_hour(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Per branch and arrival hour: lines, worst delay in seconds, lines over an hour late."""
-    micros = (F.unix_micros(F.col("synced_at").cast("timestamp"))
-              - F.unix_micros(F.col("line_ts").cast("timestamp")))
+    micros = F.timestamp_diff("MICROSECOND", F.col("line_ts"), F.col("synced_at"))
     deduped = distinct_stream_lines(lines, delay).withColumn("delay_us", micros)
     return (deduped.groupBy("branch_id", F.window(EVENT_TIME, "1 hour").alias("w"))
             .agg(F.count("*").alias("lines"), F.max("delay_us").alias("max_us"),
