@@ -1,0 +1 @@
+"""Structured Streaming jobs over order lines as they reach head office."""
