@@ -3,7 +3,8 @@
 Output layout under one root folder (each table partitioned by year and month)::
 
     extract/              the month's sales lines as headed text files
-    unmatched_products/   the names that blocked the month (empty when it ran)
+    unmatched_products/   the names that blocked the month (emptied when a
+                          later run of the month passes the gate)
     product_mix/ store_mix/ store_summary/ visitor_summary/   Parquet reports
     hourly_visitors/      one headed text file per day group and order type,
                           order type 'Total' holding the all-types file
@@ -75,9 +76,14 @@ def month_reports(spark: SparkSession, lines: DataFrame, tables: PosTables, year
                                    tables.store_directory)
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        missing = enrich.unmatched_products(enriched, tables.menu_catalog)
-        gate = write_month(missing, f"{root}/unmatched_products", year, month, single_file=True)
-        blocked = count_rows(spark, gate)
+        missing = enrich.unmatched_products(enriched, tables.menu_catalog).cache()
+        blocked = missing.count()
+        gate = month_path(f"{root}/unmatched_products", year, month)
+        if blocked or exists(spark, gate):
+            # A blocked month saves its list; a month that now passes replaces
+            # the list of an earlier blocked run with an empty one.
+            write_month(missing, f"{root}/unmatched_products", year, month, single_file=True)
+        missing.unpersist()
         if blocked:
             rows = [("unmatched_products", blocked)]
         else:
