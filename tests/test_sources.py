@@ -46,3 +46,15 @@ def test_tables_open_lazily(spark):
     assert tables._opened == {}
     assert tables.branches.columns == ["branch_id", "branch_name"]
     assert list(tables._opened) == ["branches"]
+
+
+def test_ingest_writes_the_quarantine(spark):
+    folder = scale_dir("odd")
+    target = tempfile.mkdtemp(prefix="run-") + "/quarantine"
+    accepted = jobs.ingest_pos_export(spark, folder, quarantine_dir=target)
+    held = spark.read.parquet(target)
+    rejects = jobs.export_rejects(spark, folder)
+    assert held.count() == rejects.count() > 0
+    assert held.exceptAll(rejects).count() == 0
+    total = spark.read.parquet(os.path.join(folder, "pos_export.parquet")).count()
+    assert accepted.count() + held.count() == total
