@@ -173,3 +173,22 @@ def test_clusters_assign_nearest_centre(spark, all_checks):
         d = {c: np.sum((feats[r["store"]] - m) ** 2) for c, m in centres.items()}
         wrong += min(d, key=d.get) != r["cluster"]
     assert wrong <= 0.05 * len(feats)
+
+
+def test_store_mix_round_trips_to_long_form(spark, folder):
+    from tillwise.operators import mix
+    enriched = jobs.enriched_lines(spark, folder)
+    long = mix.store_product_sales(enriched).collect()
+    wide = mix.store_mix(enriched).collect()
+    keys = mix.STORE_MIX_KEYS
+    cells = {}
+    for r in long:
+        cells[tuple(r[k] for k in keys) + (r["store"],)] = (r["quantity"], r["sales"])
+    stores = sorted({r["store"] for r in long})
+    assert len(wide) == len({k[:-1] for k in cells})
+    for row in wide:
+        key = tuple(row[k] for k in keys)
+        for store in stores:
+            q, s = cells.get(key + (store,), (0.0, 0.0))
+            assert row[f"quantity_{store}"] == pytest.approx(q)
+            assert row[f"sales_{store}"] == pytest.approx(s)
