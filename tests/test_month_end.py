@@ -116,11 +116,21 @@ def test_export_run_counts_whole_export(spark, folder):
     out = _fresh()
     rows = {r["report"]: r["row_count"]
             for r in month_end.month_end_run_from_export(spark, folder, 2023, 6, out).collect()}
-    if "unmatched_products" in rows:
+    t = read_pos_tables(spark, folder)
+    lines = consolidate.consolidate_lines(jobs.export_accepted_of(t))
+    enriched = enrich.enrich_lines(lines, t.alias_rules, t.menu_catalog, t.store_directory)
+    missing = enrich.unmatched_products(enriched, t.menu_catalog).count()
+    if missing:
+        assert rows == {"unmatched_products": missing}
         return
-    direct = jobs.export_checks(spark, folder)
-    assert rows["store_summary"] == direct.select("store").distinct().count()
-    assert rows["visitor_summary"] == 7
+    chk = checks_ops.checks(enriched)
+    assert rows == {
+        "product_mix": mix.product_mix(enriched).count(),
+        "store_mix": mix.store_mix(enriched).count(),
+        "store_summary": stores.store_summary(chk).count(),
+        "visitor_summary": 7,
+        "hourly_visitors": visitors.hourly_visitors(chk).count(),
+    }
 
 
 def test_as_of_merges_equal_the_definition(spark, folder):
