@@ -107,8 +107,11 @@ def _write_reports(spark: SparkSession, enriched: DataFrame, year: int, month: i
         }
         rows = []
         for name, frame in frames.items():
+            # Reports are small: one sorted file each, without a range shuffle.
             keys = REPORT_ORDER[name]
-            ordered = frame.orderBy(*keys) if keys else frame.coalesce(1)
+            ordered = frame.coalesce(1)
+            if keys:
+                ordered = ordered.sortWithinPartitions(*keys)
             path = write_month(ordered, f"{root}/{name}", year, month)
             rows.append((name, count_rows(spark, path)))
         hourly = write_per_group_files(visitors.hourly_visitors(checks),
