@@ -45,27 +45,28 @@ def build_session(master: str | None = None, app_name: str = "tillwise",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
+    """The shared folder for written tables and checkpoints, the same in every application.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session with
-    no such setting gets a fresh folder of its own (as in tests); on a cluster
-    a missing setting is an error, because a machine-local folder would not
-    be visible to other executors.
+    It is the cluster's ``spark.checkpoint.dir`` itself, not the random
+    sub-folder that Spark makes below it for each application, so a later run
+    finds what an earlier one stored.  Only a local session without that
+    setting gets a fresh folder of its own (as in tests); on a cluster a
+    missing setting is an error, because a machine-local folder would not be
+    visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="tillwise-work-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else folder
+    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get(
+        "spark.checkpoint.dir", None)
+    if not configured and sc.getCheckpointDir():
+        configured = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="tillwise-work-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
