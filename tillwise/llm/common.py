@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -35,6 +36,19 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary() if wide else pa.binary()).to_pylist()]
 
 
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The documents dealt by id into blocks of about ``block_bytes`` of text, and how many blocks.
+
+    Rows of one block lie in one partition, so grouping by ``block`` needs no
+    further shuffle.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = 1 + size // block_bytes
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_blocks))).repartition(
+        max(n_blocks, tasks), "block"), n_blocks
+
+
 def per_document(docs: DataFrame, fields: list[T.StructField],
                  start: Callable[[], Callable[[bytes], tuple]]) -> DataFrame:
     """``doc_id`` and the named fields, computed from each whole text.

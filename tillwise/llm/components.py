@@ -8,44 +8,39 @@ from pyspark.sql import functions as F
 from tillwise.llm.common import stored
 
 
-def _to_smallest(links: DataFrame, larger_side: bool) -> DataFrame:
-    """Connect each node's neighbours to the smallest node among them and itself.
-
-    ``larger_side`` moves the neighbours above the node, otherwise the node
-    and its neighbours below it.  Links are (a, b) with a < b.
-    """
-    if larger_side:
-        around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moved = links
-        node, other = "a", "b"
-    else:
-        around = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-        moved = around
-        node, other = "a", "b"
-    smallest = around.groupBy(F.col(node).alias("node")).agg(
-        F.min(F.least(node, other)).alias("root"))
-    out = moved.join(smallest, moved[node] == smallest["node"]).select(
-        F.col("root"), F.col(other).alias("member"))
-    if not larger_side:
-        out = out.unionByName(smallest.select("root", F.col("node").alias("member")))
-    return (out.where("root <> member")
+def _linked(pairs: DataFrame) -> DataFrame:
+    """Distinct links (a, b) with a < b from pairs (root, member)."""
+    return (pairs.where("root <> member")
             .select(F.least("root", "member").alias("a"), F.greatest("root", "member").alias("b"))
             .distinct())
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of all its neighbours and itself."""
+    around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = around.groupBy("a").agg(F.min(F.least("a", "b")).alias("root"))
+    return _linked(links.join(smallest, "a").select("root", F.col("b").alias("member")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("b").agg(F.min("a").alias("root"))
+    return _linked(links.join(smallest, "b").select("root", F.col("a").alias("member"))
+                   .unionByName(smallest.select("root", F.col("b").alias("member"))))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (two long columns); root is the smallest node reachable.
 
-    Each round halves the distance to the root at least, so the number of
-    rounds grows with the logarithm of the longest chain.  Only two numbers
-    per round reach the driver.
+    Rounds repeat until the links no longer change; their number grows slowly
+    with the longest chain.  Only two numbers per round reach Spark's driver.
     """
     a, b = links.columns
     links = stored(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
                    .where("a <> b").distinct(), "links")
     seen = None
     while True:
-        links = stored(_to_smallest(_to_smallest(links, True), False), "links")
+        links = stored(_small_star(_large_star(links)), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break

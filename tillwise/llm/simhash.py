@@ -65,26 +65,25 @@ def _with_close_half(points: DataFrame, max_bits: int) -> DataFrame:
     ball; whoever meets nobody there has no partner and needs no full ball.
     """
     radius = (max_bits // 2 + 1) // 2
-    kept = None
-    variants = None
-    for half in (0, 1):
-        own = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF if half == 0 else -(1 << 32)))
-        part = points.select("fingerprint", F.lit(half).alias("half"),
-                             F.explode(F.expr(_ball(radius, 32 * half, 32))).alias("mask"),
-                             own.alias("own"))
-        variants = part if variants is None else variants.unionByName(part)
+
+    def variants(half: int, own_bits: int) -> DataFrame:
+        return points.select(
+            "fingerprint", F.lit(half).alias("half"),
+            F.explode(F.expr(_ball(radius, 32 * half, 32))).alias("mask"),
+            F.col("fingerprint").bitwiseAND(F.lit(own_bits)).alias("own"))
+
     beside = Window.partitionBy("half", "variant").orderBy("fingerprint")
     near = lambda other: F.bit_count(F.col("fingerprint").bitwiseXOR(F.col(other))) <= max_bits
-    kept = (variants.select("fingerprint", "half",
+    met = (variants(0, 0xFFFFFFFF).unionByName(variants(1, -(1 << 32))).select("fingerprint", "half",
                             F.col("own").bitwiseXOR(F.col("mask")).alias("variant"))
-            .select("fingerprint", F.lag("fingerprint").over(beside).alias("before"),
-                    F.lead("fingerprint").over(beside).alias("after"),
-                    F.lag("fingerprint", 2).over(beside).alias("before2"),
-                    F.lead("fingerprint", 2).over(beside).alias("after2")))
+           .select("fingerprint", F.lag("fingerprint").over(beside).alias("before"),
+                   F.lead("fingerprint").over(beside).alias("after"),
+                   F.lag("fingerprint", 2).over(beside).alias("before2"),
+                   F.lead("fingerprint", 2).over(beside).alias("after2")))
     # In a meeting of three or more, the partner need not be the neighbour.
     crowd = (F.col("before2").isNotNull() | F.col("after2").isNotNull()
              | (F.col("before").isNotNull() & F.col("after").isNotNull()))
-    return kept.where(crowd | near("before") | near("after")).select("fingerprint").distinct()
+    return met.where(crowd | near("before") | near("after")).select("fingerprint").distinct()
 
 
 def links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
