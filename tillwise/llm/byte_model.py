@@ -230,8 +230,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     blocks, n_blocks = in_blocks(docs, BLOCK_BYTES)
     shared = docs.sparkSession.sparkContext.broadcast(_shared_trie(docs.where("NOT held_out").select("text")))
-    asked = blocks.groupBy("block").applyInArrow(_ask, "block long, key long, n long").repartition("key")
-    totals = asked.groupBy("key").agg(F.sum("n").alias("n"), F.min(F.when(F.col("n") > 0, F.col("block"))).alias("first"))
+    asked = blocks.groupBy("block").applyInArrow(_ask, "block long, key long NOT NULL, n long").repartition("key")
+    # Filters on an aggregate's output stay above the shuffle, so both kinds of key share it.
+    totals = asked.groupBy("key").agg(
+        F.sum("n").alias("n"), F.min(F.when(F.col("n") > 0, F.col("block"))).alias("first"),
+        F.max("key").alias("kind"))
 
     def chances(strings: pa.Table) -> pa.Table:
         keys = strings["key"].to_numpy()
@@ -240,12 +243,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     # All strings that end in the same three context bytes meet, at most 2**24 of them.
     context = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFFFF))
-    strings = (totals.where("key >= 0").groupBy(F.pmod(F.xxhash64(context), F.lit(8 * n_blocks)).alias("part"))
+    strings = (totals.where("kind >= 0").groupBy(F.pmod(F.xxhash64(context), F.lit(8 * n_blocks)).alias("part"))
                .applyInArrow(chances, "key long, value double"))
     values = strings.withColumn("first", F.lit(None).cast("long")).unionByName(
-        totals.where("key < 0").select("key", F.col("n").cast("double").alias("value"), "first"))
+        totals.where("kind < 0").select("key", F.col("n").cast("double").alias("value"), "first"))
     answers = asked.join(values, "key").select(
-        "block", "key", "value", F.coalesce(F.col("block") == F.col("first"), F.lit(False)).cast("int").alias("is_new"))
+        "block", "key", "value",
+        F.coalesce((F.col("n") > 0) & (F.col("block") == F.col("first")), F.lit(False)).cast("int").alias("is_new"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     sums = stored(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _answer, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, new_words long, "

@@ -15,14 +15,14 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import documents, in_blocks, text_bytes
 
 LENGTH = 50
 BLOCK_BYTES = 32 << 20
-_ANCHOR = 24
+_ANCHOR = 16
 _WINDOWS = LENGTH - _ANCHOR + 1
 _CHUNK_BYTES = 2 << 20
 _SHARD_BYTES = 1 << 20
@@ -111,13 +111,17 @@ def equal_strings(shards: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     made = [_transform(s) for s in shards]
     offsets = np.cumsum([0, *(len(s) for s, _ in made)])
     strings = sum(map(len, shards))
-    source = np.repeat(np.arange(len(made), dtype=np.uint16), np.diff(offsets))
-    ends = np.repeat(np.arange(len(made), dtype=np.uint16), list(map(len, shards)))
+    numbers = np.arange(len(made), dtype=np.uint8 if len(made) <= 256 else np.uint32)
+    source = np.repeat(numbers, np.diff(offsets))
+    ends = np.repeat(numbers, list(map(len, shards)))
     interval = np.zeros(len(source), np.int32)
     transforms = np.concatenate([t for _, t in made])
+    # Symbols numbered without gaps mostly fit a byte, which sorts in one pass.
+    present = np.bincount(transforms, minlength=257) > 0
+    transforms = (np.cumsum(present) - 1).astype(np.uint8 if present.sum() <= 256 else np.uint16)[transforms]
     for _ in range(LENGTH):
         by_shard = np.argsort(source, kind="stable")
-        symbol = np.empty(len(source), np.uint16)
+        symbol = np.empty(len(source), transforms.dtype)
         symbol[by_shard] = transforms
         order = np.argsort(symbol, kind="stable")
         symbol, before = symbol[order], interval[order]
@@ -194,7 +198,7 @@ def _chunks(table: pa.Table):
 
 
 def _anchors(block: pa.Table) -> pa.Table:
-    """Each anchor of a block with the smallest and the largest document that has it."""
+    """Each anchor of a block, and whether several of its documents have it."""
     found = []
     for docs, texts in _chunks(block):
         text, _, _, anchor = pieces(texts)
@@ -205,7 +209,7 @@ def _anchors(block: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.append(len(anchor) > 0, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
     last = np.append(first[1:], len(anchor)) - 1 if len(first) else first
     return pa.table({"block": np.full(len(first), block["block"][0].as_py()), "anchor": anchor[first],
-                     "low": doc[first], "high": doc[last]})
+                     "several": doc[first] != doc[last]})
 
 
 def _shared_pieces(texts: list[bytes], shared: np.ndarray):
@@ -284,10 +288,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     blocks, n_blocks = in_blocks(docs.select(
         "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")), BLOCK_BYTES)
     grouped = blocks.groupBy("block")
-    asked = grouped.applyInArrow(_anchors, "block long, anchor long, low long, high long").repartition("anchor")
-    shared = asked.groupBy("anchor").agg(F.min("low").alias("least"), F.max("high").alias("most")).where(
-        "least < most").select("anchor")
-    answers = asked.join(shared, "anchor").select("block", "anchor")
+    # A document lies in one block, so an anchor in two blocks is in two documents.
+    met_by = Window.partitionBy("anchor")
+    answers = (grouped.applyInArrow(_anchors, "block long, anchor long NOT NULL, several boolean")
+               .select("block", "anchor", (F.max("several").over(met_by) | (F.count("*").over(met_by) > 1)).alias("shared"))
+               .where("shared").select("block", "anchor"))
     met = grouped.cogroup(answers.groupBy("block")).applyInArrow(
         _cut, "block long, anchor long, piece binary, doc long")
     runs = met.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(16 * n_blocks)).alias("part")).applyInArrow(
