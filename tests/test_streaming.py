@@ -1,4 +1,4 @@
-"""Streaming jobs: lines arriving in sync order over many files, with a stop and a restart."""
+"""Streaming jobs: a growing directory, files out of order, late headers, and restarts."""
 
 import os
 import tempfile
@@ -6,107 +6,97 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import scale_dir
+from tests.support import TABLES, assert_same_rows, scale_dir
 from tillwise import jobs
-from tillwise.schemas import ORDER_LINES, SALES_LINES
+from tillwise.operators.extract import sales_lines
+from tillwise.operators.enrich import unmatched_products
 from tillwise.sources import read_table
 from tillwise.streaming import jobs as sj
-from tillwise.streaming.operators import order_lines_stream, read_batches
+from tillwise.streaming.operators import order_lines_stream
 
 
-def _drop_files(spark, lines, target, months):
-    """Write the lines synced in each of ``months`` as one file, in sync order."""
-    for month in months:
-        part = lines.where(F.date_format("synced_at", "yyyy-MM") == F.lit(month)).coalesce(1)
-        part.write.mode("overwrite").parquet(os.path.join(target, f"month={month}"))
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
 
 
 @pytest.fixture(scope="module")
-def arrivals(spark):
-    folder = scale_dir("sf0.001")
-    lines = read_table(spark, folder, "order_lines").cache()
-    months = sorted(r[0] for r in lines.select(F.date_format("synced_at", "yyyy-MM"))
-                  .distinct().collect())
-    return folder, lines, months
-
-
-def _run(writer):
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
-def test_clean_lines_exactly_once_across_restart(spark, arrivals):
-    folder, lines, months = arrivals
-    base = tempfile.mkdtemp(prefix="run-")
-    src, out, cp = f"{base}/in", f"{base}/out", f"{base}/cp"
-    half = len(months) // 2
-    _drop_files(spark, lines, src, months[:half])
-    stream = order_lines_stream(spark, path=src, max_files_per_trigger=3)
-    _run(sj.clean_order_lines(stream, out, cp))
-    _drop_files(spark, lines, src, months[half:])
-    stream = order_lines_stream(spark, path=src, max_files_per_trigger=3)
-    _run(sj.clean_order_lines(stream, out, cp))
-    stored = spark.read.schema(ORDER_LINES).parquet(out)
-    assert stored.count() == lines.distinct().count()
-    assert stored.exceptAll(lines.distinct()).count() == 0
-
-
-def test_sales_lines_wait_for_late_headers(spark, arrivals):
-    folder, lines, months = arrivals
-    base = tempfile.mkdtemp(prefix="run-")
-    src, out, cp = f"{base}/in", f"{base}/out", f"{base}/cp"
-    headers = read_table(spark, folder, "order_headers")
-    # Hold back every third order's header until the second run.
-    early = headers.where(F.col("order_key") % 3 != 0)
-    early.write.parquet(f"{base}/headers")
-    half = len(months) // 2
-    _drop_files(spark, lines, src, months[:half])
-    stream = sj.distinct_stream_lines(order_lines_stream(spark, path=src))
-    sink = sj.sales_lines_sink(spark, f"{base}/headers", os.path.join(folder, "branches.parquet"),
-                               out)
-    _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", cp))
-    headers.write.mode("overwrite").parquet(f"{base}/headers")
-    _drop_files(spark, lines, src, months[half:])
-    stream = sj.distinct_stream_lines(order_lines_stream(spark, path=src))
-    _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", cp))
-    got = read_batches(spark, f"{out}/priced", SALES_LINES).drop("batch_id")
-    expected = jobs.sales_lines(spark, folder)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0
-
-
-def test_streaming_jobs_resume_without_change(spark):
-    folder = scale_dir("sf0.001")
-    first = sj.stream_sync_lag_monitor(spark, folder)
-    n = first.count()
-    again = sj.stream_sync_lag_monitor(spark, folder)
-    assert again.count() == n
-    assert again.exceptAll(first).count() == 0
-
-
-def test_daily_flash_counts_late_lines(spark, arrivals):
-    folder, lines, months = arrivals
-    base = tempfile.mkdtemp(prefix="run-")
-    src = f"{base}/in"
-    _drop_files(spark, lines, src, months)
-    headers = read_table(spark, folder, "order_headers")
-    branches = read_table(spark, folder, "branches")
-    stream = order_lines_stream(spark, path=src, max_files_per_trigger=2)
-    priced = sj.price_stream_lines(sj.distinct_stream_lines(stream), headers, branches,
-                                   keep=("synced_at", sj.EVENT_TIME))
-    _run(sj.daily_flash_with_cutoff(priced).writeStream.outputMode("update")
-         .foreachBatch(sj._upsert_sink(f"{base}/out"))
-         .option("checkpointLocation", f"{base}/cp"))
-    got = {(r["store"], r["business_date"]): (r["lines"], r["late_lines"])
-           for r in sj.flash_result(spark, f"{base}/out").collect()}
-    batch = jobs.sales_lines(spark, folder)
-    synced = lines.select("source_db", "line_id", "synced_at").distinct()
-    cutoff = (F.to_timestamp_ntz(F.date_add("business_date", 1))
-              + F.make_dt_interval(F.lit(0), F.lit(54)))
-    expected = (batch.join(synced, ["source_db", "line_id"])
-                .groupBy("store", "business_date")
-                .agg(F.sum((F.col("synced_at") <= cutoff).cast("int")).alias("on_time"),
-                     F.sum((F.col("synced_at") > cutoff).cast("int")).alias("late")))
-    want = {(r["store"], r["business_date"]): (r["on_time"], r["late"])
-            for r in expected.collect()}
-    assert got == want
+def growing(spark):
+    """A folder whose line table is a directory of files that arrive newest first, in two runs.
+
+    A third of the headers come only after the last line.  Each job runs when
+    the first half of the lines is there, again for the rest, and once more
+    when all headers are.
+    """
+    given, folder = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="run-")
+    for name in TABLES:
+        if name not in ("order_lines", "order_headers"):
+            os.symlink(os.path.join(given, f"{name}.parquet"), f"{folder}/{name}.parquet")
+    lines, headers = read_table(spark, given, "order_lines").cache(), read_table(spark, given, "order_headers")
+    names = ("clean_order_lines", "sales_lines", "hourly_store_visitors", "daily_flash_cutoff",
+             "unmatched_product_alerts", "sync_lag_monitor")
+    cut = lines.agg(F.percentile_approx(F.unix_micros(F.col("synced_at").cast("timestamp")), 0.5)).first()[0]
+    newer = F.unix_micros(F.col("synced_at").cast("timestamp")) > cut
+    got = {}
+    for step, part in enumerate((lines.where(newer), lines.where(~newer), None)):
+        if part is not None:
+            part.repartition(3).write.parquet(f"{folder}/order_lines.parquet/arrived={step}")
+        known = headers if part is None else headers.where(F.col("order_key") % 3 != 0)
+        known.write.mode("overwrite").parquet(f"{folder}/order_headers.parquet")
+        for name in names:
+            stream = order_lines_stream(spark, f"{folder}/order_lines.parquet", max_files_per_trigger=2)
+            got[name] = _rows(getattr(sj, f"stream_{name}")(spark, folder, f"{folder}/out/{name}", stream))
+    return given, lines, headers, folder, got
+
+
+def _priced(spark, growing):
+    given, lines, headers, *_ = growing
+    return sales_lines(lines, headers, read_table(spark, given, "branches"), keep=("synced_at",))
+
+
+def test_clean_lines_are_stored_once(growing):
+    _, lines, _, _, got = growing
+    assert_same_rows(got["clean_order_lines"], _rows(lines.distinct()))
+
+
+def test_sales_lines_do_not_depend_on_arrival(spark, growing):
+    assert_same_rows(got := growing[-1]["sales_lines"], _rows(jobs.sales_lines(spark, growing[0])))
+    assert len(got) > 4000
+
+
+def test_live_visitors_equal_a_batch_count(spark, growing):
+    given = growing[0]
+    typed = jobs.enriched_lines(spark, given)
+    guests = typed.where("product_type = 'Visitor'").groupBy("store", "business_date", "hour").agg(F.sum("quantity"))
+    lines = jobs.sales_lines(spark, given).groupBy("store", "business_date", "hour").count()
+    want = _rows(lines.join(guests, ["store", "business_date", "hour"], "left").select(
+        "store", "business_date", "hour", F.coalesce("sum(quantity)", F.lit(0.0)), "count"))
+    assert_same_rows(growing[-1]["hourly_store_visitors"], want)
+
+
+def test_flash_counts_late_lines_apart(spark, growing):
+    late = F.col("synced_at") > F.to_timestamp_ntz(F.date_add("business_date", 3)) + F.make_dt_interval(F.lit(0), F.lit(6))
+    want = _priced(spark, growing).groupBy("store", "business_date").agg(
+        F.count(F.when(~late, 1)), F.coalesce(F.sum(F.when(~late, F.col("sales"))), F.lit(0.0)), F.count(F.when(late, 1)))
+    assert_same_rows(growing[-1]["daily_flash_cutoff"], _rows(want))
+    closed = spark.read.parquet(f"{growing[3]}/out/daily_flash_cutoff/closed")
+    assert closed.count() == closed.select("store", "business_date").distinct().count() > 0
+
+
+def test_each_unknown_product_is_alerted_once(spark, growing):
+    given = growing[0]
+    want = unmatched_products(jobs.enriched_lines(spark, given), read_table(spark, given, "menu_catalog"))
+    assert sorted(r[0] for r in growing[-1]["unmatched_product_alerts"]) == sorted(r[0] for r in want.collect())
+    alerts = spark.read.parquet(f"{growing[3]}/out/unmatched_product_alerts/alerts")
+    assert alerts.count() == alerts.select("product").distinct().count()
+
+
+def test_sync_lag_hours_in_a_half_hour_zone(spark, growing):
+    want = _rows(sj.sync_lag(growing[1].distinct()))
+    assert_same_rows(growing[-1]["sync_lag_monitor"], want)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(_rows(sj.sync_lag(growing[1].distinct())), want)
+        assert all(r[1].minute == 0 for r in want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -18,6 +18,7 @@ from tillwise.operators import checks as checks_ops
 from tillwise.operators import forecast, mappings, mix, quality, stores, suggestions, trends
 from tillwise.operators import visitors
 from tillwise.session import job_folder
+from tillwise.sinks import TEXT_OPTIONS, write_group_files
 from tillwise.sources import PosTables, read_pos_tables
 
 
@@ -154,9 +155,16 @@ def hourly_visitors_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.hourly_visitors_by_type(checks_of(read_pos_tables(spark, folder)))
 
 
-def hourly_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly traffic report, with a total over order types."""
-    return visitors.hourly_visitors(checks_of(read_pos_tables(spark, folder)))
+def hourly_visitors(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The hourly traffic report, with a total over order types.
+
+    It is saved as one headed text file per day group and order type, and one
+    total file per day group; the saved rows are returned.
+    """
+    report = visitors.hourly_visitors(checks_of(read_pos_tables(spark, folder)))
+    path = write_group_files(report, output_dir or job_folder(spark, "hourly_visitors", folder),
+                             ("day_group", "order_type"), order=("hour",))
+    return spark.read.schema(report.schema).options(**TEXT_OPTIONS).csv(path).select(*report.columns)
 
 
 # ---------------------------------------------------------------- data quality

@@ -9,21 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# DataSketches HLL with 2^14 registers: about 0.8 % relative standard error, and
-# exact counting (list and set modes) for small groups.
-HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1 / accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_checks(sales_lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Approximate distinct checks and exact line count per store and month."""
-    grouped = sales_lines.groupBy("store", F.year("business_date").alias("year"),
-                                  F.month("business_date").alias("month"))
-    out = grouped.agg(F.hll_sketch_agg("check_id", lg_k).alias("sketch"),
-                      F.count("*").alias("lines"))
-    return out.select("store", "year", "month",
-                      F.hll_sketch_estimate("sketch").cast("bigint").alias("checks"), "lines")
+def approx_distinct_checks(sales_lines: DataFrame) -> DataFrame:
+    """Distinct checks and line count per store and month.
+
+    Lines are partitioned by check already, so counting each check once needs
+    no shuffle of the lines and is exact; no sketch would be cheaper.
+    """
+    month = ("store", F.year("business_date").alias("year"), F.month("business_date").alias("month"))
+    per_check = sales_lines.groupBy("check_id", *month).agg(F.count("*").alias("lines"))
+    return per_check.groupBy("store", "year", "month").agg(
+        F.count("check_id").alias("checks"), F.sum("lines").alias("lines"))
 
 
 def approx_check_value_percentiles(checks: DataFrame, accuracy: int = PERCENTILE_ACCURACY

@@ -1,9 +1,8 @@
 """What sells together: product sets, pair affinity, type attach rates and basket sizes.
 
-Frequent sets come from Spark ML's distributed FP-Growth, which grows
-conditional pattern trees per item instead of listing every pair or subset of
-each check, so work stays bounded by the frequent patterns, not by basket size
-squared.
+Frequent sets of any size come from Spark ML's distributed FP-Growth, which
+grows conditional pattern trees per item instead of listing every subset of
+each check.
 """
 
 from __future__ import annotations
@@ -66,16 +65,23 @@ def frequent_product_sets(baskets: DataFrame, min_support: float = 0.01) -> Data
 
 
 def product_pair_affinity(baskets: DataFrame, min_checks: int = 50) -> DataFrame:
-    """Support, confidence and lift of product pairs bought together on ``min_checks`` checks."""
+    """Support, confidence and lift of product pairs bought together on ``min_checks`` checks.
+
+    Products on fewer checks cannot be in such a pair and go first; then the
+    pairs within each check, a bill of a few products, are counted.
+    """
     sets, n = _saved_item_sets(baskets)
-    found = frequent_item_sets(sets, min_checks, n)
-    singles = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product"),
-                                                       F.col("checks").alias("n_checks"))
-    pairs = found.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("checks").alias("pair_checks"))
-    a = singles.select(F.col("product").alias("product_a"), F.col("n_checks").alias("checks_a"))
-    b = singles.select(F.col("product").alias("product_b"), F.col("n_checks").alias("checks_b"))
+    products = (sets.select(F.explode("items").alias("product")).groupBy("product")
+                .agg(F.count("*").alias("checks")).where(F.col("checks") >= min_checks))
+    held = (sets.select(F.monotonically_increasing_id().alias("bill"), F.explode("items").alias("product"))
+            .join(products.select("product"), "product", "left_semi")
+            .groupBy("bill").agg(F.array_sort(F.collect_list("product")).alias("items")))
+    later = F.transform("items", lambda a, i: F.transform(
+        F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    pairs = (held.select(F.inline(F.flatten(later))).groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("pair_checks")).where(F.col("pair_checks") >= min_checks))
+    a = products.select(F.col("product").alias("product_a"), F.col("checks").alias("checks_a"))
+    b = products.select(F.col("product").alias("product_b"), F.col("checks").alias("checks_b"))
     joined = pairs.join(a, "product_a").join(b, "product_b")
     nf = F.lit(float(n))
     return joined.select(

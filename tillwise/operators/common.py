@@ -1,37 +1,10 @@
-"""Helpers shared by the operators: bounded broadcasts and NULL-safe sums."""
+"""Helpers shared by the operators: NULL-safe sums and counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every executor.  Mapping
-# sheets and the branch list hold a few hundred rows; beyond this bound the
-# join falls back to a shuffle join, which adaptive execution can still
-# split on skew.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-# Proven row counts, keyed by the plan's semantic hash and its input files, so
-# a plan over changed files (new file names) is checked again.
-_SIZE_PROOFS: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; beyond the bound the join is left to the
-    planner (a shuffle join, which adaptive execution can split on skew).
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _SIZE_PROOFS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_PROOFS[key] = small
-    return F.broadcast(df) if small else df
-
-
 def sum_double(c: str | Column) -> Column:
     """Double sum skipping NULLs, 0.0 for an empty or all-NULL group."""
     col = F.col(c) if isinstance(c, str) else c

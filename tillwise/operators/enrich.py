@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import match_key
-from tillwise.operators.common import bounded_broadcast
 from tillwise.operators.mappings import (
     effective_alias_rules,
     effective_menu_catalog,
@@ -34,8 +33,8 @@ class UnmatchedProductsError(RuntimeError):
 
 def rename_products(lines: DataFrame, alias_rules: DataFrame) -> DataFrame:
     """Keep the sold text as ``sold_as`` and rename ``product`` by the first matching rule, once."""
-    rules = bounded_broadcast(effective_alias_rules(alias_rules)
-                              .select(F.col("match_key").alias("alias_key"), "new_name"))
+    rules = (effective_alias_rules(alias_rules)
+             .select(F.col("match_key").alias("alias_key"), "new_name"))
     renamed = (lines.withColumnRenamed("product", "sold_as")
                .join(rules, match_key("sold_as") == F.col("alias_key"), "left"))
     return (renamed.withColumn("product", F.coalesce(F.col("new_name"), F.col("sold_as")))
@@ -44,17 +43,17 @@ def rename_products(lines: DataFrame, alias_rules: DataFrame) -> DataFrame:
 
 def classify_products(lines: DataFrame, menu_catalog: DataFrame) -> DataFrame:
     """Attach type, category, group and detail of the renamed product (NULL if unknown)."""
-    catalog = bounded_broadcast(effective_menu_catalog(menu_catalog)
-                                .select(F.col("match_key").alias("product_key"),
-                                        *PRODUCT_ATTRIBUTES))
+    catalog = (effective_menu_catalog(menu_catalog)
+             .select(F.col("match_key").alias("product_key"),
+                     *PRODUCT_ATTRIBUTES))
     return (lines.join(catalog, match_key("product") == F.col("product_key"), "left")
             .drop("product_key"))
 
 
 def attach_store_attributes(lines: DataFrame, store_directory: DataFrame) -> DataFrame:
     """Attach ownership class and region of the store; an unknown store gets NULLs."""
-    stores = bounded_broadcast(effective_store_directory(store_directory)
-                               .select(F.col("match_key").alias("store_key"), *STORE_ATTRIBUTES))
+    stores = (effective_store_directory(store_directory)
+             .select(F.col("match_key").alias("store_key"), *STORE_ATTRIBUTES))
     return (lines.join(stores, match_key("store") == F.col("store_key"), "left")
             .drop("store_key"))
 
@@ -72,12 +71,16 @@ def enrich_lines(consolidated: DataFrame, alias_rules: DataFrame, menu_catalog:
     return out.select(*ENRICHED_COLUMNS)
 
 
+def unmatched_lines(renamed: DataFrame, menu_catalog: DataFrame) -> DataFrame:
+    """Lines whose renamed product has a name that is not catalogued, ignoring case."""
+    keys = effective_menu_catalog(menu_catalog).select("match_key")
+    return renamed.where(F.col("product").isNotNull()).join(
+        keys, match_key("product") == F.col("match_key"), "left_anti")
+
+
 def unmatched_products(enriched: DataFrame, menu_catalog: DataFrame) -> DataFrame:
     """Distinct renamed products, compared exactly, whose case-folded name is not catalogued."""
-    keys = bounded_broadcast(effective_menu_catalog(menu_catalog).select("match_key"))
-    names = enriched.select("product").where(F.col("product").isNotNull())
-    return (names.join(keys, match_key("product") == F.col("match_key"), "left_anti")
-            .distinct())
+    return unmatched_lines(enriched.select("product"), menu_catalog).distinct()
 
 
 def require_catalogued(enriched: DataFrame, menu_catalog: DataFrame,
@@ -87,12 +90,11 @@ def require_catalogued(enriched: DataFrame, menu_catalog: DataFrame,
     ``save_unmatched`` is called with the unmatched-name DataFrame before the
     error is raised and may return where it was written.
     """
-    missing = unmatched_products(enriched, menu_catalog)
-    if missing.isEmpty():
+    names = [r["product"] for r in unmatched_products(enriched, menu_catalog).orderBy("product").collect()]
+    if not names:
         return enriched
-    saved_to = save_unmatched(missing) if save_unmatched else None
-    names = [r["product"] for r in missing.orderBy("product").limit(50).collect()]
-    raise UnmatchedProductsError(names, saved_to)
+    missing = enriched.sparkSession.createDataFrame([(n,) for n in names], "product string")
+    raise UnmatchedProductsError(names, save_unmatched(missing) if save_unmatched else None)
 
 
 def product_alias_usage(enriched: DataFrame, alias_rules: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import DAY_START_HOUR, allocate_net_sales, business_date, decode_order_type, order_hour
-from tillwise.operators.common import bounded_broadcast
 
 
 def month_window(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
@@ -45,12 +44,7 @@ def distinct_lines(order_lines: DataFrame, partitions: int | None = None) -> Dat
     return order_lines.repartition(*parts, "order_key").distinct()
 
 
-def distinct_headers(order_headers: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Order headers with repeated rows (exact copies) removed, hash-partitioned by order key."""
-    parts = [partitions] if partitions else []
-    return order_headers.repartition(*parts, "order_key").distinct()
-
-
+HEADER_COLUMNS = ("source_db", "order_ts", "order_type_code", "amount_due", "sub_total")
 LINE_COLUMNS = ("line_id", "order_key", "branch_id", "menu_item_text", "quantity",
                 "extended_price", "source_db")
 
@@ -65,16 +59,21 @@ def live_line_pairs(order_lines: DataFrame, order_headers: DataFrame,
     """
     lines = distinct_lines(order_lines.where(F.col("line_deleted") == 0)
                            .select(*LINE_COLUMNS, *line_extras), partitions)
-    headers = distinct_headers(
-        order_headers.where(F.col("line_deleted") == 0)
-        .select("order_key", "source_db", "order_ts", "order_type_code", "amount_due",
-                "sub_total"), partitions)
-    return lines.join(headers, ["source_db", "order_key"], "inner")
+    # The headers of one order key, a row for each database at most, travel as
+    # one list.  The join is then on the order key alone, which both sides are
+    # partitioned by, and each line takes the header of its own database.
+    headers = (order_headers.where(F.col("line_deleted") == 0)
+               .select("order_key", F.struct(*HEADER_COLUMNS).alias("header"))
+               .repartition(*([partitions] if partitions else []), "order_key")
+               .groupBy("order_key").agg(F.collect_set("header").alias("headers")))
+    own = F.filter("headers", lambda h: h["source_db"] == F.col("source_db"))
+    return (lines.join(headers, "order_key").withColumn("header", F.explode(own))
+            .select(*lines.columns, *(f"header.{c}" for c in HEADER_COLUMNS if c != "source_db")))
 
 
 def price_lines(pairs: DataFrame, branches: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """Name the store, derive trading day, hour and order type, allocate net sales."""
-    stores = bounded_broadcast(branches.select("branch_id", F.col("branch_name").alias("store")))
+    stores = branches.select("branch_id", F.col("branch_name").alias("store"))
     joined = pairs.join(stores, "branch_id", "inner")
     return joined.select(
         "line_id",
@@ -129,6 +128,7 @@ def business_month(lines: DataFrame, year: int, month: int) -> DataFrame:
 
 def monthly_extract(order_lines: DataFrame, order_headers: DataFrame, branches: DataFrame,
                     year: int, month: int, *, synced_by: dt.datetime | None = None,
+                    keep: tuple[str, ...] = (),
                     partitions: int | None = None) -> DataFrame:
     """One business month of sales lines: line-time window, then the month trim.
 
@@ -143,5 +143,5 @@ def monthly_extract(order_lines: DataFrame, order_headers: DataFrame, branches:
                        dt.datetime(nxt_year, nxt_month, 1) + day_start)
     lines = sales_lines(order_lines, order_headers, branches, line_ts_window=window,
                         synced_by=synced_by, order_ts_range=orders_in_month,
-                        partitions=partitions)
+                        keep=keep, partitions=partitions)
     return business_month(lines, year, month)

@@ -1,8 +1,8 @@
 """Daily visitor forecast per store for staffing and purchasing.
 
 A weekday-seasonal, recency-weighted average: for each store and weekday, the
-visitors of that weekday over the last ``history_weeks`` weeks, weighted so
-recent weeks count more, times the share of those weekdays the store traded.
+visitors of that weekday, weighted so recent weeks count more, times the
+equally weighted share of those weekdays the store traded since it opened.
 Everything is an aggregate or an equi-join at store-day grain; the only value
 brought to the driver is the data's last trading day.
 """
@@ -25,18 +25,21 @@ def store_daily_visitors(checks: DataFrame) -> DataFrame:
 
 
 def forecast_daily_visitors(daily: DataFrame, history_end: dt.date, horizon_days: int = 28,
-                            history_weeks: int = 8, decay: float = 0.85) -> DataFrame:
+                            decay: float = 0.85) -> DataFrame:
     """Forecast rows for the ``horizon_days`` after ``history_end`` for stores trading before it."""
-    start = history_end - dt.timedelta(days=7 * history_weeks - 1)
-    hist = daily.where(F.col("business_date").between(F.lit(start), F.lit(history_end)))
+    hist = daily.where(F.col("business_date") <= F.lit(history_end))
     weeks_ago = F.floor(F.datediff(F.lit(history_end), F.col("business_date")) / 7)
-    weight = F.pow(F.lit(decay), weeks_ago)
-    stats = (hist.withColumn("w", weight).withColumn("weekday", F.weekday("business_date"))
+    stats = (hist.withColumn("w", F.pow(F.lit(decay), weeks_ago)).withColumn("weekday", F.weekday("business_date"))
              .groupBy("store", "weekday")
              .agg((F.sum(F.col("w") * F.col("visitors")) / F.sum("w")).alias("mean_open"),
-                  F.stddev_samp("visitors").alias("std_open"),
+                  F.sum("w").alias("open_weight"), F.stddev_samp("visitors").alias("std_open"),
                   F.count("*").alias("open_days")))
-    stats = stats.withColumn("open_share", F.col("open_days") / F.lit(float(history_weeks)))
+    # Weights of all weeks in which the weekday occurred since the store's first day.
+    opened = hist.groupBy("store").agg(F.min("business_date").alias("opened"))
+    days_back = F.pmod(F.weekday(F.lit(history_end)) - F.col("weekday"), F.lit(7))
+    weeks = F.floor((F.datediff(F.lit(history_end), F.col("opened")) - days_back) / 7) + 1
+    stats = stats.join(opened, "store").withColumn(
+        "open_share", F.col("open_weight") * (1 - decay) / (1 - F.pow(F.lit(decay), weeks)))
     stores = hist.select("store").distinct()
     first = history_end + dt.timedelta(days=1)
     last = history_end + dt.timedelta(days=horizon_days)
@@ -55,7 +58,7 @@ def forecast_daily_visitors(daily: DataFrame, history_end: dt.date, horizon_days
         F.coalesce(F.col("open_days"), F.lit(0)).cast("int").alias("history_days"))
 
 
-def daily_visitor_forecast(checks: DataFrame, horizon_days: int = 28, history_weeks: int = 8,
+def daily_visitor_forecast(checks: DataFrame, horizon_days: int = 28,
                            history_end: dt.date | None = None) -> DataFrame:
     """Forecast each store's daily visitors for the weeks after the data's last trading day."""
     daily = store_daily_visitors(checks)
@@ -65,4 +68,4 @@ def daily_visitor_forecast(checks: DataFrame, horizon_days: int = 28, history_we
         return daily.sparkSession.createDataFrame(
             [], "store string, forecast_date date, weekday string, forecast_visitors double, "
                 "low double, high double, history_days int")
-    return forecast_daily_visitors(daily, history_end, horizon_days, history_weeks)
+    return forecast_daily_visitors(daily, history_end, horizon_days)

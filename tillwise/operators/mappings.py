@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import match_key
-from tillwise.operators.common import bounded_broadcast
 
 
 def _first_per_key(df: DataFrame, key: str, value_cols: tuple[str, ...]) -> DataFrame:
@@ -68,7 +67,7 @@ def mapping_table_issues(alias_rules: DataFrame, menu_catalog: DataFrame,
         parts.append(rows.where(padded).withColumn("issue", F.lit("padded_key")))
         keyed = rows.where(~blank).withColumn("mk", match_key("key_text"))
         winners = keyed.groupBy("mk").agg(F.min("position").alias("first_position"))
-        shadowed = (keyed.join(bounded_broadcast(winners), "mk")
+        shadowed = (keyed.join(winners, "mk")
                     .where(F.col("position") > F.col("first_position")))
         parts.append(shadowed.withColumn("issue", F.lit("shadowed")))
         if name == "alias_rules":
@@ -78,7 +77,7 @@ def mapping_table_issues(alias_rules: DataFrame, menu_catalog: DataFrame,
                     .select(match_key("key_text").alias("target_key")).distinct())
             chained = (rows.where(F.col("new_name").isNotNull())
                        .withColumn("target_key", match_key("new_name"))
-                       .join(bounded_broadcast(olds), "target_key", "left_semi"))
+                       .join(olds, "target_key", "left_semi"))
             parts.append(chained.withColumn("issue", F.lit("chained")))
     cols = ["map_table", "position", "issue", "key_text"]
     return reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])

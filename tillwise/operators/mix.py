@@ -33,11 +33,12 @@ def product_segment_sales(enriched: DataFrame) -> DataFrame:
             .agg(sum_double("quantity").alias("quantity"), sum_double("sales").alias("sales")))
 
 
-def product_mix(enriched: DataFrame) -> DataFrame:
+def product_mix(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per product: quantity and sales of owned, franchised and all stores, dine-in and package.
 
     ``total_`` covers any ownership class, so a joint venture counts only there.
-    A product sold only as Undefined still gets a row of zeros.
+    A product sold only as Undefined still gets a row of zeros.  ``by`` names
+    further columns, such as year and month, to report apart.
     """
     measures = []
     for measure in ("quantity", "sales"):
@@ -47,7 +48,7 @@ def product_mix(enriched: DataFrame) -> DataFrame:
                 if own_label is not None:
                     cond = cond & (F.col("own_fr") == own_label)
                 measures.append(sum_if(cond, measure).alias(f"{own_name}_{type_name}_{measure}"))
-    return _classified(enriched).groupBy(*PRODUCT_KEYS).agg(*measures)
+    return _classified(enriched).groupBy(*by, *PRODUCT_KEYS).agg(*measures)
 
 
 STORE_MIX_KEYS = ("product", "order_type", *PRODUCT_ATTRIBUTES)
@@ -66,13 +67,15 @@ def store_product_sales(enriched: DataFrame) -> DataFrame:
 
 
 def store_mix_columns(stores: list[str]) -> list[tuple[str, str]]:
-    """(store, column suffix) pairs; names equal ignoring case get a numbered suffix."""
-    seen: dict[str, int] = {}
+    """(store, column suffix) pairs; a name already taken, ignoring case, gets the next free number."""
+    taken: set[str] = set()
     out = []
     for store in stores:
-        folded = store.lower()
-        seen[folded] = seen.get(folded, 0) + 1
-        suffix = store if seen[folded] == 1 else f"{store} ({seen[folded]})"
+        suffix, n = store, 1
+        while suffix.lower() in taken:
+            n += 1
+            suffix = f"{store} ({n})"
+        taken.add(suffix.lower())
         out.append((store, suffix))
     return out
 
@@ -91,6 +94,8 @@ def store_mix(enriched: DataFrame, stores: list[str] | None = None) -> DataFrame
         long = long.persist(StorageLevel.MEMORY_AND_DISK)
         stores = [r["store"] for r in long.select("store").distinct().orderBy("store").collect()]
     names = store_mix_columns(stores)
+    if not names:
+        return long.select(*STORE_MIX_KEYS)
     index = {store: i for i, (store, _) in enumerate(names)}
     mapping = F.create_map(*[x for store, i in index.items() for x in (F.lit(store), F.lit(i))])
     keyed = long.withColumn("store_index", mapping[F.col("store")])

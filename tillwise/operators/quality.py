@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import business_date as trading_day
 from tillwise.functions import match_key
-from tillwise.operators.common import bounded_broadcast, count_if, sum_double
+from tillwise.operators.common import count_if, sum_double
 from tillwise.operators.mappings import effective_store_directory
 
 
@@ -24,10 +24,10 @@ def _hours_between(later: str, earlier: str) -> F.Column:
 def duplicate_line_rows(order_lines: DataFrame) -> DataFrame:
     """(source_db, line_id) pairs delivered more than once, and whether all copies agree.
 
-    First group by every column (NULL equals NULL there), which collapses
-    exact copies map-side, then count copies and distinct versions per line.
+    Rows are partitioned by line once; both the grouping by every column (NULL
+    equals NULL there) and the count per line use that.
     """
-    versions = order_lines.groupBy(*order_lines.columns).agg(F.count("*").alias("n"))
+    versions = order_lines.repartition("source_db", "line_id").groupBy(*order_lines.columns).agg(F.count("*").alias("n"))
     per_line = versions.groupBy("source_db", "line_id").agg(
         F.sum("n").cast("bigint").alias("copies"), F.count("*").alias("versions"))
     return (per_line.where(F.col("copies") > 1)
@@ -42,16 +42,14 @@ def _distinct_lines(order_lines: DataFrame, *cols: str) -> DataFrame:
 
 def orphan_order_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Lines, whatever their delete flag, whose (source_db, order_key) has no header."""
-    lines = _distinct_lines(order_lines, "order_key", "branch_id", "line_ts", "extended_price")
-    keys = order_headers.select("source_db", "order_key").distinct()
-    return (lines.join(keys, ["source_db", "order_key"], "left_anti")
-            .select("source_db", "line_id", "order_key", "branch_id", "line_ts",
-                    "extended_price"))
+    keys = order_headers.select("source_db", "order_key")
+    orphans = order_lines.join(keys, ["source_db", "order_key"], "left_anti")
+    return _distinct_lines(orphans, "order_key", "branch_id", "line_ts", "extended_price")
 
 
 def unknown_branch_lines(order_lines: DataFrame, branches: DataFrame) -> DataFrame:
     """Branch ids on lines that the branch table lacks: lines, first and last time, price."""
-    known = bounded_broadcast(branches.select("branch_id").distinct())
+    known = branches.select("branch_id").distinct()
     unknown = order_lines.join(known, "branch_id", "left_anti")
     lines = _distinct_lines(unknown, "branch_id", "line_ts", "extended_price")
     return lines.groupBy("branch_id").agg(
@@ -115,7 +113,7 @@ def cross_day_lines(priced_lines_with_ts: DataFrame) -> DataFrame:
 
 def void_and_comp_rate(order_lines: DataFrame, branches: DataFrame) -> DataFrame:
     """Per branch and month: deleted, negative (void) and free (comp) line counts."""
-    names = bounded_broadcast(branches.select("branch_id", "branch_name"))
+    names = branches.select("branch_id", "branch_name")
     lines = _distinct_lines(order_lines, "branch_id", "line_ts", "line_deleted", "quantity",
                             "extended_price").join(names, "branch_id", "inner")
     out = (lines.groupBy("branch_id", F.year("line_ts").alias("year"),
@@ -160,6 +158,6 @@ def stores_missing_from_directory(sales_lines: DataFrame, store_directory: DataF
     """
     per_store = sales_lines.groupBy("store").agg(F.count("*").alias("lines"),
                                                  sum_double("sales").alias("sales"))
-    keys = bounded_broadcast(effective_store_directory(store_directory).select("match_key"))
+    keys = effective_store_directory(store_directory).select("match_key")
     return (per_store.join(keys, match_key("store") == F.col("match_key"), "left_anti")
             .select("store", "lines", "sales"))

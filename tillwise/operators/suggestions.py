@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.common import bounded_broadcast
 
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -42,11 +41,11 @@ def suggest_types(names: DataFrame, labelled: DataFrame, name_col: str = "produc
     targets = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
     words = name_words(targets, name_col)
     n_words = words.groupBy(name_col).agg(F.count("*").alias("n_words"))
-    matched = (words.join(bounded_broadcast(word_label), "word")
+    matched = (words.join(word_label, "word")
                .groupBy(name_col, "label")
                .agg(F.sum(F.log(F.col("c") + 1)).alias("evidence"),
                     F.count("*").alias("shared_words")))
-    scored = (matched.join(bounded_broadcast(label_stats), "label").join(n_words, name_col)
+    scored = (matched.join(label_stats, "label").join(n_words, name_col)
               .withColumn("score", F.col("log_prior") + F.col("evidence")
                           - F.col("n_words") * F.col("log_norm")))
     w = Window.partitionBy(name_col)

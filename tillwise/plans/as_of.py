@@ -1,12 +1,12 @@
 """A month's extract kept current by merging in order lines as they reach head office.
 
 Lines never change once rung up (sync copies are exact), so an upsert by line
-identity is an insert of the lines not stored yet: each merge prices the lines
-synced since the previous merge, drops those already stored (anti-join on
-(source_db, line_id)) and appends the rest.  File appends commit atomically
-per job, and the anti-join makes a repeated or resumed merge a no-op, so no
-line is stored twice and none is lost.  A merge log records each merge's
-``as_of``, which bounds the next merge's scan of the line table.
+identity is an insert of the lines not stored yet: a merge prices the month's
+lines synced so far and appends those whose (source_db, line_id) is missing.
+A line whose header came late is thus found by the next merge.  File appends
+commit atomically per job, so a repeated or resumed merge stores no line twice
+and loses none.  Each row keeps its sync time, and the extract at any earlier
+moment is a filter on it.
 """
 
 from __future__ import annotations
@@ -19,46 +19,26 @@ from pyspark.sql import types as T
 
 from tillwise.operators import extract
 from tillwise.schemas import SALES_LINES
-from tillwise.sinks import exists, month_path
+from tillwise.sinks import month_path, read_month
 from tillwise.sources import PosTables
 
-MERGE_LOG = T.StructType([T.StructField("as_of", T.TimestampNTZType())])
+STORED_LINES = T.StructType([*SALES_LINES.fields, T.StructField("synced_at", T.TimestampNTZType())])
 
 
-def stored_extract(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
-    """The stored month extract (empty before the first merge)."""
-    path = month_path(f"{root}/lines", year, month)
-    if not exists(spark, path):
-        return spark.createDataFrame([], SALES_LINES)
-    return spark.read.schema(SALES_LINES).parquet(path)
-
-
-def last_merge(spark: SparkSession, root: str, year: int, month: int) -> dt.datetime | None:
-    path = month_path(f"{root}/merges", year, month)
-    if not exists(spark, path):
-        return None
-    return spark.read.schema(MERGE_LOG).parquet(path).agg(F.max("as_of")).first()[0]
+def stored_extract(spark: SparkSession, root: str, year: int, month: int,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """The stored month extract, as known at ``as_of`` (empty before the first merge)."""
+    lines = read_month(spark, f"{root}/lines", year, month, STORED_LINES)
+    if as_of is not None:
+        lines = lines.where(F.col("synced_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return lines.drop("synced_at")
 
 
 def merge_synced_lines(spark: SparkSession, tables: PosTables, year: int, month: int,
-                       as_of: dt.datetime, root: str) -> int:
-    """Merge every line of the month synced by ``as_of`` into the stored extract; returns rows added."""
-    since = last_merge(spark, root, year, month)
-    if since is not None and since >= as_of:
-        return 0
-    lines = tables.order_lines
-    if since is not None:
-        lines = lines.where(F.col("synced_at") > F.lit(since).cast("timestamp_ntz"))
-    fresh = extract.monthly_extract(lines, tables.order_headers, tables.branches, year, month,
-                                    synced_by=as_of)
-    stored = stored_extract(spark, root, year, month).select("source_db", "line_id")
-    new_rows = fresh.join(stored, ["source_db", "line_id"], "left_anti").cache()
-    try:
-        added = new_rows.count()
-        if added:
-            new_rows.write.mode("append").parquet(month_path(f"{root}/lines", year, month))
-    finally:
-        new_rows.unpersist()
-    (spark.createDataFrame([(as_of,)], MERGE_LOG).coalesce(1).write.mode("append")
-     .parquet(month_path(f"{root}/merges", year, month)))
-    return added
+                       as_of: dt.datetime, root: str) -> None:
+    """Merge every line of the month synced by ``as_of`` into the stored extract."""
+    fresh = extract.monthly_extract(tables.order_lines, tables.order_headers, tables.branches, year, month,
+                                    synced_by=as_of, keep=("synced_at",)).select(*STORED_LINES.fieldNames())
+    stored = read_month(spark, f"{root}/lines", year, month, STORED_LINES).select("source_db", "line_id")
+    (fresh.join(stored, ["source_db", "line_id"], "left_anti").select(*STORED_LINES.fieldNames())
+     .write.mode("append").parquet(month_path(f"{root}/lines", year, month)))

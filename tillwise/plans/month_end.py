@@ -2,7 +2,8 @@
 
 Output layout under one root folder (each table partitioned by year and month)::
 
-    extract/              the month's sales lines as headed text files
+    extract_lines/        the month's sales lines, which the run continues from
+    extract/              the same lines as headed text files
     unmatched_products/   the names that blocked the month (emptied when a
                           later run of the month passes the gate)
     product_mix/ store_mix/ store_summary/ visitor_summary/   Parquet reports
@@ -11,8 +12,9 @@ Output layout under one root folder (each table partitioned by year and month)::
     runs/                 one row per written report: the month's commit record
 
 A month is written with overwrite mode, so a rerun replaces exactly that
-month.  The run record is written last; a month without one is incomplete
-and is redone by a resumed backfill.
+month.  A rerun first empties the month's run record and writes it last, and a
+blocked month's earlier reports are emptied.  A resumed backfill redoes months
+whose record is empty, missing or says that they were blocked.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from tillwise.schemas import SALES_LINES
 from tillwise.session import job_folder
 from tillwise.sinks import (
     count_rows,
+    empty_month,
     exists,
     month_path,
     read_month,
@@ -41,6 +44,8 @@ from tillwise.sinks import (
     write_per_group_files,
 )
 from tillwise.sources import PosTables, read_pos_tables
+from tillwise.sources.jdbc import union_sources
+from tillwise.sources.sales_files import read_sales_text
 
 # Written reports and the keys their rows are ordered by (the party-size rows
 # keep their label order).
@@ -50,6 +55,7 @@ REPORT_ORDER = {
     "store_summary": ("store",),
     "visitor_summary": (),
 }
+PARTS_PER_MONTH = 8
 RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
                            T.StructField("row_count", T.LongType())])
 EXPORT_LINES = T.StructType([
@@ -71,6 +77,7 @@ def month_reports(spark: SparkSession, lines: DataFrame, tables: PosTables, year
     Returns (report, row_count): the five reports, or the single row
     ('unmatched_products', names) when the month is blocked.
     """
+    empty_month(spark, f"{root}/runs", year, month)
     consolidated = consolidate.consolidate_lines(consolidate.by_check(lines))
     enriched = enrich.enrich_lines(consolidated, tables.alias_rules, tables.menu_catalog,
                                    tables.store_directory)
@@ -86,6 +93,9 @@ def month_reports(spark: SparkSession, lines: DataFrame, tables: PosTables, year
         missing.unpersist()
         if blocked:
             rows = [("unmatched_products", blocked)]
+            for name in REPORT_ORDER:
+                empty_month(spark, f"{root}/{name}", year, month)
+            empty_month(spark, f"{root}/hourly_visitors", year, month, "csv")
         else:
             rows = _write_reports(spark, enriched, year, month, root)
     finally:
@@ -123,20 +133,26 @@ def _write_reports(spark: SparkSession, enriched: DataFrame, year: int, month: i
     return rows
 
 
+def _saved(lines: DataFrame, root: str, year: int, month: int) -> DataFrame:
+    """Save a month's extract as a table and as text files; return the saved rows."""
+    write_month(lines, f"{root}/extract_lines", year, month)
+    saved = read_month(lines.sparkSession, f"{root}/extract_lines", year, month, lines.schema)
+    write_month(saved, f"{root}/extract", year, month, fmt="csv")
+    return saved
+
+
 def month_end_run(spark: SparkSession, folder: str, year: int = 2023, month: int = 6,
                   output_dir: str | None = None) -> DataFrame:
     """The month-end run fed by the POS databases.
 
-    The month's extract is saved first as headed text files and read back,
-    which both keeps the snapshot and cuts the lineage of everything after it.
+    The month's extract is saved first and read back, which both keeps the
+    snapshot and cuts the lineage of everything after it.
     """
     root = _root(spark, output_dir, "month_end", folder)
     tables = read_pos_tables(spark, folder)
     lines = extract.monthly_extract(tables.order_lines, tables.order_headers, tables.branches,
                                     year, month)
-    write_month(lines, f"{root}/extract", year, month, fmt="csv")
-    snapshot = read_month(spark, f"{root}/extract", year, month, SALES_LINES, fmt="csv")
-    return month_reports(spark, snapshot, tables, year, month, root)
+    return month_reports(spark, _saved(lines, root, year, month), tables, year, month, root)
 
 
 def monthly_extract_snapshot(spark: SparkSession, folder: str, year: int = 2023, month: int = 6,
@@ -146,8 +162,7 @@ def monthly_extract_snapshot(spark: SparkSession, folder: str, year: int = 2023,
     tables = read_pos_tables(spark, folder)
     lines = extract.monthly_extract(tables.order_lines, tables.order_headers, tables.branches,
                                     year, month)
-    write_month(lines, f"{root}/extract", year, month, fmt="csv")
-    return read_month(spark, f"{root}/extract", year, month, SALES_LINES, fmt="csv")
+    return _saved(lines, root, year, month)
 
 
 def month_end_run_from_export(spark: SparkSession, folder: str, year: int = 2023, month: int = 6,
@@ -159,13 +174,73 @@ def month_end_run_from_export(spark: SparkSession, folder: str, year: int = 2023
     """
     root = _root(spark, output_dir, "month_end_export", folder)
     tables = read_pos_tables(spark, folder)
-    parsed = export.with_parsed_columns(tables.pos_export)
-    write_month(export.rejected_rows(parsed), f"{root}/quarantine", year, month)
-    write_month(export.accepted_rows(parsed), f"{root}/accepted", year, month)
+    return _run_from_parsed(*export.ingest_pos_export(tables.pos_export), tables, year, month, root)
+
+
+def month_end_run_from_text(spark: SparkSession, path: str, folder: str, year: int = 2023,
+                            month: int = 6, output_dir: str | None = None) -> DataFrame:
+    """The month-end run fed by headed text files of sales lines at ``path``.
+
+    Columns are found by header name.  ``folder`` holds the mapping sheets;
+    year and month only name the output folders.  A missing file fails the run
+    before anything is written.
+    """
+    lines, rejected = read_sales_text(spark, path)
+    root = _root(spark, output_dir, "month_end_text", path)
+    return _run_from_parsed(lines, rejected, read_pos_tables(spark, folder), year, month, root)
+
+
+def _run_from_parsed(lines: DataFrame, rejected: DataFrame, tables: PosTables, year: int, month: int,
+                     root: str) -> DataFrame:
+    spark = lines.sparkSession
+    write_month(rejected, f"{root}/quarantine", year, month)
+    write_month(lines, f"{root}/accepted", year, month)
     accepted = read_month(spark, f"{root}/accepted", year, month, EXPORT_LINES)
     return month_reports(spark, accepted, tables, year, month, root)
 
 
+def chain_month_end_run(spark: SparkSession, folder: str, year: int = 2023, month: int = 6,
+                        output_dir: str | None = None) -> DataFrame:
+    """One month-end run over every store: both POS databases and the stores' export joined.
+
+    Lines meet their headers within each database; then the sources are
+    appended with check ids as text, so equal texts form one check.  Each
+    report comes with its net sales where it has any.
+    """
+    root = _root(spark, output_dir, "month_end_chain", folder)
+    tables = read_pos_tables(spark, folder)
+    parsed, rejected = export.ingest_pos_export(tables.pos_export)
+    write_month(rejected, f"{root}/quarantine", year, month)
+    columns = EXPORT_LINES.fieldNames()
+    databases = [extract.monthly_extract(
+        tables.order_lines.where(F.col("source_db") == name), tables.order_headers.where(F.col("source_db") == name),
+        tables.branches, year, month).withColumn("check_id", F.col("check_id").cast("string")).select(*columns)
+        for name in ("pos_main", "pos_legacy")]
+    joined = union_sources(*databases, extract.business_month(parsed, year, month).select(*columns))
+    rows = month_reports(spark, _saved(joined, root, year, month), tables, year, month, root).collect()
+
+    def net_sales(report: str) -> float | None:
+        if report not in ("product_mix", "store_mix", "store_summary"):
+            return None
+        saved = spark.read.parquet(month_path(f"{root}/{report}", year, month))
+        wanted = {"product_mix": ("total_alacarte_sales", "total_package_sales"), "store_summary": ("total_sales",)}
+        names = wanted.get(report) or [c for c in saved.columns if c.startswith("sales_")]
+        sums = saved.agg(*(F.sum(f"`{c}`") for c in names)).first() if names else ()
+        return float(sum(v or 0.0 for v in sums))
+
+    return spark.createDataFrame([(r["report"], r["row_count"], net_sales(r["report"])) for r in rows],
+                                 "report string, row_count bigint, sales double")
+
+
+def product_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The product mix of every business month in one pass; unknown products block no month."""
+    tables = read_pos_tables(spark, folder)
+    consolidated = consolidate.consolidate_lines(all_month_extracts(tables))
+    enriched = enrich.enrich_lines(consolidated, tables.alias_rules, tables.menu_catalog, tables.store_directory)
+    return mix.product_mix(enriched.withColumn("year", F.year("business_date"))
+                           .withColumn("month", F.month("business_date")), by=("year", "month"))
+
+
 def enrich_sales(spark: SparkSession, folder: str, year: int = 2023, month: int = 6,
                  output_dir: str | None = None) -> DataFrame:
     """One month's enriched lines; saves the unmatched names and raises if any product is unknown."""
@@ -174,7 +249,8 @@ def enrich_sales(spark: SparkSession, folder: str, year: int = 2023, month: int
     lines = extract.monthly_extract(tables.order_lines, tables.order_headers, tables.branches,
                                     year, month)
     enriched = enrich.enrich_lines(consolidate.consolidate_lines(lines), tables.alias_rules,
-                                   tables.menu_catalog, tables.store_directory)
+                                   tables.menu_catalog, tables.store_directory).persist(
+                                       StorageLevel.MEMORY_AND_DISK)
 
     def save(missing: DataFrame) -> str:
         return write_month(missing, f"{root}/unmatched_products", year, month, single_file=True)
@@ -224,25 +300,32 @@ def backfill_month_reports(spark: SparkSession, folder: str, output_dir: str | N
     root = _root(spark, output_dir, "month_end", folder)
     tables = read_pos_tables(spark, folder)
     months = business_months(tables)
+    run_rows = T.StructType([*RUN_SCHEMA.fields, T.StructField("year", T.IntegerType()),
+                             T.StructField("month", T.IntegerType())])
+    finished = set()
+    if exists(spark, f"{root}/runs"):
+        finished = {(r["year"], r["month"]) for r in spark.read.schema(run_rows).parquet(f"{root}/runs")
+                    .where("report <> 'unmatched_products'").select("year", "month").distinct().collect()}
     pending = [(y, m) for y, m in months
-               if not (resume and exists(spark, month_path(f"{root}/runs", y, m)))]
+               if not (resume and (y, m) in finished)]
     if pending:
         extracts = all_month_extracts(tables)
         wanted = F.lit(False)
         for y, m in pending:
             wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        write_months(extracts.where(wanted), f"{root}/extract", fmt="csv")
+        # Some parts for each month, so that neither files nor tasks get too many or too large.
+        spread = F.pmod(F.xxhash64("check_id"), F.lit(PARTS_PER_MONTH))
+        write_months(extracts.where(wanted).repartition("year", "month", spread), f"{root}/extract_lines")
 
     def run(month: tuple[int, int]) -> None:
         y, m = month
-        snapshot = read_month(spark, f"{root}/extract", y, m, SALES_LINES, fmt="csv")
+        snapshot = read_month(spark, f"{root}/extract_lines", y, m, SALES_LINES)
+        write_month(snapshot, f"{root}/extract", y, m, fmt="csv")
         month_reports(spark, snapshot, tables, y, m, root).collect()
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
         for done in [pool.submit(run, month) for month in pending]:
             done.result()
-    run_rows = T.StructType([*RUN_SCHEMA.fields, T.StructField("year", T.IntegerType()),
-                             T.StructField("month", T.IntegerType())])
     runs = spark.read.schema(run_rows).parquet(f"{root}/runs")
     keep = F.lit(False)
     for y, m in months:
@@ -250,12 +333,6 @@ def backfill_month_reports(spark: SparkSession, folder: str, output_dir: str | N
     return runs.where(keep).select("year", "month", "report", "row_count")
 
 
-def close_of_month(year: int, month: int) -> dt.datetime:
-    """When a month's books close: the 2nd of the next month at the day start."""
-    nxt_year, nxt_month = (year + 1, 1) if month == 12 else (year, month + 1)
-    return dt.datetime(nxt_year, nxt_month, 2, DAY_START_HOUR, 0, 0)
-
-
 def restated_months(tables: PosTables) -> DataFrame:
     """Per month and store: lines that synced after the month closed, and the sales they moved.
 
@@ -294,6 +371,6 @@ def month_extract_as_of(spark: SparkSession, folder: str, year: int = 2023, mont
     """
     root = _root(spark, output_dir, "month_extract_as_of", folder)
     tables = read_pos_tables(spark, folder)
-    as_of = as_of or close_of_month(year, month)
+    as_of = as_of or extract.month_close(year, month)
     merge_synced_lines(spark, tables, year, month, as_of, root)
-    return stored_extract(spark, root, year, month)
+    return stored_extract(spark, root, year, month, as_of)

@@ -3,8 +3,8 @@
 Every month is written to ``<root>/year=<Y>/month=<M>`` with Spark's overwrite
 mode, so rerunning a month replaces exactly that month and leaves the others
 untouched, and the folders read back as a table partitioned by year and month.
-Text files keep values exactly: no trimming, NULL as an empty field and an
-empty string quoted.
+Text files keep values exactly: no trimming, quotes doubled, line breaks and
+backslashes as they are, NULL as an empty field and an empty string quoted.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 TEXT_OPTIONS = {
     "header": "true",
+    "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -50,23 +52,37 @@ def write_months(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
 def read_month(spark: SparkSession, root: str, year: int, month: int, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
-    """Read one month back with the declared schema."""
+    """Read one month back with the declared schema; a month never written has no rows."""
     path = month_path(root, year, month)
+    if not exists(spark, path, fmt):
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**TEXT_OPTIONS)
     return reader.load(path)
 
 
+def empty_month(spark: SparkSession, root: str, year: int, month: int, fmt: str = "parquet") -> None:
+    """Replace one month of a table, if it was written before, with no rows."""
+    path = month_path(root, year, month)
+    if exists(spark, path, fmt):
+        schema = spark.read.format(fmt).options(**TEXT_OPTIONS if fmt == "csv" else {}).load(path).schema
+        write_month(spark.createDataFrame([], schema), root, year, month, fmt)
+
+
 def write_per_group_files(df: DataFrame, root: str, year: int, month: int,
                           groups: tuple[str, ...], order: tuple[str, ...] = ()) -> str:
-    """One headed text file per combination of ``groups`` under one month's folder.
+    """One headed text file per combination of ``groups`` under one month's folder."""
+    return write_group_files(df, month_path(root, year, month), groups, order)
+
+
+def write_group_files(df: DataFrame, path: str, groups: tuple[str, ...], order: tuple[str, ...] = ()) -> str:
+    """One headed text file per combination of ``groups``, replacing what ``path`` held.
 
     The rows of a combination are brought to one task (report rows are few:
     one per group and hour) so each combination's folder holds one file,
     its rows sorted by ``order``.
     """
-    path = month_path(root, year, month)
     (df.repartition(*groups).sortWithinPartitions(*groups, *order).write.mode("overwrite")
      .options(**TEXT_OPTIONS).partitionBy(*groups).csv(path))
     return path

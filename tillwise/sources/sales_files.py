@@ -32,6 +32,7 @@ def read_sales_text(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
     """(typed sales lines, rejected raw rows with a reason) of headed text files at ``path``."""
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("multiLine", "true").option("escape", '"')
            .csv(path))
     present = set(raw.columns)
     cols = []

@@ -3,344 +3,223 @@
 Each job reads the line table of a folder as a stream, runs until the lines
 available now are processed (``availableNow``; a deployment would use a
 processing-time trigger instead) and returns its stored result.  Checkpoints
-and outputs live in the shared work folder, keyed by the input folder, so a
-rerun resumes from the last committed micro-batch and adds nothing twice.
+and outputs live in ``output_dir``, by default in the shared work folder keyed
+by the input folder, so a rerun resumes from the last committed micro-batch
+and adds nothing twice.
+
+A micro-batch stores its new lines, prices them together with earlier lines
+that still wait for their order header, and adds up a small summary.  Results
+combine the summaries of all batches with the waiting lines whose header has
+arrived since, so they do not depend on the order of arrival.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwise.functions import DAY_START_HOUR, match_key
-from tillwise.operators.common import bounded_broadcast
-from tillwise.operators.enrich import classify_products, rename_products
-from tillwise.operators.mappings import effective_menu_catalog
+from tillwise.functions import DAY_START_HOUR
+from tillwise.operators.common import sum_double
+from tillwise.operators.enrich import classify_products, rename_products, unmatched_lines
+from tillwise.operators.extract import sales_lines
 from tillwise.schemas import ORDER_LINES, SALES_LINES
 from tillwise.session import job_folder
-from tillwise.sinks import exists
-from tillwise.sources import read_table
+from tillwise.sources import PosTables, read_pos_tables
 from tillwise.streaming.operators import (
-    DEFAULT_DELAY,
-    EVENT_TIME,
-    distinct_stream_lines,
-    latest_rows,
+    LINE_KEY,
+    last_batch,
     order_lines_stream,
-    price_stream_lines,
     read_batches,
     write_batch,
 )
 
+PRICED_LINES = T.StructType([*SALES_LINES.fields, T.StructField("synced_at", T.TimestampNTZType())])
+CUTOFF_HOURS_AFTER_DAY_END = 48
 
-def _folders(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    root = job_folder(spark, f"stream_{name}", folder)
-    return f"{root}/out", f"{root}/checkpoint"
+Summary = Callable[[DataFrame], DataFrame]
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _price(lines: DataFrame, tables: PosTables) -> DataFrame:
+    return sales_lines(lines, tables.order_headers, tables.branches, keep=("synced_at",)).select(
+        *PRICED_LINES.fieldNames())
 
 
-# ---------------------------------------------------------------- clean lines
+def store_new_lines(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Store the lines of a batch that no earlier batch has, and return them."""
+    spark = batch.sparkSession
+    known = read_batches(spark, f"{out}/lines", ORDER_LINES, before=batch_id).select(*LINE_KEY)
+    write_batch(batch.dropDuplicates(LINE_KEY).join(known, LINE_KEY, "left_anti").select(
+        *ORDER_LINES.fieldNames()), f"{out}/lines", batch_id)
+    return spark.read.schema(ORDER_LINES).parquet(f"{out}/lines/batch_id={batch_id}")
 
-def clean_order_lines(lines: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY):
-    """Append each line once to a Parquet table (file sink: exactly once across restarts)."""
-    return (distinct_stream_lines(lines, delay).writeStream.format("parquet")
-            .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
 
+def price_new_lines(fresh: DataFrame, batch_id: int, out: str, tables: PosTables) -> DataFrame:
+    """Price new lines and those that waited; store what is priced and what waits on."""
+    spark = fresh.sparkSession
+    lines = fresh.unionByName(last_batch(spark, f"{out}/waiting", ORDER_LINES, before=batch_id))
+    headers = tables.order_headers.select("source_db", "order_key").distinct()
+    write_batch(_price(lines, tables), f"{out}/priced", batch_id)
+    write_batch(lines.join(headers, ["source_db", "order_key"], "left_anti").select(
+        *ORDER_LINES.fieldNames()), f"{out}/waiting", batch_id)
+    return spark.read.schema(PRICED_LINES).parquet(f"{out}/priced/batch_id={batch_id}")
 
-def stream_clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Synced order lines landed once each in a clean table."""
-    out, cp = _folders(spark, "clean_order_lines", folder)
-    _run(clean_order_lines(order_lines_stream(spark, folder), out, cp))
-    return spark.read.schema(ORDER_LINES).parquet(out)
 
+def run_stream(spark: SparkSession, folder: str, out: str, summary: Summary | None = None,
+               priced: bool = True, after: Callable[[DataFrame, int], None] | None = None,
+               lines: DataFrame | None = None) -> None:
+    """Process the lines available now; ``summary`` is stored for each batch of new (priced) lines.
 
-# ---------------------------------------------------------------- priced lines
+    ``after`` sees each batch's summary, to raise alerts or close days.
+    ``lines`` replaces the stream of the folder's own line table.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Tables are opened anew, so that headers which have arrived since count.
+        new = store_new_lines(batch, batch_id, out)
+        if priced:
+            new = price_new_lines(new, batch_id, out, read_pos_tables(batch.sparkSession, folder))
+        if summary:
+            write_batch(summary(new), f"{out}/summary", batch_id)
+            if after:
+                after(batch.sparkSession.read.parquet(f"{out}/summary/batch_id={batch_id}"), batch_id)
 
-PENDING = ORDER_LINES
+    if lines is None:
+        lines = order_lines_stream(spark, f"{folder}/order_lines.parquet")
+    (lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def sales_lines_sink(spark: SparkSession, headers_path: str, branches_path: str, out: str):
-    """A ``foreachBatch`` function pricing each micro-batch against the current headers.
+def _arrived_since(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Waiting lines that can be priced by now."""
+    return _price(last_batch(spark, f"{out}/waiting", ORDER_LINES), read_pos_tables(spark, folder))
 
-    Lines whose header has not arrived yet are kept in a pending table and
-    retried with every later batch, so the result does not depend on arrival
-    order.  Both tables are written per batch id, so a replay is idempotent.
-    """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        headers = spark.read.parquet(headers_path)
-        branches = spark.read.parquet(branches_path)
-        previous = f"{out}/pending/batch_id={batch_id - 1}"
-        lines = batch.select(*ORDER_LINES.fieldNames())  # drops the event-time column
-        if batch_id > 0 and exists(spark, previous):
-            lines = lines.unionByName(spark.read.schema(PENDING).parquet(previous))
-        lines = lines.cache()
-        try:
-            keys = headers.select("source_db", "order_key").distinct()
-            priced = price_stream_lines(lines, headers, branches, keep=())
-            write_batch(priced, f"{out}/priced", batch_id)
-            waiting = lines.join(keys, ["source_db", "order_key"], "left_anti")
-            write_batch(waiting, f"{out}/pending", batch_id)
-        finally:
-            lines.unpersist()
-
-    return process
-
-
-def stream_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Priced sales lines kept current as order lines stream in."""
-    out, cp = _folders(spark, "sales_lines", folder)
-    lines = distinct_stream_lines(order_lines_stream(spark, folder))
-    sink = sales_lines_sink(spark, f"{folder}/order_headers.parquet",
-                            f"{folder}/branches.parquet", out)
-    _run(lines.writeStream.foreachBatch(sink).option("checkpointLocation", cp))
-    return read_batches(spark, f"{out}/priced", SALES_LINES).drop("batch_id")
+def _summaries(spark: SparkSession, folder: str, out: str, summary: Summary) -> DataFrame:
+    """The summaries of all batches and of the waiting lines whose header has arrived."""
+    late = summary(_arrived_since(spark, folder, out))
+    return read_batches(spark, f"{out}/summary", late.schema).unionByName(late)
 
 
-# ---------------------------------------------------------------- live visitors
+def _folder(spark: SparkSession, name: str, folder: str, output_dir: str | None) -> str:
+    return output_dir or job_folder(spark, f"stream_{name}", folder)
 
-HOURLY_VISITORS = T.StructType([
-    T.StructField("store", T.StringType()), T.StructField("business_date", T.DateType()),
-    T.StructField("hour", T.IntegerType()), T.StructField("visitors", T.DoubleType()),
-    T.StructField("lines", T.LongType()),
-])
 
-
-def _upsert_sink(out: str):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-    return process
+def stream_clean_order_lines(spark: SparkSession, folder: str, output_dir: str | None = None,
+                             lines: DataFrame | None = None) -> DataFrame:
+    """Synced order lines landed once each in a clean table."""
+    out = _folder(spark, "clean_order_lines", folder, output_dir)
+    run_stream(spark, folder, out, priced=False, lines=lines)
+    return read_batches(spark, f"{out}/lines", ORDER_LINES)
 
 
-def hourly_store_visitors(priced: DataFrame, alias_rules: DataFrame, menu_catalog: DataFrame
-                          ) -> DataFrame:
-    """Running visitors and line counts per store, trading day and hour (update mode)."""
-    typed = classify_products(rename_products(priced, alias_rules), menu_catalog)
-    is_visitor = F.col("product_type") == "Visitor"
-    return typed.groupBy("store", "business_date", "hour").agg(
-        F.coalesce(F.sum(F.when(is_visitor, F.col("quantity"))), F.lit(0.0)).alias("visitors"),
-        F.count("*").alias("lines"))
+def stream_sales_lines(spark: SparkSession, folder: str, output_dir: str | None = None,
+                       lines: DataFrame | None = None) -> DataFrame:
+    """Priced sales lines kept current as order lines stream in."""
+    out = _folder(spark, "sales_lines", folder, output_dir)
+    run_stream(spark, folder, out, lines=lines)
+    return read_batches(spark, f"{out}/priced", PRICED_LINES).unionByName(
+        _arrived_since(spark, folder, out)).drop("synced_at")
 
 
-def stream_hourly_store_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_store_visitors(spark: SparkSession, folder: str, output_dir: str | None = None,
+                                 lines: DataFrame | None = None) -> DataFrame:
     """Live visitor counts per store, trading day and hour."""
-    out, cp = _folders(spark, "hourly_store_visitors", folder)
-    headers = read_table(spark, folder, "order_headers")
-    branches = read_table(spark, folder, "branches")
-    priced = price_stream_lines(distinct_stream_lines(order_lines_stream(spark, folder)),
-                                headers, branches)
-    agg = hourly_store_visitors(priced, read_table(spark, folder, "alias_rules"),
-                                read_table(spark, folder, "menu_catalog"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert_sink(out))
-         .option("checkpointLocation", cp))
-    return latest_rows(spark, out, HOURLY_VISITORS, ["store", "business_date", "hour"])
+    out = _folder(spark, "hourly_store_visitors", folder, output_dir)
+    tables = read_pos_tables(spark, folder)
+    keys = ["store", "business_date", "hour"]
 
+    def visitors(priced: DataFrame) -> DataFrame:
+        typed = classify_products(rename_products(priced, tables.alias_rules), tables.menu_catalog)
+        guests = F.when(F.col("product_type") == "Visitor", F.col("quantity"))
+        return typed.groupBy(*keys).agg(sum_double(guests).alias("visitors"), F.count("*").alias("lines"))
 
-# ---------------------------------------------------------------- daily flash with cutoff
+    run_stream(spark, folder, out, visitors, lines=lines)
+    return _summaries(spark, folder, out, visitors).groupBy(*keys).agg(
+        F.sum("visitors").alias("visitors"), F.sum("lines").alias("lines"))
 
-CUTOFF_HOURS_AFTER_DAY_END = 48
-FLASH_OUT = T.StructType([
-    T.StructField("store", T.StringType()), T.StructField("business_date", T.DateType()),
-    T.StructField("lines", T.LongType()), T.StructField("sales", T.DoubleType()),
-    T.StructField("late_lines", T.LongType()), T.StructField("kind", T.StringType()),
-])
-FLASH_STATE = T.StructType([
-    T.StructField("lines", T.LongType()), T.StructField("sales", T.DoubleType()),
-    T.StructField("late_lines", T.LongType()), T.StructField("cutoff_ms", T.LongType()),
-])
-
-
-def day_cutoff(d: dt.date, hours_after_end: int = CUTOFF_HOURS_AFTER_DAY_END) -> dt.datetime:
-    """A trading day ends at the next day's start (06:00); its books close ``hours`` later."""
-    end = dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1, hours=DAY_START_HOUR)
-    return end + dt.timedelta(hours=hours_after_end)
-
-
-def _flash_update(key, frames, state: GroupState):
-    """Per store-day state: on-time lines and sales, late lines; closed when the cutoff passes.
-
-    While a day is open its running totals are emitted whenever they change
-    (kind 'open').  When the watermark passes the cutoff the final totals are
-    emitted (kind 'closed') and the state is removed.  Lines that arrive for a
-    day already closed are emitted as additive rows (kind 'increment') and keep
-    no state; they are classed on time or late by their own sync time.
+
+def flash_summary(priced: DataFrame) -> DataFrame:
+    """Per store and trading day: on-time lines and sales, and late lines.
+
+    A day ends at the next day's start; a line is on time if it reached head
+    office within 48 hours of that.
     """
-    store, day = key
-    if state.hasTimedOut:
-        lines, sales, late, _ = state.get
-        state.remove()
-        yield pd.DataFrame([{"store": store, "business_date": day, "lines": lines,
-                             "sales": sales, "late_lines": late, "kind": "closed"}])
-        return
-    data = pd.concat(list(frames), ignore_index=True)
-    on_time = data["on_time"].astype(bool)
-    add_lines = int(on_time.sum())
-    add_sales = float(data.loc[on_time, "sales"].fillna(0.0).sum())
-    add_late = int((~on_time).sum())
-    cutoff_ms = int(data["cutoff_ms"].iloc[0])
-    watermark = state.getCurrentWatermarkMs()
-    if state.exists:
-        lines, sales, late, cutoff_ms = state.get
-        lines, sales, late = lines + add_lines, sales + add_sales, late + add_late
-        if cutoff_ms <= watermark:
-            state.remove()
-            kind = "closed"
-        else:
-            state.update((lines, sales, late, cutoff_ms))
-            state.setTimeoutTimestamp(cutoff_ms)
-            kind = "open"
-        yield pd.DataFrame([{"store": store, "business_date": day, "lines": lines,
-                             "sales": sales, "late_lines": late, "kind": kind}])
-        return
-    if cutoff_ms <= watermark:
-        yield pd.DataFrame([{"store": store, "business_date": day, "lines": add_lines,
-                             "sales": add_sales, "late_lines": add_late, "kind": "increment"}])
-        return
-    state.update((add_lines, add_sales, add_late, cutoff_ms))
-    state.setTimeoutTimestamp(cutoff_ms)
-    yield pd.DataFrame([{"store": store, "business_date": day, "lines": add_lines,
-                         "sales": add_sales, "late_lines": add_late, "kind": "open"}])
-
-
-def daily_flash_with_cutoff(priced: DataFrame, hours_after_end: int = CUTOFF_HOURS_AFTER_DAY_END
-                            ) -> DataFrame:
-    """Daily store lines and sales that close each trading day at its cutoff."""
     cutoff = (F.to_timestamp_ntz(F.date_add("business_date", 1))
-              + F.make_dt_interval(F.lit(0), F.lit(DAY_START_HOUR + hours_after_end)))
-    flagged = priced.select(
-        "store", "business_date", "sales", EVENT_TIME,
-        (F.col("synced_at") <= cutoff).alias("on_time"),
-        (F.unix_micros(cutoff.cast("timestamp")) / 1000).cast("long").alias("cutoff_ms"))
-    return flagged.groupBy("store", "business_date").applyInPandasWithState(
-        _flash_update, FLASH_OUT, FLASH_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def stream_daily_flash_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily store sales closing 48 hours after each trading day ends, later lines counted apart."""
-    out, cp = _folders(spark, "daily_flash_cutoff", folder)
-    headers = read_table(spark, folder, "order_headers")
-    branches = read_table(spark, folder, "branches")
-    priced = price_stream_lines(distinct_stream_lines(order_lines_stream(spark, folder)),
-                                headers, branches, keep=("synced_at", EVENT_TIME))
-    flash = daily_flash_with_cutoff(priced)
-    _run(flash.writeStream.outputMode("update").foreachBatch(_upsert_sink(out))
-         .option("checkpointLocation", cp))
-    return flash_result(spark, out)
-
-
-def flash_result(spark: SparkSession, out: str) -> DataFrame:
-    """Final flash rows: each day's latest open or closed totals plus later increments."""
-    rows = read_batches(spark, out, FLASH_OUT)
-    keys = ["store", "business_date"]
-    snapshots = (rows.where(F.col("kind") != "increment").groupBy(*keys)
-                 .agg(F.max(F.struct("batch_id", "lines", "sales", "late_lines")).alias("r")))
-    increments = (rows.where(F.col("kind") == "increment").groupBy(*keys)
-                  .agg(F.sum("lines").alias("add_lines"), F.sum("sales").alias("add_sales"),
-                       F.sum("late_lines").alias("add_late")))
-    joined = snapshots.join(increments, keys, "full")
-
-    def total(snapshot: str, added: str, zero):
-        return F.coalesce(F.col(f"r.{snapshot}"), zero) + F.coalesce(F.col(added), zero)
-
-    return joined.select(
-        *keys,
-        total("lines", "add_lines", F.lit(0)).cast("bigint").alias("lines"),
-        total("sales", "add_sales", F.lit(0.0)).alias("sales"),
-        total("late_lines", "add_late", F.lit(0)).cast("bigint").alias("late_lines"))
-
-
-# ---------------------------------------------------------------- unmatched product alerts
-
-ALERT_ROWS = T.StructType([
-    T.StructField("product", T.StringType()),
-    T.StructField("first", T.StructType([
-        T.StructField("synced_at", T.TimestampNTZType()),
-        T.StructField("source_db", T.StringType()),
-        T.StructField("line_id", T.LongType()),
-        T.StructField("store", T.StringType())])),
-    T.StructField("lines", T.LongType()),
-])
-
-
-def unmatched_product_counts(priced: DataFrame, alias_rules: DataFrame, menu_catalog: DataFrame
-                             ) -> DataFrame:
-    """Per renamed product missing from the catalogue: its first sighting and line count."""
-    renamed = rename_products(priced, alias_rules).where(F.col("product").isNotNull())
-    keys = bounded_broadcast(effective_menu_catalog(menu_catalog).select("match_key"))
-    missing = renamed.join(keys, match_key("product") == F.col("match_key"), "left_anti")
-    return missing.groupBy("product").agg(
-        F.min(F.struct("synced_at", "source_db", "line_id", "store")).alias("first"),
-        F.count("*").alias("lines"))
-
-
-def _alert_sink(spark: SparkSession, out: str):
-    """Write updated counts, and an alert for products never alerted in an earlier batch."""
+              + F.make_dt_interval(F.lit(0), F.lit(DAY_START_HOUR + CUTOFF_HOURS_AFTER_DAY_END)))
+    on_time = F.col("synced_at") <= cutoff
+    return priced.groupBy("store", "business_date", cutoff.alias("cutoff")).agg(
+        F.count(F.when(on_time, 1)).alias("lines"), sum_double(F.when(on_time, F.col("sales"))).alias("sales"),
+        F.count(F.when(~on_time, 1)).alias("late_lines"), F.max("synced_at").alias("newest"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        try:
-            write_batch(batch, f"{out}/counts", batch_id)
-            earlier = (read_batches(spark, f"{out}/alerts", ALERT_ROWS)
-                       .where(F.col("batch_id") < batch_id).select("product"))
-            fresh = batch.join(earlier, "product", "left_anti")
-            write_batch(fresh, f"{out}/alerts", batch_id)
-        finally:
-            batch.unpersist()
-
-    return process
-
-
-def stream_unmatched_product_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """One alert per till product name missing from the catalogue, with its first sighting."""
-    out, cp = _folders(spark, "unmatched_product_alerts", folder)
-    headers = read_table(spark, folder, "order_headers")
-    branches = read_table(spark, folder, "branches")
-    priced = price_stream_lines(distinct_stream_lines(order_lines_stream(spark, folder)),
-                                headers, branches)
-    counts = unmatched_product_counts(priced, read_table(spark, folder, "alias_rules"),
-                                      read_table(spark, folder, "menu_catalog"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_alert_sink(spark, out))
-         .option("checkpointLocation", cp))
-    latest = latest_rows(spark, f"{out}/counts", ALERT_ROWS, ["product"])
-    return latest.select("product", F.col("first.synced_at").alias("first_synced_at"),
-                         F.col("first.store").alias("first_store"), "lines")
-
-
-# ---------------------------------------------------------------- sync lag monitor
-
-SYNC_LAG = T.StructType([
-    T.StructField("branch_id", T.LongType()), T.StructField("sync_hour", T.TimestampNTZType()),
-    T.StructField("lines", T.LongType()), T.StructField("max_delay_s", T.LongType()),
-    T.StructField("over_1h", T.LongType()),
-])
-
-
-def sync_lag_by_hour(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+
+def _flash_total(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("store", "business_date").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.sum("late_lines").alias("late_lines"))
+
+
+def stream_daily_flash_cutoff(spark: SparkSession, folder: str, output_dir: str | None = None,
+                              lines: DataFrame | None = None) -> DataFrame:
+    """Daily store sales closing 48 hours after each trading day ends, later lines counted apart.
+
+    A day's totals are reported once, in the table ``closed``, by the first
+    batch that has seen a line synced after its cutoff.  The result also holds
+    the days still open.
+    """
+    out = _folder(spark, "daily_flash_cutoff", folder, output_dir)
+
+    def close_days(summary: DataFrame, batch_id: int) -> None:
+        session = summary.sparkSession
+        parts = read_batches(session, f"{out}/summary", summary.schema, before=batch_id + 1)
+        closed = read_batches(session, f"{out}/closed", _flash_total(summary).schema, before=batch_id)
+        newest = parts.agg(F.max("newest")).first()[0]
+        due = parts.where(F.col("cutoff") < F.lit(newest).cast("timestamp_ntz")).join(
+            closed.select("store", "business_date"), ["store", "business_date"], "left_anti")
+        write_batch(_flash_total(due), f"{out}/closed", batch_id)
+
+    run_stream(spark, folder, out, flash_summary, after=close_days, lines=lines)
+    return _flash_total(_summaries(spark, folder, out, flash_summary))
+
+
+def stream_unmatched_product_alerts(spark: SparkSession, folder: str, output_dir: str | None = None,
+                                    lines: DataFrame | None = None) -> DataFrame:
+    """One alert per till product name missing from the catalogue, with its first sighting.
+
+    New names go to the table ``alerts``, each once; the result adds up their lines.
+    """
+    out = _folder(spark, "unmatched_product_alerts", folder, output_dir)
+    tables = read_pos_tables(spark, folder)
+
+    def sightings(priced: DataFrame) -> DataFrame:
+        renamed = rename_products(priced, tables.alias_rules)
+        return unmatched_lines(renamed, tables.menu_catalog).groupBy("product").agg(
+            F.min(F.struct("synced_at", "source_db", "line_id", "store")).alias("first"), F.count("*").alias("lines"))
+
+    def alert(summary: DataFrame, batch_id: int) -> None:
+        known = read_batches(summary.sparkSession, f"{out}/alerts", summary.schema, before=batch_id)
+        write_batch(summary.join(known.select("product"), "product", "left_anti"), f"{out}/alerts", batch_id)
+
+    run_stream(spark, folder, out, sightings, after=alert, lines=lines)
+    return (_summaries(spark, folder, out, sightings).groupBy("product")
+            .agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
+            .select("product", F.col("first.synced_at").alias("first_synced_at"),
+                    F.col("first.store").alias("first_store"), "lines"))
+
+
+def sync_lag(lines: DataFrame) -> DataFrame:
     """Per branch and arrival hour: lines, worst delay in seconds, lines over an hour late."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("line_ts"), F.col("synced_at"))
-    deduped = distinct_stream_lines(lines, delay).withColumn("delay_us", micros)
-    return (deduped.groupBy("branch_id", F.window(EVENT_TIME, "1 hour").alias("w"))
-            .agg(F.count("*").alias("lines"), F.max("delay_us").alias("max_us"),
-                 F.sum(F.when(F.col("delay_us") > 3_600_000_000, 1).otherwise(0))
-                 .cast("bigint").alias("over_1h"))
-            .select("branch_id", F.col("w.start").cast("timestamp_ntz").alias("sync_hour"),
-                    "lines",
-                    F.floor(F.col("max_us") / 1_000_000).cast("bigint").alias("max_delay_s"),
-                    "over_1h"))
-
-
-def stream_sync_lag_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    delay = F.timestamp_diff("MICROSECOND", F.col("line_ts"), F.col("synced_at"))
+    return (lines.groupBy("branch_id", F.date_trunc("hour", "synced_at").cast("timestamp_ntz").alias("sync_hour"))
+            .agg(F.count("*").alias("lines"), F.floor(F.max(delay) / 1_000_000).cast("bigint").alias("max_delay_s"),
+                 F.count(F.when(delay > 3_600_000_000, 1)).alias("over_1h")))
+
+
+def stream_sync_lag_monitor(spark: SparkSession, folder: str, output_dir: str | None = None,
+                            lines: DataFrame | None = None) -> DataFrame:
     """Per branch and hour of arrival, how late lines reach head office."""
-    out, cp = _folders(spark, "sync_lag_monitor", folder)
-    agg = sync_lag_by_hour(order_lines_stream(spark, folder))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert_sink(out))
-         .option("checkpointLocation", cp))
-    return latest_rows(spark, out, SYNC_LAG, ["branch_id", "sync_hour"])
+    out = _folder(spark, "sync_lag_monitor", folder, output_dir)
+    run_stream(spark, folder, out, sync_lag, priced=False, lines=lines)
+    schema = sync_lag(spark.createDataFrame([], ORDER_LINES)).schema
+    return read_batches(spark, f"{out}/summary", schema).groupBy("branch_id", "sync_hour").agg(
+        F.sum("lines").alias("lines"), F.max("max_delay_s").alias("max_delay_s"), F.sum("over_1h").alias("over_1h"))

@@ -1,80 +1,30 @@
-"""Streaming building blocks: line sources, de-duplication, pricing and versioned batch tables.
+"""Streaming building blocks: the line source, and tables written batch by batch.
 
-Order lines arrive in sync order.  Repeated sync copies are exact (same
-``synced_at``), so de-duplicating within a watermark on ``synced_at`` removes
-them with state bounded by the watermark delay.  Header and branch tables are
-read whole and joined to each micro-batch.
-
-Aggregates that must stay current are written with ``foreachBatch`` into a
-folder per micro-batch id (overwrite mode): a replayed batch after a restart
-rewrites the same folder, so every batch lands exactly once, and readers take
-each key's row from the latest batch.
+Each micro-batch writes its rows to a folder named by its number, in overwrite
+mode.  A batch replayed after a restart rewrites the same folder, so its rows
+land exactly once.  Repeated lines are found by comparing line ids with those
+stored by earlier batches, so a line may arrive however late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions import allocate_net_sales, business_date, decode_order_type, order_hour
-from tillwise.operators.common import bounded_broadcast
 from tillwise.schemas import ORDER_LINES
 from tillwise.sinks import exists
 
-DEFAULT_DELAY = "1 day"
+LINE_KEY = ["source_db", "line_id"]
 
 
-def order_lines_stream(spark: SparkSession, folder: str | None = None, path: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order lines as a stream: files named ``order_lines.parquet`` in ``folder``, or any
-    Parquet files under ``path`` (a directory new files are dropped into)."""
-    reader = spark.readStream.schema(ORDER_LINES).format("parquet")
+def order_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+                       ) -> DataFrame:
+    """The order lines under ``path`` as a stream: one Parquet file, or a directory that grows."""
+    reader = spark.readStream.schema(ORDER_LINES).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path is not None:
-        return reader.load(path)
-    return reader.option("pathGlobFilter", "order_lines.parquet").load(folder)
-
-
-EVENT_TIME = "sync_time"
-
-
-def distinct_stream_lines(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop repeated copies of a line across micro-batches (state bounded by ``delay``).
-
-    Watermarks need a zoned timestamp, so the event time ``sync_time`` is
-    ``synced_at`` read in the session time zone; ``synced_at`` itself is kept.
-    """
-    return (lines.withColumn(EVENT_TIME, F.col("synced_at").cast("timestamp"))
-            .withWatermark(EVENT_TIME, delay)
-            .dropDuplicatesWithinWatermark(["source_db", "line_id"]))
-
-
-def live_headers(order_headers: DataFrame) -> DataFrame:
-    return (order_headers.where(F.col("line_deleted") == 0)
-            .select("source_db", "order_key", "order_ts", "order_type_code", "amount_due",
-                    "sub_total").distinct())
-
-
-def price_stream_lines(lines: DataFrame, order_headers: DataFrame, branches: DataFrame,
-                       keep: tuple[str, ...] = ("synced_at",)) -> DataFrame:
-    """Priced sales lines of a (streaming or batch) line frame; headers and branches whole."""
-    stores = bounded_broadcast(branches.select("branch_id", F.col("branch_name").alias("store")))
-    live = lines.where(F.col("line_deleted") == 0)
-    joined = (live.join(live_headers(order_headers), ["source_db", "order_key"], "inner")
-              .join(stores, "branch_id", "inner"))
-    return joined.select(
-        "line_id", "source_db", "store",
-        business_date("order_ts").alias("business_date"),
-        order_hour("order_ts").alias("hour"),
-        F.col("order_key").alias("check_id"),
-        decode_order_type("order_type_code").alias("order_type"),
-        F.col("menu_item_text").alias("product"),
-        "quantity",
-        allocate_net_sales("extended_price", "amount_due", "sub_total").alias("sales"),
-        *keep,
-    )
+    return reader.load(path)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -82,18 +32,25 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch folders of a versioned table, with their ``batch_id``."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 before: int | None = None) -> DataFrame:
+    """The rows of all micro-batches, or of those with a number below ``before``."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not exists(spark, root):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(full).parquet(root)
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
-def latest_rows(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]
-                ) -> DataFrame:
-    """Each key's row from the latest micro-batch that wrote it."""
-    rows = read_batches(spark, root, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_rank", "batch_id"))
+def last_batch(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the latest micro-batch (below ``before``) alone."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(full).parquet(root)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    # Folder names alone answer this, also for batches without rows.
+    numbers = [int(f.rpartition("batch_id=")[2].split("/")[0]) for f in rows.inputFiles()]
+    numbers = [n for n in numbers if before is None or n < before]
+    return rows.where(F.col("batch_id") == max(numbers, default=-1)).drop("batch_id")
