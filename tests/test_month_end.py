@@ -3,18 +3,21 @@
 import datetime as dt
 import os
 import shutil
+import subprocess
+import sys
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import TABLES, scale_dir
+from tests.support import TABLES, assert_same_rows, scale_dir
 from tillwise import jobs
 from tillwise.operators import checks as checks_ops
 from tillwise.operators import consolidate, enrich, extract, mix, stores, visitors
 from tillwise.plans import as_of, month_end
 from tillwise.schemas import SALES_LINES
-from tillwise.sinks import month_path, read_month
+from tillwise.sinks import TEXT_OPTIONS, month_path, read_month, write_month
 from tillwise.sources import read_pos_tables
 
 
@@ -134,14 +137,121 @@ def test_export_run_counts_whole_export(spark, folder):
 
 
 def test_as_of_merges_equal_the_definition(spark, folder):
-    out = _fresh()
-    t = read_pos_tables(spark, folder)
-    close = month_end.close_of_month(2023, 6)
-    for moment in (dt.datetime(2023, 6, 10), dt.datetime(2023, 6, 25), close, close):
+    out, t = _fresh(), read_pos_tables(spark, folder)
+    close = extract.month_close(2023, 6)
+    headers = t.order_headers
+    moments = (dt.datetime(2023, 6, 10), dt.datetime(2023, 6, 25), close, close)
+    for step, moment in enumerate(moments):
+        # A third of the headers arrive only before the last merge.
+        t._opened["order_headers"] = headers if step == 3 else headers.where(F.col("order_key") % 3 != 0)
         as_of.merge_synced_lines(spark, t, 2023, 6, moment, out)
-        stored = as_of.stored_extract(spark, out, 2023, 6)
-        expected = extract.monthly_extract(t.order_lines, t.order_headers, t.branches, 2023, 6,
-                                           synced_by=moment)
-        assert stored.count() == stored.select("source_db", "line_id").distinct().count()
+    for moment in moments:
+        stored = as_of.stored_extract(spark, out, 2023, 6, moment)
+        expected = extract.monthly_extract(t.order_lines, headers, t.branches, 2023, 6, synced_by=moment)
+        assert stored.count() == expected.count() > 0
         assert stored.exceptAll(expected).count() == 0
-        assert expected.exceptAll(stored).count() == 0
+
+
+def _copy_without(spark, folder, table, rows):
+    """A copy of the small tables with some rows of one table taken out, made for a test."""
+    work = _fresh()
+    for t in TABLES:
+        if t != table:
+            os.symlink(os.path.join(folder, f"{t}.parquet"), os.path.join(work, f"{t}.parquet"))
+    spark.read.parquet(os.path.join(folder, f"{table}.parquet")).where(f"NOT ({rows})").write.parquet(
+        os.path.join(work, f"{table}.parquet"))
+    return work
+
+
+def test_blocked_rerun_empties_reports_and_backfill_redoes_the_month(spark, folder):
+    june = "date_format(line_ts, 'yyyy-MM') <> '2023-06'"
+    good, out = _copy_without(spark, folder, "order_lines", june), _fresh()
+    sold = jobs.enriched_lines(spark, good).where("product_type IS NOT NULL").first()["product"]
+    bad = _copy_without(spark, good, "menu_catalog", f"lower(product) = lower('{sold}')")
+    first = month_end.month_end_run(spark, good, 2023, 6, out).collect()
+    assert len(first) == 5
+    assert month_end.month_end_run(spark, bad, 2023, 6, out).collect()[0]["report"] == "unmatched_products"
+    for name in ("product_mix", "store_mix", "store_summary", "visitor_summary"):
+        assert spark.read.parquet(month_path(f"{out}/{name}", 2023, 6)).count() == 0
+    left = month_path(f"{out}/hourly_visitors", 2023, 6)
+    assert not [name for name in os.listdir(left) if name.startswith("day_group=")]
+    redone = month_end.backfill_month_reports(spark, good, out).where("year = 2023 AND month = 6").collect()
+    assert sorted(r["report"] for r in redone) == sorted(r["report"] for r in first)
+
+
+def test_month_without_lines_writes_empty_reports(spark, folder):
+    rows = {r["report"]: r["row_count"] for r in month_end.month_end_run(spark, folder, 2031, 1, _fresh()).collect()}
+    assert rows["product_mix"] == rows["store_mix"] == 0 and len(rows) == 5
+
+
+def test_text_extract_keeps_odd_names(spark, folder):
+    # Store and product names made up to strain a text file.
+    odd = ['a "quoted", name', "back\\slash\\", " blanks ", "line\nbreak", "cr\r\nlf", "", None]
+    columns = [f.name for f in month_end.EXPORT_LINES]
+    lines = spark.createDataFrame([(n, dt.date(2023, 6, 1), 12, str(i), "Alacarte", n, 1.0, 0.1 + i)
+                                   for i, n in enumerate(odd)], month_end.EXPORT_LINES)
+    root = _fresh()
+    write_month(lines, root, 2023, 6, fmt="csv")
+    back = read_month(spark, root, 2023, 6, month_end.EXPORT_LINES, fmt="csv")
+    assert back.columns == columns
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, lines.collect()))
+
+
+def test_run_from_text_equals_run_from_export(spark, folder):
+    source = _fresh()
+    spark.read.parquet(os.path.join(folder, "pos_export.parquet")).selectExpr(
+        "product AS Product", "store AS Store", "business_date", "hour", "1 AS other", "check_id", "order_type",
+        "quantity", "sales").write.options(**TEXT_OPTIONS).csv(f"{source}/lines")
+    by_text = month_end.month_end_run_from_text(spark, f"{source}/lines", folder, 2023, 6, _fresh())
+    by_table = month_end.month_end_run_from_export(spark, folder, 2023, 6, _fresh())
+    assert sorted(map(tuple, by_text.collect())) == sorted(map(tuple, by_table.collect()))
+    out = _fresh()
+    with pytest.raises(AnalysisException):
+        month_end.month_end_run_from_text(spark, f"{source}/none", folder, 2023, 6, out)
+    assert not os.listdir(out)
+
+
+def test_chain_run_joins_all_sources(spark, folder):
+    out = _fresh()
+    rows = {r["report"]: r for r in month_end.chain_month_end_run(spark, folder, 2023, 6, out).collect()}
+    saved = read_month(spark, f"{out}/extract_lines", 2023, 6, month_end.EXPORT_LINES)
+    t = read_pos_tables(spark, folder)
+    own = extract.monthly_extract(t.order_lines, t.order_headers, t.branches, 2023, 6).count()
+    sent = extract.business_month(jobs.export_accepted_of(t), 2023, 6).count()
+    assert saved.count() == own + sent > own
+    if len(rows) == 5:
+        assert rows["product_mix"]["sales"] == pytest.approx(rows["store_mix"]["sales"], rel=0.2)
+        assert rows["hourly_visitors"]["sales"] is None
+
+
+def test_product_mix_by_month_equals_the_monthly_report(spark, folder):
+    got = month_end.product_mix_by_month(spark, folder).where("year = 2023 AND month = 6").drop("year", "month")
+    t = read_pos_tables(spark, folder)
+    lines = extract.monthly_extract(t.order_lines, t.order_headers, t.branches, 2023, 6)
+    want = mix.product_mix(enrich.enrich_lines(consolidate.consolidate_lines(lines), t.alias_rules, t.menu_catalog,
+                                               t.store_directory))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+RESTART = """
+import sys, datetime as dt
+from tillwise import build_session
+from tillwise.plans import month_end
+from tillwise.streaming import jobs
+spark = build_session("local[2]", shuffle_partitions=2, extra_conf={"spark.checkpoint.dir": sys.argv[2]})
+print("ROWS", month_end.month_extract_as_of(spark, sys.argv[1], as_of=dt.datetime(2023, 6, int(sys.argv[3]))).count(),
+      jobs.stream_clean_order_lines(spark, sys.argv[1]).count())
+"""
+
+
+def test_a_second_application_finds_what_the_first_stored(spark, folder):
+    shared = _fresh()
+    rows = []
+    for day in ("20", "10", "20"):
+        out = subprocess.run([sys.executable, "-c", RESTART, folder, shared, day], capture_output=True, text=True,
+                             timeout=300, check=True)
+        rows.append(out.stdout.rpartition("ROWS")[2].split())
+    assert rows[0] == rows[2] and int(rows[1][0]) < int(rows[0][0]) and rows[1][1] == rows[0][1]
+    stream = [d for d in os.listdir(shared) if d.startswith("stream_clean")]
+    batches = os.listdir(os.path.join(shared, stream[0], os.listdir(os.path.join(shared, stream[0]))[0], "lines"))
+    assert len(stream) == 1 and batches == ["batch_id=0"]

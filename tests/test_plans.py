@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tests.support import scale_dir
 from tillwise import jobs
 
@@ -12,8 +14,15 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
-def test_checks_shuffle_lines_and_headers_once(spark, capsys):
-    plan = _plan(jobs.checks(spark, scale_dir("sf0.001")), capsys)
+@pytest.mark.parametrize("all_keys", ["true", "false"])
+def test_checks_shuffle_lines_and_headers_once(spark, capsys, all_keys):
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, all_keys)  # true is what a plain session has
+    try:
+        plan = _plan(jobs.checks(spark, scale_dir("sf0.001")), capsys)
+    finally:
+        spark.conf.set(setting, before)
     exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
     assert sum("order_key" in e for e in exchanges) == 2, exchanges
     assert all("check_id" not in e for e in exchanges), exchanges

@@ -192,3 +192,20 @@ def test_store_mix_round_trips_to_long_form(spark, folder):
             q, s = cells.get(key + (store,), (0.0, 0.0))
             assert row[f"quantity_{store}"] == pytest.approx(q)
             assert row[f"sales_{store}"] == pytest.approx(s)
+
+
+def test_forecast_of_a_new_and_of_a_closed_store(spark):
+    # Two weeks at 100 visitors a day, and a store that traded only long ago.
+    end = dt.date(2024, 6, 30)
+    days = [("new", end - dt.timedelta(days=i), 100.0) for i in range(14)]
+    days += [("old", end - dt.timedelta(days=300 + i), 50.0) for i in range(14)]
+    daily = spark.createDataFrame(days, "store string, business_date date, visitors double")
+    rows = forecast.forecast_daily_visitors(daily, end).collect()
+    assert len(rows) == 56
+    assert all(abs(r.forecast_visitors - 100) < 1e-6 for r in rows if r.store == "new")
+    assert all(r.forecast_visitors < 1 for r in rows if r.store == "old")
+
+
+def test_store_columns_never_clash():
+    names = [suffix.lower() for _, suffix in mix.store_mix_columns(["A", "a", "a (2)", "A (2)", "b"])]
+    assert len(set(names)) == 5

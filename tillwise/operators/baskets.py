@@ -73,9 +73,9 @@ def product_pair_affinity(baskets: DataFrame, min_checks: int = 50) -> DataFrame
     sets, n = _saved_item_sets(baskets)
     products = (sets.select(F.explode("items").alias("product")).groupBy("product")
                 .agg(F.count("*").alias("checks")).where(F.col("checks") >= min_checks))
-    held = (sets.select(F.monotonically_increasing_id().alias("bill"), F.explode("items").alias("product"))
+    held = (sets.select("check_id", F.explode("items").alias("product"))
             .join(products.select("product"), "product", "left_semi")
-            .groupBy("bill").agg(F.array_sort(F.collect_list("product")).alias("items")))
+            .groupBy("check_id").agg(F.array_sort(F.collect_list("product")).alias("items")))
     later = F.transform("items", lambda a, i: F.transform(
         F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
     pairs = (held.select(F.inline(F.flatten(later))).groupBy("product_a", "product_b")

@@ -49,11 +49,3 @@ def check_baskets(enriched: DataFrame) -> DataFrame:
     keys = ("check_id", "product", *PRODUCT_ATTRIBUTES)
     return (enriched.groupBy(*keys)
             .agg(sum_double("quantity").alias("quantity"), sum_double("sales").alias("sales")))
-
-
-def basket_map(baskets: DataFrame) -> DataFrame:
-    """Per check, a map from product to (attributes, quantity, sales)."""
-    entry = F.struct(F.col("product").alias("key"),
-                     F.struct(*PRODUCT_ATTRIBUTES, "quantity", "sales").alias("value"))
-    return (baskets.groupBy("check_id")
-            .agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("basket")))

@@ -3,8 +3,8 @@
 Every month is written to ``<root>/year=<Y>/month=<M>`` with Spark's overwrite
 mode, so rerunning a month replaces exactly that month and leaves the others
 untouched, and the folders read back as a table partitioned by year and month.
-Text files keep values exactly: no trimming, quotes doubled, line breaks and
-backslashes as they are, NULL as an empty field and an empty string quoted.
+Text files keep values exactly: every value quoted, with quotes doubled and
+blanks, line breaks and backslashes as they are; NULL reads \\N.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 TEXT_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "quoteAll": "true",
+    "nullValue": "\\N",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -89,7 +91,9 @@ def write_group_files(df: DataFrame, path: str, groups: tuple[str, ...], order:
 
 
 def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
-    """Rows stored under ``path`` (Parquet counts come from file footers)."""
+    """Rows stored under ``path`` (Parquet counts come from file footers); 0 if there are no files."""
+    if not exists(spark, path, fmt):
+        return 0
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(**TEXT_OPTIONS)
