@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import scale_dir
 from tillwise import jobs
-from tillwise.operators import approx, baskets, clusters, forecast, suggestions
+from tillwise.operators import approx, baskets, clusters, forecast, mix, suggestions
 from tillwise.sources import read_pos_tables
 
 
