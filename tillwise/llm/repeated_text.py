@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tillwise.llm.common import documents, in_blocks, text_bytes
 
 LENGTH = 50
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 _ANCHOR = 16
 _WINDOWS = LENGTH - _ANCHOR + 1
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 19
 _SHARD_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
