@@ -22,7 +22,7 @@ from tillwise.llm.common import documents, in_blocks, text_bytes
 
 LENGTH = 50
 BLOCK_BYTES = 16 << 20
-_ANCHOR = 16
+_ANCHOR = 24
 _WINDOWS = LENGTH - _ANCHOR + 1
 _CHUNK_BYTES = 1 << 19
 _SHARD_BYTES = 1 << 20
@@ -295,7 +295,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                .where("shared").select("block", "anchor"))
     met = grouped.cogroup(answers.groupBy("block")).applyInArrow(
         _cut, "block long, anchor long, piece binary, doc long")
-    runs = met.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(16 * n_blocks)).alias("part")).applyInArrow(
+    runs = met.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(8 * n_blocks)).alias("part")).applyInArrow(
         _first_owners, "block long, piece long, start long, windows long, least long")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return grouped.cogroup(runs.groupBy("block")).applyInArrow(
