@@ -66,7 +66,8 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     text = np.repeat(np.arange(len(texts)), counts)
     begins = np.cumsum(sizes) - sizes
     at = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[text]
-    anchor = least[at].view(np.int64)
+    # 48 bits tell anchors apart well enough, as pieces are compared anyway, and take less to send.
+    anchor = (least[at] >> np.uint64(16)).view(np.int64)
     new = np.ones(len(at), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     runs = np.flatnonzero(new)
@@ -177,8 +178,12 @@ def _first_owners(group: pa.Table) -> pa.Table:
     begin = np.cumsum(per) - per
     times = per[place]
     rows = order[np.repeat(begin[place], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
+    asked = np.repeat(np.arange(len(place)), times)
+    # A document that is the first itself, with no other in its block, has nothing to remove.
+    matters = (least[rows] < group["doc"].to_numpy()[asked]) | ~group["alone"].to_numpy()[asked]
+    rows, asked = rows[matters], asked[matters]
     keys = np.fromiter(map(_piece_key, distinct), np.int64, len(distinct))
-    return pa.table({"block": np.repeat(group["block"].to_numpy(), times), "piece": np.repeat(keys[place], times),
+    return pa.table({"block": group["block"].to_numpy()[asked], "piece": keys[place[asked]],
                      "start": start[rows], "windows": count[rows], "least": least[rows]})
 
 
@@ -224,17 +229,23 @@ def _shared_pieces(texts: list[bytes], shared: np.ndarray):
 
 
 def _cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """The pieces of a block that have a shared anchor, each once with its smallest document."""
+    """The pieces of a block that have a shared anchor, each once with its smallest document.
+
+    ``alone`` says that no other document of the block has the piece.
+    """
     least: dict[tuple[int, bytes], int] = {}
+    more: set[tuple[int, bytes]] = set()
     shared = np.sort(answers["anchor"].to_numpy())
     for docs, texts in _chunks(block) if len(shared) else ():
         text, _, anchor, found = _shared_pieces(texts, shared)
         for key, doc in zip(zip(anchor.tolist(), found), docs[text].tolist()):
-            if least.setdefault(key, doc) > doc:
-                least[key] = doc
+            if (known := least.setdefault(key, doc)) != doc:
+                more.add(key)
+                least[key] = min(known, doc)
     return pa.table({"block": pa.array([block["block"][0].as_py()] * len(least) if least else [], pa.int64()),
                      "anchor": pa.array([a for a, _ in least], pa.int64()),
-                     "piece": pa.array([p for _, p in least], pa.binary()), "doc": pa.array(least.values(), pa.int64())})
+                     "piece": pa.array([p for _, p in least], pa.binary()), "doc": pa.array(least.values(), pa.int64()),
+                     "alone": pa.array([k not in more for k in least], pa.bool_())})
 
 
 def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
@@ -294,7 +305,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                .select("block", "anchor", (F.max("several").over(met_by) | (F.count("*").over(met_by) > 1)).alias("shared"))
                .where("shared").select("block", "anchor"))
     met = grouped.cogroup(answers.groupBy("block")).applyInArrow(
-        _cut, "block long, anchor long, piece binary, doc long")
+        _cut, "block long, anchor long, piece binary, doc long, alone boolean")
     runs = met.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(8 * n_blocks)).alias("part")).applyInArrow(
         _first_owners, "block long, piece long, start long, windows long, least long")
     kind = docs.schema["doc_id"].dataType.simpleString()
