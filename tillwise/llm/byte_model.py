@@ -31,7 +31,7 @@ SHARED_ORDER = 2
 #: Documents whose crc32(doc_id) leaves 0 by this number are scored but not learned from.
 HELD_OUT_ONE_IN = 10
 BLOCK_BYTES = 16 << 20
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 _END = b"\n"
 
 
@@ -180,6 +180,9 @@ def _ask(block: pa.Table) -> pa.Table:
     for word in others - words.keys():
         words[word] = 0
     strings, n = _summed(np.concatenate(keys), np.concatenate(counts))
+    del keys, counts
+    # Idle Python workers would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
     hashes = np.fromiter(map(_word_key, words), np.int64, len(words))
     return pa.table({"block": pa.repeat(block["block"][0], len(strings) + len(hashes)),
                      "key": np.concatenate([strings, hashes]),
@@ -210,6 +213,7 @@ def _answer(block: pa.Table, answers: pa.Table) -> pa.Table:
         logs += np.add.reduceat(np.log10(c + 0.1), starts).tolist()
         lengths = np.fromiter((max(1, sum(map(len, w)) + len(w) - 1) for w in split), np.int64, len(split))
         scores += np.add.reduceat(strings(strings_of(texts[chunk], ORDER)), np.cumsum(lengths) - lengths).tolist()
+    pa.default_memory_pool().release_unused()
     new = np.zeros(len(texts), np.int64)
     new[0] = pc.sum(answers["is_new"]).as_py() or 0
     return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], "n_tokens": n_tokens,
