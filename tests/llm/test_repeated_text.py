@@ -37,14 +37,15 @@ def test_equals_brute_force(spark):
 def test_merged_shards_group_equal_strings():
     shards = [[prose(1).encode()[:90], prose(2).encode()[:80]], [prose(1).encode()[20:95]], [b"a" * 70, b"ba" * 40]]
     joined = b"".join(s + b"\xff" for shard in shards for s in shard)
-    suffix, interval = equal_strings(shards)
+    place, interval = equal_strings(shards)
     groups = {}
-    for at, group in zip(suffix.tolist(), interval.tolist()):
-        s = joined[at:at + LENGTH]
-        if len(s) == LENGTH and b"\xff" not in s:
-            groups.setdefault(s, set()).add(group)
-    assert all(len(g) == 1 for g in groups.values())
-    assert len({min(g) for g in groups.values()}) == len(groups)
+    for at, group in zip(place.tolist(), interval.tolist()):
+        groups.setdefault(group, []).append(at)
+    strings = {}
+    for at in range(len(joined) - LENGTH + 1):
+        if b"\xff" not in joined[at:at + LENGTH]:
+            strings.setdefault(joined[at:at + LENGTH], []).append(at)
+    assert sorted(map(sorted, groups.values())) == sorted(p for p in strings.values() if len(p) > 1)
 
 
 def test_no_documents(spark):

@@ -10,12 +10,10 @@ suffix is sorted again for the merge.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import documents, in_blocks, text_bytes
@@ -26,6 +24,7 @@ _ANCHOR = 24
 _WINDOWS = LENGTH - _ANCHOR + 1
 _CHUNK_BYTES = 1 << 19
 _SHARD_BYTES = 1 << 20
+_KEY_ANCHOR = (1 << 24) - 1
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -80,59 +79,66 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text[runs], at[runs], lengths, anchor[runs]
 
 
-def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(suffixes, previous symbols) of the joined strings in suffix order; symbol 0 ends each string."""
+def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(places, previous symbols, rank before) of the joined strings' suffixes in order; symbol 0 ends each string.
+
+    ``rank before`` is the rank of the suffix one symbol longer.
+    """
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
     symbols[ends] = 0
     n = len(symbols)
     left = np.repeat(ends, np.diff(np.append(-1, ends))) - np.arange(n)
-    rank = np.zeros(n, np.int64)
-    for k in range(7):
-        rank <<= 9
-        rank[:n - k] |= np.where(left[:n - k] >= k, symbols[k:], 0)
-    size = 7
-    rank = np.unique(rank, return_inverse=True)[1]
+
+    def joined(values: np.ndarray, size: int, times: int, bits: int) -> np.ndarray:
+        """The ranks of ``times`` values in a row, ``size`` apart."""
+        code = values.copy()
+        for k in range(size, min(size * times, n), size):
+            code <<= bits
+            code[:n - k] |= np.where(left[:n - k] >= k, values[k:], 0)
+        return np.unique(code, return_inverse=True)[1]
+
+    rank, size = joined(symbols, 1, 7, 9), 7
+    # Three ranks fit one number as long as a shard has less than two million symbols.
+    times, bits = (3, 21) if n < 1 << 21 else (2, 31)
     while size <= left.max():
-        after = np.zeros(n, np.int64)
-        after[:n - size] = np.where(left[:n - size] >= size, rank[size:] + 1, 0)
-        rank = np.unique(rank * (n + 1) + after, return_inverse=True)[1]
-        size *= 2
-    suffixes = np.argsort(rank, kind="stable")
-    return suffixes, symbols[suffixes - 1].astype(np.uint16)
+        rank = joined(rank + 1, size, times, bits)
+        size *= times
+    places = np.argsort(rank, kind="stable")
+    ranks = np.empty(n, np.int64)
+    ranks[places] = np.arange(n)
+    return places, symbols[places - 1], ranks[places - 1]
 
 
 def equal_strings(shards: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """(suffix, interval): every place of the joined shards, grouped by its first 50 symbols.
+    """(place, interval): where a 50-byte string starts that the joined shards hold twice or more.
 
-    The interleaving starts with one shard after the other.  Each step moves
-    every suffix's shard to where the suffix one symbol longer belongs, and
-    splits the intervals whose suffixes no longer agree.
+    Equal strings have the same interval.  The interleaving starts with one
+    shard after the other.  Each step moves every suffix to where the suffix
+    one symbol longer belongs, and splits the intervals whose suffixes no
+    longer agree.  A suffix alone in its interval stays alone, so it is left
+    out from then on, as are suffixes with fewer than 50 symbols before them.
     """
     made = [_transform(s) for s in shards]
-    offsets = np.cumsum([0, *(len(s) for s, _ in made)])
-    strings = sum(map(len, shards))
-    numbers = np.arange(len(made), dtype=np.uint8 if len(made) <= 256 else np.uint32)
-    source = np.repeat(numbers, np.diff(offsets))
-    ends = np.repeat(numbers, list(map(len, shards)))
-    interval = np.zeros(len(source), np.int32)
-    transforms = np.concatenate([t for _, t in made])
-    # Symbols numbered without gaps mostly fit a byte, which sorts in one pass.
-    present = np.bincount(transforms, minlength=257) > 0
-    transforms = (np.cumsum(present) - 1).astype(np.uint8 if present.sum() <= 256 else np.uint16)[transforms]
+    offsets = np.cumsum([0, *(len(m[0]) for m in made)])
+    places = np.concatenate([m[0] + o for m, o in zip(made, offsets)])
+    # The previous symbol and the longer suffix lie in one number, so that a step looks up once.
+    before = np.concatenate([(m[2] + o) << 9 | m[1] for m, o in zip(made, offsets)])
+    lengths = np.fromiter((len(s) + 1 for strings in shards for s in strings), np.int64)
+    inside = np.arange(len(places)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    suffix = np.flatnonzero(inside[places] >= LENGTH)
+    interval = np.zeros(len(suffix), np.int32)
     for _ in range(LENGTH):
-        by_shard = np.argsort(source, kind="stable")
-        symbol = np.empty(len(source), transforms.dtype)
-        symbol[by_shard] = transforms
+        longer = before[suffix]
+        symbol = (longer & 511).astype(np.uint16)
         order = np.argsort(symbol, kind="stable")
-        symbol, before = symbol[order], interval[order]
-        source = source[order]
-        source[:strings] = ends
-        interval = np.zeros(len(source), np.int32)
-        np.cumsum((symbol[1:] != symbol[:-1]) | (before[1:] != before[:-1]), out=interval[1:])
-    suffixes = np.empty(len(source), np.int64)
-    suffixes[np.argsort(source, kind="stable")] = np.concatenate([s + o for (s, _), o in zip(made, offsets)])
-    return suffixes, interval
+        symbol, interval = symbol[order], interval[order]
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
+        met = ~(new[:-1] & new[1:])
+        suffix = (longer >> 9)[order[met]]
+        interval = np.cumsum(new[:-1], dtype=np.int32)[met]
+    return places[suffix], interval
 
 
 def _first_owners(group: pa.Table) -> pa.Table:
@@ -157,16 +163,15 @@ def _first_owners(group: pa.Table) -> pa.Table:
                 size = 0
             shards[-1].append(distinct[i])
             size += len(distinct[i]) + 1
-        suffix, interval = equal_strings(shards)
+        string, interval = equal_strings(shards)
         lengths = windows[compared] + LENGTH
         piece = np.repeat(np.arange(len(compared)), lengths)
         at = np.arange(len(piece)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        whole = at[suffix] < windows[compared][piece[suffix]]
-        suffix, interval = suffix[whole], interval[whole]
-        starts = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-        least = np.minimum.reduceat(owner[compared][piece[suffix]], starts)
-        first = np.zeros(len(piece), np.int64)
-        first[suffix] = np.repeat(least, np.diff(np.append(starts, len(suffix))))
+        first = owner[compared][piece]
+        if len(string):
+            starts = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
+            least = np.minimum.reduceat(first[string], starts)
+            first[string] = np.repeat(least, np.diff(np.append(starts, len(string))))
         real = np.flatnonzero(at < windows[compared][piece])
         new = np.append(True, (np.diff(piece[real]) != 0) | (np.diff(first[real]) != 0))
         begin = np.flatnonzero(new)
@@ -182,13 +187,14 @@ def _first_owners(group: pa.Table) -> pa.Table:
     # A document that is the first itself, with no other in its block, has nothing to remove.
     matters = (least[rows] < group["doc"].to_numpy()[asked]) | ~group["alone"].to_numpy()[asked]
     rows, asked = rows[matters], asked[matters]
-    keys = np.fromiter(map(_piece_key, distinct), np.int64, len(distinct))
+    keys = np.fromiter(map(_piece_key, distinct, anchor.tolist()), np.int64, len(distinct))
     return pa.table({"block": group["block"].to_numpy()[asked], "piece": keys[place[asked]],
                      "start": start[rows], "windows": count[rows], "least": least[rows]})
 
 
-def _piece_key(piece: bytes) -> int:
-    return xxhash.xxh64_intdigest(piece) - (1 << 63)
+def _piece_key(piece: bytes, anchor: int) -> int:
+    """A 64-bit hash of a piece that ends in bits of its anchor, by which most other pieces are ruled out."""
+    return (xxhash.xxh64_intdigest(piece) & ~_KEY_ANCHOR | anchor & _KEY_ANCHOR) - (1 << 63)
 
 
 def _chunks(table: pa.Table):
@@ -202,19 +208,50 @@ def _chunks(table: pa.Table):
             start, size = i + 1, 0
 
 
-def _anchors(block: pa.Table) -> pa.Table:
-    """Each anchor of a block, and whether several of its documents have it."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Ascending numbers as differences, byte by byte, so that the leading zeros compress away in a shuffle."""
+    return np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
+
+
+def _anchors(block: pa.Table, parts: int) -> pa.Table:
+    """The anchors of a block by part: those of one document, and those that several of its documents have."""
     found = []
     for docs, texts in _chunks(block):
         text, _, _, anchor = pieces(texts)
         found.append((anchor, docs[text]))
     anchor, doc = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-    order = np.lexsort((doc, anchor))
+    order = np.argsort(anchor, kind="stable")
     anchor, doc = anchor[order], doc[order]
-    first = np.flatnonzero(np.append(len(anchor) > 0, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
-    last = np.append(first[1:], len(anchor)) - 1 if len(first) else first
-    return pa.table({"block": np.full(len(first), block["block"][0].as_py()), "anchor": anchor[first],
-                     "several": doc[first] != doc[last]})
+    starts = np.flatnonzero(np.diff(anchor, prepend=-1))
+    several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts) if len(starts) else starts > 0
+    anchor = anchor[starts]
+    part = anchor % parts
+    order = np.argsort(part, kind="stable")
+    part, anchor, several = part[order], anchor[order], several[order]
+    borders = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = [(int(part[a]), _packed(anchor[a:b][~several[a:b]]), _packed(anchor[a:b][several[a:b]]))
+            for a, b in zip(borders.tolist(), [*borders[1:].tolist(), len(part)])]
+    part, single, several = zip(*rows) if rows else ((), (), ())
+    return pa.table({"block": pa.array([block["block"][0].as_py()] * len(rows), pa.int64()),
+                     "part": pa.array(part, pa.int64()), "single": pa.array(single, pa.binary()),
+                     "several": pa.array(several, pa.binary())})
+
+
+def _shared_anchors(part: pa.Table) -> pa.Table:
+    """For each block, its anchors of this part that two or more documents have.
+
+    A document lies in one block, so an anchor in two blocks is in two documents.
+    """
+    single, several = ([_unpacked(p) for p in part[c].to_pylist()] for c in ("single", "several"))
+    anchor, blocks = np.unique(np.concatenate(single + several), return_counts=True)
+    shared = np.union1d(anchor[blocks > 1], np.concatenate(several))
+    return pa.table({"block": part["block"], "anchors": pa.array(
+        [_packed(np.union1d(b, a[np.isin(a, shared, assume_unique=True)])) for a, b in zip(single, several)],
+        pa.binary())})
 
 
 def _shared_pieces(texts: list[bytes], shared: np.ndarray):
@@ -235,7 +272,7 @@ def _cut(block: pa.Table, answers: pa.Table) -> pa.Table:
     """
     least: dict[tuple[int, bytes], int] = {}
     more: set[tuple[int, bytes]] = set()
-    shared = np.sort(answers["anchor"].to_numpy())
+    shared = np.sort(np.concatenate([np.zeros(0, np.int64), *map(_unpacked, answers["anchors"].to_pylist())]))
     for docs, texts in _chunks(block) if len(shared) else ():
         text, _, anchor, found = _shared_pieces(texts, shared)
         for key, doc in zip(zip(anchor.tolist(), found), docs[text].tolist()):
@@ -254,15 +291,18 @@ def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
     order = np.argsort(key, kind="stable")
     keys, first, count = np.unique(key[order], return_index=True, return_counts=True)
     at, windows, least = (runs[c].to_numpy()[order] for c in ("start", "windows", "least"))
-    # Anchors are not sent again: a piece without an answer has no run to apply.
+    answered = np.zeros(_KEY_ANCHOR + 1, bool)
+    answered[keys & _KEY_ANCHOR] = True
     out = []
     for docs, texts in _chunks(block) if block.num_rows else ():
-        text, start, size, _ = pieces(texts)
+        text, start, size, anchor = pieces(texts)
         joined = b"".join(texts)
         edge = np.zeros(len(joined) + 1, np.int64)
-        if len(keys) and len(text):
-            own = np.fromiter((_piece_key(joined[a:b]) for a, b in zip(
-                start.tolist(), (start + size + LENGTH - 1).tolist())), np.int64, len(text))
+        known = answered[anchor & _KEY_ANCHOR]
+        text, start, size, anchor = text[known], start[known], size[known], anchor[known]
+        if len(text):
+            own = np.fromiter(map(_piece_key, (joined[a:b] for a, b in zip(
+                start.tolist(), (start + size + LENGTH - 1).tolist())), anchor.tolist()), np.int64, len(text))
             place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
             hit = np.flatnonzero(keys[place] == own)
             times = count[place[hit]]
@@ -299,11 +339,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     blocks, n_blocks = in_blocks(docs.select(
         "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")), BLOCK_BYTES)
     grouped = blocks.groupBy("block")
-    # A document lies in one block, so an anchor in two blocks is in two documents.
-    met_by = Window.partitionBy("anchor")
-    answers = (grouped.applyInArrow(_anchors, "block long, anchor long NOT NULL, several boolean")
-               .select("block", "anchor", (F.max("several").over(met_by) | (F.count("*").over(met_by) > 1)).alias("shared"))
-               .where("shared").select("block", "anchor"))
+    answers = (grouped.applyInArrow(lambda block: _anchors(block, n_blocks),
+                                    "block long, part long, single binary, several binary")
+               .groupBy("part").applyInArrow(_shared_anchors, "block long, anchors binary"))
     met = grouped.cogroup(answers.groupBy("block")).applyInArrow(
         _cut, "block long, anchor long, piece binary, doc long, alone boolean")
     runs = met.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(8 * n_blocks)).alias("part")).applyInArrow(
