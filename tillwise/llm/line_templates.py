@@ -54,11 +54,12 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         F.posexplode(F.split("text", "\n")).alias("line", "content"))
     keyed = stored(lines.select("doc_id", "text_key", "line", F.explode(_templates(F.col("content"))).alias("template")),
                    "line-templates")
-    recurring = (keyed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
-                 .groupBy("template").agg(F.count("*").alias("texts"),
-                                          F.min(F.struct("doc_id", "text_key")).alias("first"))
-                 .where(F.col("texts") >= MIN_TEXTS)
-                 .select("template", F.col("first.text_key").alias("kept_in")))
+    # Stored, so that the join below has plain shuffles on both sides and Spark can split a hot template.
+    recurring = stored(keyed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
+                       .groupBy("template").agg(F.count("*").alias("texts"),
+                                                F.min(F.struct("doc_id", "text_key")).alias("first"))
+                       .where(F.col("texts") >= MIN_TEXTS)
+                       .select("template", F.col("first.text_key").alias("kept_in")), "recurring-templates")
     return (keyed.join(recurring, "template").where("text_key <> kept_in")
             .groupBy("text_key").agg(F.collect_set("line").alias("dropped")))
 
