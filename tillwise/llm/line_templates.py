@@ -74,7 +74,9 @@ def without_recurring_lines(docs: DataFrame, counts: bool = False) -> DataFrame:
     key, dropped = "recurring_lines_of", "recurring_line_numbers"
     while {key, dropped} & set(docs.columns):
         key, dropped = key + "_", dropped + "_"
-    found = recurring_lines(docs).select(F.col("text_key").alias(key), F.col("dropped").alias(dropped))
+    # Stored for the same reason: many copies of one text share its key.
+    found = stored(recurring_lines(docs).select(F.col("text_key").alias(key), F.col("dropped").alias(dropped)),
+                   "recurring-lines")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col(dropped), i)), "\n")
     joined = docs.withColumn(key, F.unhex(F.md5("text"))).join(found, key, "left")
