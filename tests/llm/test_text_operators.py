@@ -66,7 +66,7 @@ def edits(passage, text):
 def test_leaks_equal_full_alignment(spark):
     items = [(i, " ".join(words(50 + i, 20))) for i in range(4)] + [(9, None), (8, "tiny"), (0, " ".join(words(50, 20)))]
     changed = items[1][1].replace("a", "", 2).replace("e", "x", 2)
-    texts = [prose(1) + " " + items[0][1].encode().upper().decode(), changed + prose(2), items[2][1][:60] + prose(3), None, "", prose(4)]
+    texts = [prose(1) + " " + items[0][1].upper(), changed + prose(2), items[2][1][:60] + prose(3), None, "", prose(4)]
     docs = documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in decontamination.contaminated_passages(docs, benchmark).collect()}
@@ -77,7 +77,7 @@ def test_leaks_equal_full_alignment(spark):
             n = edits(p, decontamination.normalized((t or "").encode()))
             if n <= decontamination.edit_budget(len(p)):
                 expected[d, i] = n
-    assert got == expected and {(0, 0), (1, 1)} <= set(got)
+    assert got == expected and got[0, 0] == 0 and (1, 1) in got
     assert sorted(r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5]
     assert decontamination.contaminated_passages(documents(spark, []), benchmark.where("false")).count() == 0
 

@@ -28,8 +28,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def normalized(text: bytes) -> bytes:
-    """ASCII letters in lower case, white space as single spaces."""
-    return b" ".join(text.lower().split())
+    """Letters of every alphabet without case, white space as single spaces."""
+    return " ".join(text.decode("utf-8", "replace").casefold().split()).encode("utf-8")
 
 
 def _grams(text: bytes) -> np.ndarray:
@@ -158,7 +158,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, bytes]]]:
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, found_end): benchmark passages that whole documents contain.
 
-    Texts are compared in lower case with single spaces; ``found_end`` is the
+    Texts are compared without case and with single spaces; ``found_end`` is the
     place in the normalised text, in bytes, where the best copy ends.  The
     documents are read once for each block of the benchmark.  Null texts match
     nothing, passages of fewer than ``Q`` bytes are too short to tell, and
