@@ -21,6 +21,15 @@ def test_recurring_lines_go_but_stay_once(spark):
     assert got[1].text == prose(21, 28)
 
 
+def test_lines_in_two_texts_recur(spark):
+    shared = [" ".join(words(70, n)) for n in (60, 12, 5)]
+    # Made-up figures: without words in common, two texts are too few.
+    figures = "1 2 3 4 5 6 7 8 9 10 11 12"
+    rows = [(i, "\n".join([prose(60 + i, 28), *shared, figures]), None, None, None) for i in range(2)]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(documents(spark, rows)).collect()}
+    assert got == {0: rows[0][1], 1: prose(61, 28) + "\n" + figures}
+
+
 def test_lines_of_odd_documents(spark):
     docs = documents(spark)
     got = line_templates.without_recurring_lines(docs)

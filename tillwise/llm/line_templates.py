@@ -18,12 +18,24 @@ LEADING_TOKENS = 3
 MIN_TOKENS = 5
 #: Lines of fewer tokens must agree in all remaining tokens, not in one half.
 HALVED_FROM = 12
-#: Different texts that a template must occur in to be dropped.
-MIN_TEXTS = 3
+#: Different texts that a template must occur in to be dropped, if at least ``MIN_TOKENS`` words agree.
+MIN_TEXTS = 2
+#: The same for templates of fewer words, most of whose tokens are variable: these also meet by chance.
+MIN_TEXTS_FEW_WORDS = 3
+
+
+_TEMPLATES = "array<struct<template:bigint,needed:int>>"
+
+
+def _template(key: Column, needed: Column) -> Column:
+    return F.struct(key.alias("template"), needed.cast("int").alias("needed"))
 
 
 def _templates(line: Column) -> Column:
-    """Array of the template hashes a line belongs to; empty for short lines."""
+    """Array of (template, needed): the hashes a line belongs to, and in how many texts each must occur.
+
+    Empty for short lines.
+    """
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
     tokens = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
 
@@ -32,8 +44,14 @@ def _templates(line: Column) -> Column:
         rest = F.greatest(n - LEADING_TOKENS, F.lit(0))
         half = F.ceil(rest / 2).cast("int")
         leaf = F.slice(t, 1, LEADING_TOKENS)
-        part = lambda number, start, length: F.xxhash64(n, leaf, F.lit(number), F.slice(t, start, length))
-        return (F.when(n < MIN_TOKENS, F.expr("CAST(array() AS array<bigint>)"))
+
+        def part(number: int, start: Column, length: Column) -> Column:
+            tokens = F.slice(t, start, length)
+            words = F.size(F.array_remove(leaf, "<*>")) + F.size(F.array_remove(tokens, "<*>"))
+            return _template(F.xxhash64(n, leaf, F.lit(number), tokens),
+                             F.when(words < MIN_TOKENS, MIN_TEXTS_FEW_WORDS).otherwise(MIN_TEXTS))
+
+        return (F.when(n < MIN_TOKENS, F.array().cast(_TEMPLATES))
                 .when(n < HALVED_FROM, F.array(part(0, F.lit(LEADING_TOKENS + 1), rest)))
                 .otherwise(F.array(part(1, F.lit(LEADING_TOKENS + 1), half),
                                    part(2, half + LEADING_TOKENS + 1, rest - half))))
@@ -45,20 +63,20 @@ def _templates(line: Column) -> Column:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(text_key, dropped): line numbers of each distinct text whose template recurs.
 
-    A template recurs when it occurs in ``MIN_TEXTS`` different texts; exact
-    copies of a text count once.  The text of the smallest ``doc_id`` keeps
+    A template recurs when it occurs in as many different texts as it needs;
+    exact copies of a text count once.  The text of the smallest ``doc_id`` keeps
     its lines, so a passage stays in the corpus once.
     """
     lines = docs.where("text IS NOT NULL").select(
         "doc_id", F.unhex(F.md5("text")).alias("text_key"),
         F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    keyed = stored(lines.select("doc_id", "text_key", "line", F.explode(_templates(F.col("content"))).alias("template")),
+    keyed = stored(lines.select("doc_id", "text_key", "line", F.inline(_templates(F.col("content")))),
                    "line-templates")
     # Stored, so that the join below has plain shuffles on both sides and Spark can split a hot template.
-    recurring = stored(keyed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
-                       .groupBy("template").agg(F.count("*").alias("texts"),
+    recurring = stored(keyed.groupBy("template", "needed", "text_key").agg(F.min("doc_id").alias("doc_id"))
+                       .groupBy("template", "needed").agg(F.count("*").alias("texts"),
                                                 F.min(F.struct("doc_id", "text_key")).alias("first"))
-                       .where(F.col("texts") >= MIN_TEXTS)
+                       .where(F.col("texts") >= F.col("needed"))
                        .select("template", F.col("first.text_key").alias("kept_in")), "recurring-templates")
     return (keyed.join(recurring, "template").where("text_key <> kept_in")
             .groupBy("text_key").agg(F.collect_set("line").alias("dropped")))
