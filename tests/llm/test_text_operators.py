@@ -30,6 +30,15 @@ def test_lines_in_two_texts_recur(spark):
     assert got == {0: rows[0][1], 1: prose(61, 28) + "\n" + figures}
 
 
+def test_short_lines_recur_in_more_texts(spark):
+    # Made-up notices; brackets, figures and blank lines are no boilerplate.
+    rows = [(i, "\n".join([prose(80 + i, 28), "All rights reserved.", f"Page {i}", "}", "", str(i)]
+                          + ["Yes."] * (i < 4)), None, None, None) for i in range(5)]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(documents(spark, rows)).collect()}
+    assert got == {0: rows[0][1]} | {
+        i: "\n".join([prose(80 + i, 28), "}", "", str(i)] + ["Yes."] * (i < 4)) for i in range(1, 5)}
+
+
 def test_lines_of_odd_documents(spark):
     docs = documents(spark)
     got = line_templates.without_recurring_lines(docs)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.common import documents, stored
 
 LEADING_TOKENS = 3
-#: Shorter lines say too little to be called boilerplate.
+#: Shorter lines must agree in all tokens, and in more texts.
 MIN_TOKENS = 5
 #: Lines of fewer tokens must agree in all remaining tokens, not in one half.
 HALVED_FROM = 12
@@ -22,6 +22,8 @@ HALVED_FROM = 12
 MIN_TEXTS = 2
 #: The same for templates of fewer words, most of whose tokens are variable: these also meet by chance.
 MIN_TEXTS_FEW_WORDS = 3
+#: The same for lines of fewer than ``MIN_TOKENS`` tokens, which different authors often write alike.
+MIN_TEXTS_SHORT = 5
 
 
 _TEMPLATES = "array<struct<template:bigint,needed:int>>"
@@ -34,7 +36,8 @@ def _template(key: Column, needed: Column) -> Column:
 def _templates(line: Column) -> Column:
     """Array of (template, needed): the hashes a line belongs to, and in how many texts each must occur.
 
-    Empty for short lines.
+    Empty for short lines without a letter: blank lines, brackets, rules and
+    single figures are layout or data, and mean nothing without their text.
     """
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
     tokens = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
@@ -51,7 +54,8 @@ def _templates(line: Column) -> Column:
             return _template(F.xxhash64(n, leaf, F.lit(number), tokens),
                              F.when(words < MIN_TOKENS, MIN_TEXTS_FEW_WORDS).otherwise(MIN_TEXTS))
 
-        return (F.when(n < MIN_TOKENS, F.array().cast(_TEMPLATES))
+        return (F.when((n < MIN_TOKENS) & ~masked.rlike(r"\p{L}"), F.array().cast(_TEMPLATES))
+                .when(n < MIN_TOKENS, F.array(_template(F.xxhash64(n, t), F.lit(MIN_TEXTS_SHORT))))
                 .when(n < HALVED_FROM, F.array(part(0, F.lit(LEADING_TOKENS + 1), rest)))
                 .otherwise(F.array(part(1, F.lit(LEADING_TOKENS + 1), half),
                                    part(2, half + LEADING_TOKENS + 1, rest - half))))
