@@ -39,6 +39,17 @@ def test_short_lines_recur_in_more_texts(spark):
         i: "\n".join([prose(80 + i, 28), "}", "", str(i)] + ["Yes."] * (i < 4)) for i in range(1, 5)}
 
 
+@pytest.mark.parametrize("notice", [
+    "Copyright 2021 {} Inc. All rights reserved.", "All rights reserved by {}",
+    "Copyright 2021 {} Inc. All rights reserved in all countries of the known world."])
+def test_notices_may_differ_in_a_name(spark, notice):
+    # Made-up holders of a made-up notice.
+    rows = [(i, f"{prose(90 + i, 28)}\n{notice.format(w)}", None, None, None)
+            for i, w in enumerate(["Acme", "Apex", "Zeta"])]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(documents(spark, rows)).collect()}
+    assert got == {0: rows[0][1], 1: prose(91, 28), 2: prose(92, 28)}
+
+
 def test_lines_of_odd_documents(spark):
     docs = documents(spark)
     got = line_templates.without_recurring_lines(docs)

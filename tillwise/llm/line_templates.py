@@ -3,11 +3,16 @@
 A line descends a tree of fixed depth: by its number of tokens, then by its
 leading tokens.  Tokens with a digit count as variable fields.  Lines in one
 leaf share a template when at least one half of their remaining tokens agrees,
-so a name or a date in the other half does not set them apart.
+so a name or a date in the other half does not set them apart.  A name may also
+stand among the leading tokens if all others agree.  Shorter lines may differ
+in any one token.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +21,11 @@ from tillwise.llm.common import documents, stored
 LEADING_TOKENS = 3
 #: Shorter lines must agree in all tokens, and in more texts.
 MIN_TOKENS = 5
-#: Lines of fewer tokens must agree in all remaining tokens, not in one half.
+#: Lines of fewer tokens must agree in all tokens but one, not in one half.
 HALVED_FROM = 12
 #: Different texts that a template must occur in to be dropped, if at least ``MIN_TOKENS`` words agree.
 MIN_TEXTS = 2
-#: The same for templates of fewer words, most of whose tokens are variable: these also meet by chance.
+#: The same for templates of fewer words, and for lines under ``HALVED_FROM`` that differ: these also meet by chance.
 MIN_TEXTS_FEW_WORDS = 3
 #: The same for lines of fewer than ``MIN_TOKENS`` tokens, which different authors often write alike.
 MIN_TEXTS_SHORT = 5
@@ -42,26 +47,43 @@ def _templates(line: Column) -> Column:
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
     tokens = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
 
+    def bound(value: Column, function) -> Column:
+        """A one-element transform computes the value once for all uses."""
+        return F.transform(F.array(value), function)[0]
+
+    def needed(*agreeing: Column) -> Column:
+        variable = reduce(or_, (F.array_contains(t, "<*>") for t in agreeing))
+        words = sum(F.size(F.array_remove(t, "<*>")) for t in agreeing)
+        return F.when(variable & (words < MIN_TOKENS), MIN_TEXTS_FEW_WORDS).otherwise(MIN_TEXTS)
+
+    def differing_in_one(t: Column) -> Column:
+        n = F.size(t)
+        each = F.transform(t, lambda token, i: F.xxhash64(token, i))
+        return bound(each, lambda each: bound(
+            F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)), lambda whole: F.concat(
+                F.array(_template(F.xxhash64(n, whole), needed(t))),
+                F.transform(each, lambda one, i: _template(F.xxhash64(n, i, whole.bitwiseXOR(one)),
+                                                           F.lit(MIN_TEXTS_FEW_WORDS))))))
+
+    def halves(t: Column) -> Column:
+        n = F.size(t)
+        half = F.ceil((n - LEADING_TOKENS) / 2).cast("int")
+        parts = F.array(F.slice(t, 1, LEADING_TOKENS), F.slice(t, LEADING_TOKENS + 1, half),
+                        F.slice(t, half + LEADING_TOKENS + 1, n))
+        return bound(parts, lambda parts: bound(F.transform(parts, lambda p: F.xxhash64(p)), lambda keys: F.array(
+            _template(F.xxhash64(n, F.lit(1), keys[0], keys[1]), needed(parts[0], parts[1])),
+            _template(F.xxhash64(n, F.lit(2), keys[0], keys[2]), needed(parts[0], parts[2])),
+            _template(F.xxhash64(n, F.lit(3), keys[1], keys[2]), F.lit(MIN_TEXTS_FEW_WORDS)))))
+
     def leaves(t: Column) -> Column:
         n = F.size(t)
-        rest = F.greatest(n - LEADING_TOKENS, F.lit(0))
-        half = F.ceil(rest / 2).cast("int")
-        leaf = F.slice(t, 1, LEADING_TOKENS)
-
-        def part(number: int, start: Column, length: Column) -> Column:
-            tokens = F.slice(t, start, length)
-            words = F.size(F.array_remove(leaf, "<*>")) + F.size(F.array_remove(tokens, "<*>"))
-            return _template(F.xxhash64(n, leaf, F.lit(number), tokens),
-                             F.when(words < MIN_TOKENS, MIN_TEXTS_FEW_WORDS).otherwise(MIN_TEXTS))
-
-        return (F.when((n < MIN_TOKENS) & ~masked.rlike(r"\p{L}"), F.array().cast(_TEMPLATES))
-                .when(n < MIN_TOKENS, F.array(_template(F.xxhash64(n, t), F.lit(MIN_TEXTS_SHORT))))
-                .when(n < HALVED_FROM, F.array(part(0, F.lit(LEADING_TOKENS + 1), rest)))
-                .otherwise(F.array(part(1, F.lit(LEADING_TOKENS + 1), half),
-                                   part(2, half + LEADING_TOKENS + 1, rest - half))))
-
-    # A one-element transform binds the tokens once for all uses.
-    return F.transform(F.array(tokens), leaves)[0]
+        return (F.when(n >= HALVED_FROM, halves(t))
+                .when(n >= MIN_TOKENS, differing_in_one(t))
+                .when(F.array_join(t, " ").rlike(r"\p{L}"),
+                      F.array(_template(F.xxhash64(n, t), F.lit(MIN_TEXTS_SHORT))))
+                .otherwise(F.array().cast(_TEMPLATES)))
+
+    return bound(tokens, leaves)
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
