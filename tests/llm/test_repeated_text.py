@@ -1,7 +1,10 @@
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import documents, odd_documents, prose
-from tillwise.llm.repeated_text import LENGTH, equal_strings, without_repeats
+from tillwise.llm.repeated_text import LENGTH, _anchors, _cut, _shared_anchors, equal_strings, without_repeats
 
 
 def brute_force(rows):
@@ -34,6 +37,30 @@ def test_equals_brute_force(spark):
     assert sorted(got, key=key) == sorted(brute_force(rows), key=key)
 
 
+def test_crowded_anchors_are_split(spark):
+    passage = prose(9)[:53]
+    rows = [(i, prose(100 + i, 12) + passage + prose(200 + i, 12), None, None, None) for i in range(40)]
+    rows += odd_documents()[:4]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+           for r in without_repeats(documents(spark, rows), crowded=3).collect()]
+    assert sorted(got) == sorted(brute_force(rows))
+
+
+def test_windows_of_a_crowded_anchor_meet_apart():
+    passage = prose(9)[:53]
+    texts = [prose(100 + i, 12) + passage + prose(200 + i, 12) for i in range(40)]
+    block = pa.table({"block": [0] * 40, "doc_id": range(40), "text": texts, "doc": range(40)})
+    anchors = _anchors(block, 1)
+    whole, split = (_cut(block, _shared_anchors(anchors, most)).to_pylist() for most in (1000, 3))
+    assert not any(r["single"] for r in whole) and len(whole) >= 40
+    together = [max(Counter(r["anchor"] for r in rows if not r["single"]).values(), default=0) for rows in (whole, split)]
+    assert together[0] > 3 >= together[1]
+    assert all(len(r["piece"]) == LENGTH for r in split if r["single"])
+    # The windows inside the passage, each once for all documents.
+    inside = [r["alone"] for r in split if r["piece"] in passage.encode()]
+    assert inside == [False] * (len(passage.encode()) - LENGTH + 1)
+
+
 def test_merged_shards_group_equal_strings():
     shards = [[prose(1).encode()[:90], prose(2).encode()[:80]], [prose(1).encode()[20:95]], [b"a" * 70, b"ba" * 40]]
     joined = b"".join(s + b"\xff" for shard in shards for s in shard)

@@ -6,6 +6,10 @@ shard of them gets its own Burrows-Wheeler transform.  The transforms are
 merged by refining their interleaving one symbol at a time, which also shows
 how far neighbours agree: after 50 steps, equal strings form intervals.  No
 suffix is sorted again for the merge.
+
+A passage with ever new surroundings gives its anchor a new piece each time.
+Pieces of such crowded anchors are cut further into single 50-byte windows,
+which meet by their own hash, so no anchor has to fit one task.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ _ANCHOR = 24
 _WINDOWS = LENGTH - _ANCHOR + 1
 _CHUNK_BYTES = 1 << 19
 _SHARD_BYTES = 1 << 20
+#: Pieces that may meet at one anchor, about one shard; with more, their windows meet one by one.
+CROWDED = 1 << 14
 _KEY_ANCHOR = (1 << 24) - 1
 _BASE = 0x9E3779B97F4A7C15
 
@@ -150,11 +156,14 @@ def _first_owners(group: pa.Table) -> pa.Table:
     np.minimum.at(owner, place, group["doc"].to_numpy())
     anchor = np.zeros(len(distinct), np.int64)
     anchor[place] = group["anchor"].to_numpy()
-    # A piece that is alone with its anchor shares no window with another piece.
+    single = np.zeros(len(distinct), bool)
+    single[place] = group["single"].to_numpy()
+    # A piece that is alone with its anchor shares no window with another piece, nor does a single window.
     _, kind, times = np.unique(anchor, return_inverse=True, return_counts=True)
     windows = np.fromiter(map(len, distinct), np.int64, len(distinct)) - LENGTH + 1
-    compared = np.flatnonzero(times[kind] > 1)
-    runs = [(np.flatnonzero(times[kind] == 1), 0, windows[times[kind] == 1], owner[times[kind] == 1])]
+    alone = (times[kind] == 1) | single
+    compared = np.flatnonzero(~alone)
+    runs = [(np.flatnonzero(alone), 0, windows[alone], owner[alone])]
     if len(compared):
         shards, size = [[]], 0
         for i in compared.tolist():
@@ -189,7 +198,8 @@ def _first_owners(group: pa.Table) -> pa.Table:
     rows, asked = rows[matters], asked[matters]
     keys = np.fromiter(map(_piece_key, distinct, anchor.tolist()), np.int64, len(distinct))
     return pa.table({"block": group["block"].to_numpy()[asked], "piece": keys[place[asked]],
-                     "start": start[rows], "windows": count[rows], "least": least[rows]})
+                     "start": start[rows], "windows": count[rows], "least": least[rows],
+                     "single": single[place[asked]]})
 
 
 def _piece_key(piece: bytes, anchor: int) -> int:
@@ -217,64 +227,97 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
 
 
+def _single_windows(text: np.ndarray, start: np.ndarray, windows: np.ndarray, anchor: np.ndarray,
+                    chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The chosen pieces as one piece for each window."""
+    times = windows[chosen]
+    inside = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return (np.repeat(text[chosen], times), np.repeat(start[chosen], times) + inside, np.ones(len(inside), np.int64),
+            np.repeat(anchor[chosen], times))
+
+
 def _anchors(block: pa.Table, parts: int) -> pa.Table:
-    """The anchors of a block by part: those of one document, and those that several of its documents have."""
+    """The anchors of a block by part: those of one document, and those that several of its documents have.
+
+    ``pieces`` holds how many different pieces each of them has, first for
+    ``single`` and then for ``several``, in two bytes that stop at the largest number.
+    """
     found = []
     for docs, texts in _chunks(block):
-        text, _, _, anchor = pieces(texts)
-        found.append((anchor, docs[text]))
-    anchor, doc = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-    order = np.argsort(anchor, kind="stable")
-    anchor, doc = anchor[order], doc[order]
+        text, start, windows, anchor = pieces(texts)
+        if len(anchor):
+            # Both ends tell most pieces of an anchor apart, which is enough to count them.
+            ends = _hashes(np.frombuffer(b"".join(texts), np.uint8))
+            ends = ends[start] * np.uint64(_BASE) + ends[start + windows + LENGTH - 1 - _ANCHOR]
+            found.append((anchor, docs[text], ends))
+    if not found:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    anchor, doc, ends = (np.concatenate([f[k] for f in found]) for k in (0, 1, 2))
+    del found
+    order = np.lexsort((ends, anchor))
+    anchor, doc, ends = anchor[order], doc[order], ends[order]
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
+    differs = np.append(True, (ends[1:] != ends[:-1]) | (anchor[1:] != anchor[:-1]))[:len(ends)]
+    n = np.minimum(np.add.reduceat(differs, starts, dtype=np.int64), 65535).astype("<u2") if len(starts) else starts.astype("<u2")
     several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts) if len(starts) else starts > 0
     anchor = anchor[starts]
     part = anchor % parts
     order = np.argsort(part, kind="stable")
-    part, anchor, several = part[order], anchor[order], several[order]
+    part, anchor, several, n = part[order], anchor[order], several[order], n[order]
     borders = np.flatnonzero(np.diff(part, prepend=-1))
-    rows = [(int(part[a]), _packed(anchor[a:b][~several[a:b]]), _packed(anchor[a:b][several[a:b]]))
+    rows = [(int(part[a]), _packed(anchor[a:b][~several[a:b]]), _packed(anchor[a:b][several[a:b]]),
+             n[a:b][~several[a:b]].tobytes() + n[a:b][several[a:b]].tobytes())
             for a, b in zip(borders.tolist(), [*borders[1:].tolist(), len(part)])]
-    part, single, several = zip(*rows) if rows else ((), (), ())
+    part, single, several, n = zip(*rows) if rows else ((), (), (), ())
     return pa.table({"block": pa.array([block["block"][0].as_py()] * len(rows), pa.int64()),
                      "part": pa.array(part, pa.int64()), "single": pa.array(single, pa.binary()),
-                     "several": pa.array(several, pa.binary())})
+                     "several": pa.array(several, pa.binary()), "pieces": pa.array(n, pa.binary())})
 
 
-def _shared_anchors(part: pa.Table) -> pa.Table:
-    """For each block, its anchors of this part that two or more documents have.
+def _shared_anchors(part: pa.Table, most: int) -> pa.Table:
+    """For each block, its anchors of this part that two or more documents have, and which of them are crowded.
 
     A document lies in one block, so an anchor in two blocks is in two documents.
     """
     single, several = ([_unpacked(p) for p in part[c].to_pylist()] for c in ("single", "several"))
     anchor, blocks = np.unique(np.concatenate(single + several), return_counts=True)
     shared = np.union1d(anchor[blocks > 1], np.concatenate(several))
-    return pa.table({"block": part["block"], "anchors": pa.array(
-        [_packed(np.union1d(b, a[np.isin(a, shared, assume_unique=True)])) for a, b in zip(single, several)],
-        pa.binary())})
+    n = np.zeros(len(anchor), np.int64)
+    for a, b, counts in zip(single, several, part["pieces"].to_pylist()):
+        n[np.searchsorted(anchor, np.concatenate([a, b]))] += np.frombuffer(counts, "<u2")
+    crowded = np.intersect1d(anchor[n > most], shared)
+    found = [np.union1d(b, a[np.isin(a, shared, assume_unique=True)]) for a, b in zip(single, several)]
+    return pa.table({"block": part["block"], "anchors": pa.array(map(_packed, found), pa.binary()), "crowded": pa.array(
+        [_packed(np.intersect1d(f, crowded, assume_unique=True)) for f in found], pa.binary())})
 
 
-def _shared_pieces(texts: list[bytes], shared: np.ndarray):
-    """The pieces whose anchor is in ``shared`` (sorted), and their bytes."""
+def _shared_pieces(texts: list[bytes], shared: np.ndarray, crowded: np.ndarray):
+    """The pieces whose anchor is in ``shared`` (sorted), and their bytes; single windows if it is in ``crowded``."""
     text, start, windows, anchor = pieces(texts)
     if not len(shared) or not len(anchor):
         return text[:0], start[:0], anchor[:0], []
     known = shared[np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)] == anchor
     joined = b"".join(texts)
-    start, stop = start[known], (start + windows + LENGTH - 1)[known]
-    return text[known], start, anchor[known], [joined[a:b] for a, b in zip(start.tolist(), stop.tolist())]
+    found = text[known], start[known], windows[known], anchor[known]
+    if len(crowded):
+        cut = np.isin(found[3], crowded)
+        found = tuple(map(np.concatenate, zip([f[~cut] for f in found], _single_windows(*found, cut))))
+    text, start, windows, anchor = found
+    return text, start, anchor, [joined[a:b] for a, b in zip(start.tolist(), (start + windows + LENGTH - 1).tolist())]
 
 
 def _cut(block: pa.Table, answers: pa.Table) -> pa.Table:
     """The pieces of a block that have a shared anchor, each once with its smallest document.
 
-    ``alone`` says that no other document of the block has the piece.
+    ``alone`` says that no other document of the block has the piece, and
+    ``single`` that it is a single window of a crowded anchor.
     """
     least: dict[tuple[int, bytes], int] = {}
     more: set[tuple[int, bytes]] = set()
-    shared = np.sort(np.concatenate([np.zeros(0, np.int64), *map(_unpacked, answers["anchors"].to_pylist())]))
+    shared, crowded = (np.sort(np.concatenate([np.zeros(0, np.int64), *map(_unpacked, answers[c].to_pylist())]))
+                       for c in ("anchors", "crowded"))
     for docs, texts in _chunks(block) if len(shared) else ():
-        text, _, anchor, found = _shared_pieces(texts, shared)
+        text, _, anchor, found = _shared_pieces(texts, shared, crowded)
         for key, doc in zip(zip(anchor.tolist(), found), docs[text].tolist()):
             if (known := least.setdefault(key, doc)) != doc:
                 more.add(key)
@@ -282,7 +325,8 @@ def _cut(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array([block["block"][0].as_py()] * len(least) if least else [], pa.int64()),
                      "anchor": pa.array([a for a, _ in least], pa.int64()),
                      "piece": pa.array([p for _, p in least], pa.binary()), "doc": pa.array(least.values(), pa.int64()),
-                     "alone": pa.array([k not in more for k in least], pa.bool_())})
+                     "alone": pa.array([k not in more for k in least], pa.bool_()),
+                     "single": pa.array(np.isin(np.fromiter((a for a, _ in least), np.int64, len(least)), crowded))})
 
 
 def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
@@ -293,13 +337,18 @@ def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
     at, windows, least = (runs[c].to_numpy()[order] for c in ("start", "windows", "least"))
     answered = np.zeros(_KEY_ANCHOR + 1, bool)
     answered[keys & _KEY_ANCHOR] = True
+    crowded = np.zeros(_KEY_ANCHOR + 1, bool)
+    crowded[key[runs["single"].to_numpy()] & _KEY_ANCHOR] = True
     out = []
     for docs, texts in _chunks(block) if block.num_rows else ():
         text, start, size, anchor = pieces(texts)
         joined = b"".join(texts)
         edge = np.zeros(len(joined) + 1, np.int64)
         known = answered[anchor & _KEY_ANCHOR]
-        text, start, size, anchor = text[known], start[known], size[known], anchor[known]
+        found = text[known], start[known], size[known], anchor[known]
+        # Another anchor may end in the same bits, so the whole pieces are looked up as well.
+        cut = crowded[found[3] & _KEY_ANCHOR]
+        text, start, size, anchor = map(np.concatenate, zip(found, _single_windows(*found, cut))) if cut.any() else found
         if len(text):
             own = np.fromiter(map(_piece_key, (joined[a:b] for a, b in zip(
                 start.tolist(), (start + size + LENGTH - 1).tolist())), anchor.tolist()), np.int64, len(text))
@@ -326,7 +375,7 @@ def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
                                                          (pa.int64(), pa.int64(), pa.int64(), pa.binary()))})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): whole texts without what a smaller document has.
 
     A byte goes if some 50-byte string over it also starts in a document with
@@ -334,18 +383,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Strings are judged on the input, and never reach across documents.
     ``kept`` holds the remaining bytes.  Null texts count as empty, and texts
     under 50 bytes stay whole.  Rows with the same id do not remove each
-    other's text.  Other columns are ignored.
+    other's text.  Other columns are ignored.  Anchors with more than
+    ``crowded`` pieces are split; the result is the same for any number.
     """
     blocks, n_blocks = in_blocks(docs.select(
         "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")), BLOCK_BYTES)
     grouped = blocks.groupBy("block")
     answers = (grouped.applyInArrow(lambda block: _anchors(block, n_blocks),
-                                    "block long, part long, single binary, several binary")
-               .groupBy("part").applyInArrow(_shared_anchors, "block long, anchors binary"))
+                                    "block long, part long, single binary, several binary, pieces binary")
+               .groupBy("part").applyInArrow(lambda part: _shared_anchors(part, crowded),
+                                             "block long, anchors binary, crowded binary"))
     met = grouped.cogroup(answers.groupBy("block")).applyInArrow(
-        _cut, "block long, anchor long, piece binary, doc long, alone boolean")
-    runs = met.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(8 * n_blocks)).alias("part")).applyInArrow(
-        _first_owners, "block long, piece long, start long, windows long, least long")
+        _cut, "block long, anchor long, piece binary, doc long, alone boolean, single boolean")
+    meeting = F.when(F.col("single"), F.xxhash64("piece")).otherwise(F.xxhash64("anchor"))
+    runs = met.groupBy(F.pmod(meeting, F.lit(8 * n_blocks)).alias("part")).applyInArrow(
+        _first_owners, "block long, piece long, start long, windows long, least long, single boolean")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return grouped.cogroup(runs.groupBy("block")).applyInArrow(
         _remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
