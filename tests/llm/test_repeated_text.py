@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.rows import documents, odd_documents, prose
+from tillwise.llm import repeated_text
+from tillwise.llm.common import in_blocks
 from tillwise.llm.repeated_text import LENGTH, _anchors, _cut, _shared_anchors, equal_strings, without_repeats
 
 
@@ -46,6 +48,18 @@ def test_crowded_anchors_are_split(spark):
     assert sorted(got) == sorted(brute_force(rows))
 
 
+def test_rows_of_one_id_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 2000)
+    shared = prose(9, 20)
+    rows = [(i, shared + prose(300 + k, 30), None, None, None) for k, i in enumerate([None, 7] * 10 + [8])]
+    blocks, n_blocks = in_blocks(documents(spark, rows), 2000)
+    assert n_blocks > 2 and blocks.where("doc_id IS NULL").select("block").distinct().count() > 2
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+           for r in without_repeats(documents(spark, rows)).collect()]
+    key = lambda r: (r[0] is None, r[0] or 0, *r[1:])
+    assert sorted(got, key=key) == sorted(brute_force(rows), key=key)
+
+
 def test_windows_of_a_crowded_anchor_meet_apart():
     passage = prose(9)[:53]
     texts = [prose(100 + i, 12) + passage + prose(200 + i, 12) for i in range(40)]

@@ -37,15 +37,17 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents dealt by id into blocks of about ``block_bytes`` of text, and how many blocks.
+    """The documents dealt into blocks of about ``block_bytes`` of text, and how many blocks.
 
+    Id and text decide the block together, so rows with a missing or repeated
+    id spread over all blocks.
     Rows of one block lie in one partition, so grouping by ``block`` needs no
     further shuffle.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // block_bytes
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_blocks))).repartition(
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", F.lit(1)), F.lit(n_blocks))).repartition(
         max(n_blocks, tasks), "block"), n_blocks
 
 

@@ -277,7 +277,8 @@ def _anchors(block: pa.Table, parts: int) -> pa.Table:
 def _shared_anchors(part: pa.Table, most: int) -> pa.Table:
     """For each block, its anchors of this part that two or more documents have, and which of them are crowded.
 
-    A document lies in one block, so an anchor in two blocks is in two documents.
+    An anchor in two blocks counts as shared.  If both hold rows of one document,
+    the comparison of owners finds nothing to remove.
     """
     single, several = ([_unpacked(p) for p in part[c].to_pylist()] for c in ("single", "several"))
     anchor, blocks = np.unique(np.concatenate(single + several), return_counts=True)
