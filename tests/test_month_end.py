@@ -17,7 +17,7 @@ from tillwise.operators import checks as checks_ops
 from tillwise.operators import consolidate, enrich, extract, mix, stores, visitors
 from tillwise.plans import as_of, month_end
 from tillwise.schemas import SALES_LINES
-from tillwise.sinks import TEXT_OPTIONS, month_path, read_month, write_month
+from tillwise.sinks import TEXT_OPTIONS, count_rows, month_path, read_month, write_group_files, write_month
 from tillwise.sources import read_pos_tables
 
 
@@ -255,3 +255,14 @@ def test_a_second_application_finds_what_the_first_stored(spark, folder):
     stream = [d for d in os.listdir(shared) if d.startswith("stream_clean")]
     batches = os.listdir(os.path.join(shared, stream[0], os.listdir(os.path.join(shared, stream[0]))[0], "lines"))
     assert len(stream) == 1 and batches == ["batch_id=0"]
+
+
+def test_rerun_hourly_report_drops_groups_that_no_longer_occur(spark, tmp_path):
+    schema = "day_group string, order_type string, hour int, visitors double"
+    rows = [("Friday", "Alacarte", 12, 3.0), ("Friday", "Undefined", 13, 1.0), ("Weekend", "Package", 9, 2.0)]
+    groups = ("day_group", "order_type")
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+    path = write_group_files(spark.createDataFrame(rows, schema), str(tmp_path / "hourly"), groups, ("hour",))
+    write_group_files(spark.createDataFrame(rows[:1], schema), path, groups, ("hour",))
+    assert count_rows(spark, path, "csv") == 1
+    assert os.listdir(os.path.join(path, "day_group=Friday")) == ["order_type=Alacarte"]

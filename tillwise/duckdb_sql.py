@@ -205,9 +205,12 @@ SELECT store, order_type, count(DISTINCT business_date) AS days_open, count(*) A
 FROM all_checks WHERE order_type IN ('Alacarte', 'Package')
 GROUP BY store, order_type"""
 
-_STORE_BASE = WITH_CHECKS + f""",
+
+
+def _store_base(by: str = "") -> str:
+    return WITH_CHECKS + f""",
 store_base AS (
-  SELECT store, {_STORE_OWNER},
+  SELECT {by}store, {_STORE_OWNER},
     count(DISTINCT CASE WHEN order_type = 'Alacarte' THEN business_date END)
       AS alacarte_days_open,
     count(DISTINCT CASE WHEN order_type = 'Package' THEN business_date END)
@@ -221,11 +224,11 @@ store_base AS (
     coalesce(sum(CASE WHEN order_type = 'Package' THEN visitor END), 0.0) AS package_visitors,
     count(*) FILTER (WHERE order_type = 'Alacarte') AS alacarte_check_count,
     count(*) FILTER (WHERE order_type = 'Package') AS package_check_count
-  FROM all_checks GROUP BY store
+  FROM all_checks GROUP BY {"year, month, " if by else ""}store
 )"""
 
 
-def _store_summary(corrected: bool) -> str:
+def _store_summary(corrected: bool, by: str = "") -> str:
     if corrected:
         daily = ("CASE WHEN any_days_open > 0 THEN (alacarte_visitors + package_visitors)"
                  " / any_days_open ELSE 0.0 END")
@@ -235,8 +238,8 @@ def _store_summary(corrected: bool) -> str:
                  " / alacarte_days_open END")
         total_checks = ("CASE WHEN alacarte_check_count + package_check_count <> 0"
                         " THEN alacarte_check_count + package_check_count END")
-    return _STORE_BASE + f"""
-SELECT own_fr, alacarte_days_open, package_days_open, store,
+    return _store_base(by) + f"""
+SELECT {"year, month, " if by else ""}own_fr, alacarte_days_open, package_days_open, store,
   CASE WHEN alacarte_days_open <> 0 THEN alacarte_visitors / alacarte_days_open ELSE 0.0 END
     AS daily_alacarte_visitor,
   CASE WHEN package_days_open <> 0 THEN package_visitors / package_days_open ELSE 0.0 END
@@ -860,3 +863,102 @@ SELECT store, {_YM},
 FROM all_checks GROUP BY ALL"""
 
 QUERY_SQL.update({"order_type_mix": ORDER_TYPE_MIX_SQL, "daypart_sales": DAYPART_SALES_SQL})
+
+# ---------------------------------------------------------------- month close and menu
+
+MONTH_CLOSE_RECONCILIATION_SQL = "WITH " + EFFECTIVE_MAPS_CTE + f""",
+lines AS (SELECT DISTINCT * FROM order_lines),
+headers AS (SELECT DISTINCT * FROM order_headers),
+joined AS (
+  SELECT l.*, h.order_key AS header_key, h.line_deleted AS header_deleted, h.amount_due, h.sub_total, b.branch_name,
+         CAST(coalesce(h.order_ts, l.line_ts) - INTERVAL 6 HOUR AS DATE) AS business_date,
+         coalesce(a.new_name, l.menu_item_text) AS product
+  FROM lines l
+  LEFT JOIN headers h ON h.source_db = l.source_db AND h.order_key = l.order_key
+  LEFT JOIN branches b ON b.branch_id = l.branch_id
+  LEFT JOIN first_alias a ON a.match_key = {_lower('l.menu_item_text')}),
+judged AS (
+  SELECT j.*, CASE
+    WHEN header_key IS NULL THEN 'no_header'
+    WHEN coalesce(line_deleted, 1) <> 0 OR coalesce(header_deleted, 1) <> 0 THEN 'deleted'
+    WHEN branch_name IS NULL THEN 'unknown_branch'
+    WHEN menu_item_text IS NULL THEN 'no_product'
+    WHEN line_ts < date_trunc('month', business_date)
+      OR line_ts > date_trunc('month', business_date) + INTERVAL 1 MONTH + INTERVAL 1 DAY THEN 'outside_window'
+    WHEN m.match_key IS NULL THEN 'unmatched_product'
+    WHEN s.own_fr IS NULL OR m.product_type IS NULL OR m.category IS NULL OR m.product_group IS NULL
+      OR m.detail IS NULL THEN 'not_in_mixes'
+    ELSE 'reported' END AS outcome
+  FROM joined j
+  LEFT JOIN first_menu m ON m.match_key = {_lower('j.product')}
+  LEFT JOIN first_store s ON s.match_key = {_lower('j.branch_name')})
+SELECT {_YM}, outcome, count(*) AS lines, CAST(coalesce(sum(extended_price), 0) AS DECIMAL(28,2)) AS price,
+       coalesce(sum(CASE WHEN outcome NOT IN ('no_header', 'deleted', 'unknown_branch') AND sub_total <> 0
+                THEN CAST(extended_price AS DOUBLE) * CAST(amount_due AS DOUBLE) / CAST(sub_total AS DOUBLE) END),
+                0.0) AS sales
+FROM judged GROUP BY ALL"""
+
+STORE_MONTH_SCORECARD_SQL = f"""
+WITH summary AS ({_store_summary(False, _YM + ", ")}),
+""" + EFFECTIVE_MAPS_CTE + f""",
+wide AS (SELECT s.store, s.year, s.month, f.region, CAST(COLUMNS(s.* EXCLUDE (store, year, month, own_fr)) AS DOUBLE)
+         FROM summary s LEFT JOIN first_store f ON f.match_key = {_lower('s.store')}),
+long AS (FROM wide UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (store, year, month, region)))))
+SELECT store, year, month, measure, region, value,
+       median(value) OVER (PARTITION BY year, month, measure) AS chain_median,
+       CASE WHEN region IS NOT NULL
+            THEN median(value) OVER (PARTITION BY year, month, measure, region) END AS region_median
+FROM long"""
+
+SALES_CHANGE_DRIVERS_SQL = WITH_ENRICHED + f""",
+m AS (SELECT store, {_YM}, {_lower('product')} AS product, sum(quantity) AS q, sum(sales) AS s
+      FROM enriched GROUP BY ALL),
+both_years AS (
+  SELECT coalesce(n.store, p.store) AS store, coalesce(n.year, p.year + 1) AS year, coalesce(n.month, p.month) AS month,
+         n.product AS now, p.product AS before, n.q AS q1, n.s AS s1, p.q AS q0, p.s AS s0
+  FROM m n FULL JOIN m p
+    ON n.store = p.store AND n.year = p.year + 1 AND n.month = p.month AND n.product = p.product),
+sums AS (
+  SELECT store, year, month, coalesce(sum(s0), 0.0) AS prev_sales, coalesce(sum(s1), 0.0) AS sales,
+         coalesce(sum(s0) FILTER (WHERE q0 > 0 AND q1 > 0), 0.0) AS kept_prev_sales,
+         coalesce(sum(q1 * s0 / q0) FILTER (WHERE q0 > 0 AND q1 > 0), 0.0) AS kept_sales_at_old_prices,
+         coalesce(sum(s1) FILTER (WHERE q0 > 0 AND q1 > 0), 0.0) AS kept_sales
+  FROM both_years GROUP BY store, year, month HAVING count(now) > 0 AND count(before) > 0)
+SELECT *, CASE WHEN kept_sales_at_old_prices <> 0 THEN kept_sales / kept_sales_at_old_prices END AS price_index,
+       CASE WHEN kept_prev_sales <> 0 THEN kept_sales_at_old_prices / kept_prev_sales END AS volume_index
+FROM sums"""
+
+MENU_ENGINEERING_MATRIX_SQL = WITH_ENRICHED + f""",
+p AS (SELECT {_YM}, {_lower('product')} AS product, category, sum(quantity) AS quantity, sum(sales) AS sales
+      FROM enriched WHERE category IS NOT NULL GROUP BY ALL HAVING sum(quantity) > 0),
+c AS (SELECT *, quantity / sum(quantity) OVER w AS share, sales / quantity AS net_price,
+             sum(sales) OVER w / sum(quantity) OVER w AS category_price, 0.7 / count(*) OVER w AS fair
+      FROM p WINDOW w AS (PARTITION BY year, month, category)),
+f AS (SELECT *, share >= fair OR abs(share - fair) < 0.00001 * greatest(share, fair) AS popular,
+             net_price >= category_price OR abs(net_price - category_price)
+               < 0.00001 * greatest(abs(net_price), abs(category_price)) AS dear FROM c)
+SELECT year, month, product, category, quantity, sales, share, net_price, category_price,
+       CASE WHEN popular AND dear THEN 'star' WHEN popular THEN 'plowhorse' WHEN dear THEN 'puzzle' ELSE 'dog' END
+         AS quadrant
+FROM f"""
+
+COMP_AND_VOID_BY_PRODUCT_SQL = "WITH " + EFFECTIVE_MAPS_CTE + f""",
+l AS (SELECT DISTINCT o.*, {_lower('coalesce(a.new_name, o.menu_item_text)')} AS product
+      FROM order_lines o LEFT JOIN first_alias a ON a.match_key = {_lower('o.menu_item_text')}
+      WHERE o.branch_id IN (SELECT branch_id FROM branches))
+SELECT year(line_ts)::INTEGER AS year, month(line_ts)::INTEGER AS month, product, count(*) AS lines,
+       count(*) FILTER (WHERE quantity > 0 AND extended_price = 0) AS comp_lines,
+       coalesce(sum(quantity) FILTER (WHERE quantity > 0 AND extended_price = 0), 0.0) AS comp_quantity,
+       count(*) FILTER (WHERE quantity < 0) AS void_lines,
+       CAST(coalesce(sum(extended_price) FILTER (WHERE quantity < 0), 0) AS DECIMAL(28,2)) AS void_price,
+       count(*) FILTER (WHERE quantity > 0 AND extended_price = 0) / count(*) AS comp_rate,
+       count(*) FILTER (WHERE quantity < 0) / count(*) AS void_rate
+FROM l GROUP BY ALL"""
+
+QUERY_SQL.update({
+    "month_close_reconciliation": MONTH_CLOSE_RECONCILIATION_SQL,
+    "store_month_scorecard": STORE_MONTH_SCORECARD_SQL,
+    "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
+    "menu_engineering_matrix": MENU_ENGINEERING_MATRIX_SQL,
+    "comp_and_void_by_product": COMP_AND_VOID_BY_PRODUCT_SQL,
+})

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import approx, baskets, clusters, consolidate, enrich, export, extract
+from tillwise.operators import alias_suggestions, approx, baskets, clusters, consolidate, enrich, export, extract
 from tillwise.operators import checks as checks_ops
-from tillwise.operators import forecast, mappings, mix, quality, stores, suggestions, trends
+from tillwise.operators import forecast, mappings, menu, mix, quality, reconciliation, scorecard, stores
+from tillwise.operators import suggestions, trends
 from tillwise.operators import visitors
 from tillwise.session import job_folder
 from tillwise.sinks import TEXT_OPTIONS, write_group_files
@@ -239,6 +240,25 @@ def product_alias_usage(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.product_alias_usage(enriched_of(t), t.alias_rules)
 
 
+def alias_rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest catalogue name for each sold name that is missing there, with what it holds up."""
+    t = read_pos_tables(spark, folder)
+    return alias_suggestions.alias_rule_suggestions(enriched_of(t), t.menu_catalog)
+
+
+def month_close_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: how many order lines the reports count, and why the others dropped out."""
+    t = read_pos_tables(spark, folder)
+    return reconciliation.month_close_reconciliation(t.order_lines, t.order_headers, t.branches, t.alias_rules,
+                                                     t.menu_catalog, t.store_directory)
+
+
+def comp_and_void_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and product: lines given away free or voided."""
+    t = read_pos_tables(spark, folder)
+    return menu.comp_and_void_by_product(t.order_lines, t.branches, t.alias_rules)
+
+
 # ---------------------------------------------------------------- the stores' export
 
 def export_parsed(t: PosTables) -> DataFrame:
@@ -365,6 +385,22 @@ def store_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return trends.store_anomaly_days(checks_of(read_pos_tables(spark, folder)))
 
 
+def store_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's monthly measures next to the chain's and its region's medians."""
+    t = read_pos_tables(spark, folder)
+    return scorecard.store_month_scorecard(checks_of(t), t.store_directory)
+
+
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month: price and volume effects behind the year-over-year sales change."""
+    return menu.sales_change_drivers(enriched_of(read_pos_tables(spark, folder)))
+
+
+def menu_engineering_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and product: popularity against net price in four quadrants."""
+    return menu.menu_engineering_matrix(enriched_of(read_pos_tables(spark, folder)))
+
+
 # ---------------------------------------------------------------- baskets
 
 def _baskets_and_checks(spark: SparkSession, folder: str):

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import DAY_START_HOUR, allocate_net_sales, business_date, decode_order_type, order_hour
@@ -26,6 +26,14 @@ def month_window(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return dt.datetime(year, month, 1), dt.datetime(nxt_year, nxt_month, 2)
 
 
+def in_month_window(line_ts: str | Column, business_day: Column) -> Column:
+    """Whether a line was rung up inside the extract window of its own business month."""
+    start = F.trunc(business_day, "month")
+    end = F.date_add(F.add_months(start, 1), 1)
+    return (F.col(line_ts) if isinstance(line_ts, str) else line_ts).between(
+        F.to_timestamp_ntz(start), F.to_timestamp_ntz(end))
+
+
 def month_close(year: int, month: int) -> dt.datetime:
     """When a month's books close: the 2nd of the next month at 06:00."""
     nxt_year, nxt_month = (year + 1, 1) if month == 12 else (year, month + 1)

@@ -46,13 +46,14 @@ STORE_SUMMARY_COLUMNS = (
 )
 
 
-def store_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
+def store_summary(checks: DataFrame, corrected: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Days open, daily visitors, sales, visitors, checks and visitors per check, per store.
 
     By default ``daily_visitors`` divides total visitors by dine-in days and is
     NULL without them, and ``total_check_count`` is NULL when 0.  With
     ``corrected=True`` daily visitors divide by days with either order type and
     both become 0 instead of NULL.  One aggregate pass; distinct days are exact.
+    ``by`` names further columns, such as year and month, to report apart.
     """
     # Pre-aggregate to store-days first: distinct trading days become plain
     # counts of flags, with map-side combining and no row expansion.
@@ -64,7 +65,7 @@ def store_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
             sum_if(is_t, "sales").alias(f"{name}_sales"),
             sum_if(is_t, "visitor").alias(f"{name}_visitors"),
         ]
-    days = checks.groupBy("store", "business_date").agg(*day_aggs)
+    days = checks.groupBy(*by, "store", "business_date").agg(*day_aggs)
     aggs = [F.min("owner")["own_fr"].alias("own_fr")]
     for name, _ in CHANNELS:
         aggs += [
@@ -75,7 +76,7 @@ def store_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
         ]
     traded = (F.col("alacarte_check_count") + F.col("package_check_count")) > 0
     aggs.append(count_if(traded).alias("any_days_open"))
-    base = days.groupBy("store").agg(*aggs)
+    base = days.groupBy(*by, "store").agg(*aggs)
 
     zero = F.lit(0.0)
     total_visitors = F.col("alacarte_visitors") + F.col("package_visitors")
@@ -93,7 +94,7 @@ def store_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
         return safe_ratio(num, den, zero)
 
     out = base.select(
-        "own_fr", "alacarte_days_open", "package_days_open", "store",
+        *by, "own_fr", "alacarte_days_open", "package_days_open", "store",
         per(F.col("alacarte_visitors"), F.col("alacarte_days_open")).alias("daily_alacarte_visitor"),
         per(F.col("package_visitors"), F.col("package_days_open")).alias("daily_package_visitor"),
         daily_visitors.cast("double").alias("daily_visitors"),
@@ -109,4 +110,4 @@ def store_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
         .alias("package_visitors_per_check_count"),
         per(total_visitors, total_check_count).alias("total_visitors_per_check_count"),
     )
-    return out.select(*STORE_SUMMARY_COLUMNS)
+    return out.select(*by, *STORE_SUMMARY_COLUMNS)

@@ -264,9 +264,7 @@ def in_own_month_window(lines_with_ts: DataFrame) -> DataFrame:
     The window of month M runs from the 1st 00:00 to the 2nd of the next month
     00:00, inclusive, so all months' extracts come from one pass.
     """
-    start = F.to_timestamp_ntz(F.trunc("business_date", "month"))
-    end = F.to_timestamp_ntz(F.date_add(F.add_months(F.trunc("business_date", "month"), 1), 1))
-    return lines_with_ts.where(F.col("line_ts").between(start, end))
+    return lines_with_ts.where(extract.in_month_window("line_ts", F.col("business_date")))
 
 
 def all_month_extracts(tables: PosTables) -> DataFrame:

@@ -83,10 +83,11 @@ def write_group_files(df: DataFrame, path: str, groups: tuple[str, ...], order:
 
     The rows of a combination are brought to one task (report rows are few:
     one per group and hour) so each combination's folder holds one file,
-    its rows sorted by ``order``.
+    its rows sorted by ``order``.  Combinations that no longer occur go too,
+    whatever the session says about partitions that a write doesn't touch.
     """
     (df.repartition(*groups).sortWithinPartitions(*groups, *order).write.mode("overwrite")
-     .options(**TEXT_OPTIONS).partitionBy(*groups).csv(path))
+     .option("partitionOverwriteMode", "static").options(**TEXT_OPTIONS).partitionBy(*groups).csv(path))
     return path
 
 
