@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -50,6 +51,36 @@ def test_notices_may_differ_in_a_name(spark, notice):
     assert got == {0: rows[0][1], 1: prose(91, 28), 2: prose(92, 28)}
 
 
+def test_number_tables_and_code_stay(spark):
+    # Made-up tables of figures, and a made-up line of code with another name in each text.
+    code = "return self.get({}, default=None) or fallback"
+    figure = random.Random(5).random
+    rows = [(i, "\n".join([prose(120 + i, 28), code.format(name), "Mean rainfall 3 4 5 6 7 8 9 1 2 {}".format(i)]
+                          + [" ".join(f"{figure():.3f}" for _ in range(n)) for n in (3, 6, 14, 14, 14)]), None, None, None)
+            for i, name in enumerate(["alpha", "beta", "gamma", "delta", "rho", "tau"])]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(documents(spark, rows)).collect()}
+    assert got == {r[0]: r[1] for r in rows}
+
+
+def test_every_dropped_line_has_a_kept_line_of_its_template(spark):
+    # Lines of few different words, so that they share parts with many others.
+    rng = random.Random(8)
+    half = [" ".join(words(200 + i, 6)) for i in range(6)]
+    lead = ["the same start", "the other start"]
+    rows = [(i, "\n".join(f"{rng.choice(lead)} {rng.choice(half)} {rng.choice(half)}" for _ in range(2)), None, None, None)
+            for i in range(25)]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(documents(spark, rows)).collect()}
+    kept = {line for text in got.values() for line in text.split("\n") if line}
+    parts = lambda line: (line[:15], line[15:].split()[:6], line[15:].split()[6:])
+    dropped = [line for i, text, *_ in rows for line in text.split("\n") if line not in got[i].split("\n")]
+    assert dropped and all(any(sum(a == b for a, b in zip(parts(line), parts(k))) >= 2 for k in kept) for line in dropped)
+    # Line 2 shares one half with line 1, line 3 the other half with line 2: no half is lost.
+    a, b, c, d = half[:4]
+    chain = [(i, f"{lead[0]} {x} {y}", None, None, None) for i, (x, y) in enumerate([(a, b), (a, c), (d, c)])]
+    left = " ".join(r.text for r in line_templates.without_recurring_lines(documents(spark, chain)).collect())
+    assert all(x in left for x in (a, c))
+
+
 def test_lines_of_odd_documents(spark):
     docs = documents(spark)
     got = line_templates.without_recurring_lines(docs)

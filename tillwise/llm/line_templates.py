@@ -6,6 +6,11 @@ leaf share a template when at least one half of their remaining tokens agrees,
 so a name or a date in the other half does not set them apart.  A name may also
 stand among the leading tokens if all others agree.  Shorter lines may differ
 in any one token.
+
+Only words make a template: where few words agree, as in tables of numbers, and
+in program code, lines must be equal.  A line may fit several templates; it
+takes the one that most texts have.  Of each template's lines, those of one
+text stay.
 """
 
 from __future__ import annotations
@@ -19,93 +24,112 @@ from pyspark.sql import functions as F
 from tillwise.llm.common import documents, stored
 
 LEADING_TOKENS = 3
-#: Shorter lines must agree in all tokens, and in more texts.
+#: Lines that differ must agree in so many words; shorter lines must be equal, and in more texts.
 MIN_TOKENS = 5
 #: Lines of fewer tokens must agree in all tokens but one, not in one half.
 HALVED_FROM = 12
-#: Different texts that a template must occur in to be dropped, if at least ``MIN_TOKENS`` words agree.
+#: Different texts that a template must occur in to be dropped.
 MIN_TEXTS = 2
-#: The same for templates of fewer words, and for lines under ``HALVED_FROM`` that differ: these also meet by chance.
-MIN_TEXTS_FEW_WORDS = 3
-#: The same for lines of fewer than ``MIN_TOKENS`` tokens, which different authors often write alike.
+#: The same for templates without one of the leading tokens, and for lines under ``HALVED_FROM`` that differ: these also meet by chance.
+MIN_TEXTS_DIFFERING = 3
+#: The same for lines of fewer than ``MIN_TOKENS`` words, which different authors often write alike.
 MIN_TEXTS_SHORT = 5
 
-
+_VARIABLE = "<*>"
+_CODE_SIGNS = ("=", "_", "{", "}", "[")
 _TEMPLATES = "array<struct<template:bigint,needed:int>>"
 
 
-def _template(key: Column, needed: Column) -> Column:
-    return F.struct(key.alias("template"), needed.cast("int").alias("needed"))
+def _is_code(line: Column) -> Column:
+    """Whether a line holds an assignment, a bracket, a name with an underscore or a call."""
+    call = line.contains("(") & line.rlike(r"\w\(")
+    return reduce(or_, (line.contains(sign) for sign in _CODE_SIGNS), call)
+
+
+def _template(key: Column, needed: int) -> Column:
+    return F.struct(key.alias("template"), F.lit(needed).alias("needed"))
 
 
 def _templates(line: Column) -> Column:
-    """Array of (template, needed): the hashes a line belongs to, and in how many texts each must occur.
+    """Array of (template, needed): the hashes a line may belong to, and in how many texts each must occur.
 
     Empty for short lines without a letter: blank lines, brackets, rules and
     single figures are layout or data, and mean nothing without their text.
     """
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
-    tokens = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
+    tokens_of = lambda text: F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", _VARIABLE)).otherwise(line)
 
     def bound(value: Column, function) -> Column:
         """A one-element transform computes the value once for all uses."""
         return F.transform(F.array(value), function)[0]
 
-    def needed(*agreeing: Column) -> Column:
-        variable = reduce(or_, (F.array_contains(t, "<*>") for t in agreeing))
-        words = sum(F.size(F.array_remove(t, "<*>")) for t in agreeing)
-        return F.when(variable & (words < MIN_TOKENS), MIN_TEXTS_FEW_WORDS).otherwise(MIN_TEXTS)
+    def equal(t: Column, needed: int) -> Column:
+        return _template(F.xxhash64(F.size(t), t), needed)
 
     def differing_in_one(t: Column) -> Column:
         n = F.size(t)
         each = F.transform(t, lambda token, i: F.xxhash64(token, i))
         return bound(each, lambda each: bound(
-            F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)), lambda whole: F.concat(
-                F.array(_template(F.xxhash64(n, whole), needed(t))),
-                F.transform(each, lambda one, i: _template(F.xxhash64(n, i, whole.bitwiseXOR(one)),
-                                                           F.lit(MIN_TEXTS_FEW_WORDS))))))
+            F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)), lambda whole: F.transform(
+                each, lambda one, i: _template(F.xxhash64(n, i, whole.bitwiseXOR(one)), MIN_TEXTS_DIFFERING))))
 
     def halves(t: Column) -> Column:
         n = F.size(t)
         half = F.ceil((n - LEADING_TOKENS) / 2).cast("int")
         parts = F.array(F.slice(t, 1, LEADING_TOKENS), F.slice(t, LEADING_TOKENS + 1, half),
                         F.slice(t, half + LEADING_TOKENS + 1, n))
-        return bound(parts, lambda parts: bound(F.transform(parts, lambda p: F.xxhash64(p)), lambda keys: F.array(
-            _template(F.xxhash64(n, F.lit(1), keys[0], keys[1]), needed(parts[0], parts[1])),
-            _template(F.xxhash64(n, F.lit(2), keys[0], keys[2]), needed(parts[0], parts[2])),
-            _template(F.xxhash64(n, F.lit(3), keys[1], keys[2]), F.lit(MIN_TEXTS_FEW_WORDS)))))
+        part = lambda p: F.struct(F.xxhash64(p).alias("key"), F.size(F.array_remove(p, _VARIABLE)).alias("words"))
+
+        def without(parts: Column, left_out: int, needed: int) -> Column:
+            a, b = (parts[i] for i in range(3) if i != left_out)
+            return F.when(a["words"] + b["words"] >= MIN_TOKENS,
+                          _template(F.xxhash64(n, F.lit(3 - left_out), a["key"], b["key"]), needed))
+
+        return bound(F.transform(parts, part), lambda p: F.array_compact(F.array(
+            without(p, 2, MIN_TEXTS), without(p, 1, MIN_TEXTS), without(p, 0, MIN_TEXTS_DIFFERING))))
+
+    def few_words(t: Column) -> Column:
+        lettered = F.array_join(t, " ").rlike(r"\p{L}")
+        # 'Page 7' is a template, a row of figures with a name is not.
+        agreeing = F.when(2 * F.size(F.array_remove(t, _VARIABLE)) >= F.size(t), t).otherwise(tokens_of(line))
+        return F.when(lettered, F.array(equal(agreeing, MIN_TEXTS_SHORT))).otherwise(F.array().cast(_TEMPLATES))
 
     def leaves(t: Column) -> Column:
-        n = F.size(t)
-        return (F.when(n >= HALVED_FROM, halves(t))
-                .when(n >= MIN_TOKENS, differing_in_one(t))
-                .when(F.array_join(t, " ").rlike(r"\p{L}"),
-                      F.array(_template(F.xxhash64(n, t), F.lit(MIN_TEXTS_SHORT))))
-                .otherwise(F.array().cast(_TEMPLATES)))
+        words = F.size(F.array_remove(t, _VARIABLE))
+        return (F.when(F.size(t) >= HALVED_FROM, F.when(_is_code(line), F.array(equal(tokens_of(line), MIN_TEXTS)))
+                       .otherwise(bound(halves(t), lambda h: F.when(F.size(h) > 0, h).otherwise(few_words(t)))))
+                .when(words < MIN_TOKENS, few_words(t))
+                .when(_is_code(line), F.array(equal(tokens_of(line), MIN_TEXTS)))
+                .otherwise(F.concat(F.array(equal(t, MIN_TEXTS)), differing_in_one(t))))
 
-    return bound(tokens, leaves)
+    return bound(tokens_of(masked), leaves)
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(text_key, dropped): line numbers of each distinct text whose template recurs.
 
     A template recurs when it occurs in as many different texts as it needs;
-    exact copies of a text count once.  The text of the smallest ``doc_id`` keeps
-    its lines, so a passage stays in the corpus once.
+    exact copies of a text count once.  Each line joins one recurring template,
+    that of the most texts.  The text of the smallest ``doc_id`` among a
+    template's own lines keeps them, so every dropped line has a line of its
+    template that stays.
     """
     lines = docs.where("text IS NOT NULL").select(
         "doc_id", F.unhex(F.md5("text")).alias("text_key"),
         F.posexplode(F.split("text", "\n")).alias("line", "content"))
     keyed = stored(lines.select("doc_id", "text_key", "line", F.inline(_templates(F.col("content")))),
                    "line-templates")
-    # Stored, so that the join below has plain shuffles on both sides and Spark can split a hot template.
-    recurring = stored(keyed.groupBy("template", "needed", "text_key").agg(F.min("doc_id").alias("doc_id"))
-                       .groupBy("template", "needed").agg(F.count("*").alias("texts"),
-                                                F.min(F.struct("doc_id", "text_key")).alias("first"))
-                       .where(F.col("texts") >= F.col("needed"))
-                       .select("template", F.col("first.text_key").alias("kept_in")), "recurring-templates")
-    return (keyed.join(recurring, "template").where("text_key <> kept_in")
-            .groupBy("text_key").agg(F.collect_set("line").alias("dropped")))
+    # Stored, so that the joins below have plain shuffles on both sides and Spark can split a hot template.
+    recurring = stored(keyed.select("template", "needed", "text_key").distinct()
+                       .groupBy("template", "needed").agg(F.count("*").alias("texts"))
+                       .where(F.col("texts") >= F.col("needed")).select("template", "texts"), "recurring-templates")
+    chosen = stored(keyed.join(recurring, "template").groupBy("text_key", "line").agg(
+        F.max(F.struct("texts", "template"))["template"].alias("template"), F.min("doc_id").alias("doc_id")),
+        "chosen-templates")
+    kept = stored(chosen.groupBy("template").agg(F.min(F.struct("doc_id", "text_key"))["text_key"].alias("kept_in")),
+                  "kept-templates")
+    return (chosen.join(kept, "template").where("text_key <> kept_in")
+            .groupBy("text_key").agg(F.collect_list("line").alias("dropped")))
 
 
 def without_recurring_lines(docs: DataFrame, counts: bool = False) -> DataFrame:
