@@ -75,18 +75,35 @@ def test_windows_of_a_crowded_anchor_meet_apart():
     assert inside == [False] * (len(passage.encode()) - LENGTH + 1)
 
 
-def test_merged_shards_group_equal_strings():
-    shards = [[prose(1).encode()[:90], prose(2).encode()[:80]], [prose(1).encode()[20:95]], [b"a" * 70, b"ba" * 40]]
-    joined = b"".join(s + b"\xff" for shard in shards for s in shard)
+def grouped(shards):
     place, interval = equal_strings(shards)
     groups = {}
     for at, group in zip(place.tolist(), interval.tolist()):
         groups.setdefault(group, []).append(at)
+    return sorted(map(sorted, groups.values()))
+
+
+def test_merge_reads_the_transforms_in_their_order(monkeypatch):
+    shards = [[prose(1).encode()[:300]], [prose(1).encode()[100:400], prose(2).encode()[:80]]]
+    right, sorted_transform = grouped(shards), repeated_text._transform
+
+    def in_text_order(strings):
+        places, transform = sorted_transform(strings)
+        back = np.argsort(places)
+        return places[back], transform[back]
+
+    monkeypatch.setattr(repeated_text, "_transform", in_text_order)
+    assert len(right) == 151 and grouped(shards) != right
+
+
+def test_merged_shards_group_equal_strings():
+    shards = [[prose(1).encode()[:90], prose(2).encode()[:80]], [prose(1).encode()[20:95]], [b"a" * 70, b"ba" * 40]]
+    joined = b"".join(s + b"\xff" for shard in shards for s in shard)
     strings = {}
     for at in range(len(joined) - LENGTH + 1):
         if b"\xff" not in joined[at:at + LENGTH]:
             strings.setdefault(joined[at:at + LENGTH], []).append(at)
-    assert sorted(map(sorted, groups.values())) == sorted(p for p in strings.values() if len(p) > 1)
+    assert grouped(shards) == sorted(p for p in strings.values() if len(p) > 1)
 
 
 def test_no_documents(spark):

@@ -3,9 +3,10 @@
 Text that may repeat is cut at content-defined anchors, so that equal 50-byte
 strings always lie in pieces with the same anchor.  Pieces meet by anchor; each
 shard of them gets its own Burrows-Wheeler transform.  The transforms are
-merged by refining their interleaving one symbol at a time, which also shows
-how far neighbours agree: after 50 steps, equal strings form intervals.  No
-suffix is sorted again for the merge.
+merged by refining their interleaving one symbol at a time.  A border between
+neighbours that appears at step k means k - 1 symbols in common, so after 50
+steps equal strings form intervals.  The merge reads the transforms in their
+own order and never sorts suffixes again.
 
 A passage with ever new surroundings gives its anchor a new piece each time.
 Pieces of such crowded anchors are cut further into single 50-byte windows,
@@ -31,6 +32,8 @@ _SHARD_BYTES = 1 << 20
 #: Pieces that may meet at one anchor, about one shard; with more, their windows meet one by one.
 CROWDED = 1 << 14
 _KEY_ANCHOR = (1 << 24) - 1
+#: A window's place in its piece; the bits above it hold the piece's check.
+_START_BITS = 8
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -85,10 +88,10 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text[runs], at[runs], lengths, anchor[runs]
 
 
-def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(places, previous symbols, rank before) of the joined strings' suffixes in order; symbol 0 ends each string.
+def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(places, transform): the joined strings' suffixes in order, and the symbol before each.
 
-    ``rank before`` is the rank of the suffix one symbol longer.
+    Symbol 0 ends each string.
     """
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
@@ -111,9 +114,18 @@ def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         rank = joined(rank + 1, size, times, bits)
         size *= times
     places = np.argsort(rank, kind="stable")
-    ranks = np.empty(n, np.int64)
-    ranks[places] = np.arange(n)
-    return places, symbols[places - 1], ranks[places - 1]
+    return places, symbols[places - 1]
+
+
+def _longer(transform: np.ndarray) -> np.ndarray:
+    """For each suffix of a transform the rank of the suffix one symbol longer.
+
+    Suffixes with the same symbol before them keep their order when it is put
+    in front, so the order of the transform alone tells the ranks.
+    """
+    ranks = np.empty(len(transform), np.int64)
+    ranks[np.argsort(transform.astype(np.uint16), kind="stable")] = np.arange(len(transform))
+    return ranks
 
 
 def equal_strings(shards: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +141,7 @@ def equal_strings(shards: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.cumsum([0, *(len(m[0]) for m in made)])
     places = np.concatenate([m[0] + o for m, o in zip(made, offsets)])
     # The previous symbol and the longer suffix lie in one number, so that a step looks up once.
-    before = np.concatenate([(m[2] + o) << 9 | m[1] for m, o in zip(made, offsets)])
+    before = np.concatenate([(_longer(m[1]) + o) << 9 | m[1] for m, o in zip(made, offsets)])
     lengths = np.fromiter((len(s) + 1 for strings in shards for s in strings), np.int64)
     inside = np.arange(len(places)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     suffix = np.flatnonzero(inside[places] >= LENGTH)
@@ -196,15 +208,19 @@ def _first_owners(group: pa.Table) -> pa.Table:
     # A document that is the first itself, with no other in its block, has nothing to remove.
     matters = (least[rows] < group["doc"].to_numpy()[asked]) | ~group["alone"].to_numpy()[asked]
     rows, asked = rows[matters], asked[matters]
-    keys = np.fromiter(map(_piece_key, distinct, anchor.tolist()), np.int64, len(distinct))
+    keys, checks = _piece_keys(distinct, anchor)
     return pa.table({"block": group["block"].to_numpy()[asked], "piece": keys[place[asked]],
-                     "start": start[rows], "windows": count[rows], "least": least[rows],
+                     "start": start[rows] | checks[place[asked]] << _START_BITS, "windows": count[rows], "least": least[rows],
                      "single": single[place[asked]]})
 
 
-def _piece_key(piece: bytes, anchor: int) -> int:
-    """A 64-bit hash of a piece that ends in bits of its anchor, by which most other pieces are ruled out."""
-    return (xxhash.xxh64_intdigest(piece) & ~_KEY_ANCHOR | anchor & _KEY_ANCHOR) - (1 << 63)
+def _piece_keys(found: list[bytes], anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, check) of each piece: its 64-bit hash, the lower bits in ``check``.
+
+    The key ends in bits of the anchor instead, by which most other pieces are ruled out.
+    """
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64)
+    return hashes & ~_KEY_ANCHOR | anchor & _KEY_ANCHOR, hashes & _KEY_ANCHOR
 
 
 def _chunks(table: pa.Table):
@@ -324,7 +340,8 @@ def _cut(block: pa.Table, answers: pa.Table) -> pa.Table:
                 more.add(key)
                 least[key] = min(known, doc)
     return pa.table({"block": pa.array([block["block"][0].as_py()] * len(least) if least else [], pa.int64()),
-                     "anchor": pa.array([a for a, _ in least], pa.int64()),
+                     # Half of an anchor brings pieces together as well, and takes less to send.
+                     "anchor": pa.array([a & 0xFFFFFFFF for a, _ in least], pa.int64()),
                      "piece": pa.array([p for _, p in least], pa.binary()), "doc": pa.array(least.values(), pa.int64()),
                      "alone": pa.array([k not in more for k in least], pa.bool_()),
                      "single": pa.array(np.isin(np.fromiter((a for a, _ in least), np.int64, len(least)), crowded))})
@@ -351,15 +368,15 @@ def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
         cut = crowded[found[3] & _KEY_ANCHOR]
         text, start, size, anchor = map(np.concatenate, zip(found, _single_windows(*found, cut))) if cut.any() else found
         if len(text):
-            own = np.fromiter(map(_piece_key, (joined[a:b] for a, b in zip(
-                start.tolist(), (start + size + LENGTH - 1).tolist())), anchor.tolist()), np.int64, len(text))
+            own, check = _piece_keys([joined[a:b] for a, b in zip(
+                start.tolist(), (start + size + LENGTH - 1).tolist())], anchor)
             place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
             hit = np.flatnonzero(keys[place] == own)
             times = count[place[hit]]
             row = np.repeat(first[place[hit]], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             piece = np.repeat(hit, times)
-            smaller = least[row] < docs[text[piece]]
-            begin = start[piece[smaller]] + at[row[smaller]]
+            smaller = (least[row] < docs[text[piece]]) & (at[row] >> _START_BITS == check[piece])
+            begin = start[piece[smaller]] + (at[row[smaller]] & (1 << _START_BITS) - 1)
             edge += np.bincount(begin, minlength=len(edge))
             edge -= np.bincount(begin + windows[row[smaller]] + LENGTH - 1, minlength=len(edge))
         gone = np.cumsum(edge[:-1]) > 0
