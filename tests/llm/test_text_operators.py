@@ -142,6 +142,29 @@ def test_leaks_equal_full_alignment(spark):
     assert decontamination.contaminated_passages(documents(spark, []), benchmark.where("false")).count() == 0
 
 
+def test_short_passages_and_long_texts(spark):
+    long = words(400, 900)
+    copied = " ".join(long[500:560])
+    items = [(1, "Yes no"), (2, copied), (3, " "), (4, None), (5, "a"), (6, copied[:200] + copied[204:])]
+    texts = [" ".join(long), "well, YES\nno!", "they say yes  no more", "yes", "b a c", "abc"]
+    docs = documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
+    got = decontamination.contaminated_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): (r.edits, r.found_end) for r in got.collect()}
+    end = len(decontamination.normalized(" ".join(long[:560]).encode()))
+    size = lambda text: len(decontamination.normalized(text.encode()))
+    assert found.pop((0, 6))[0] == size(copied) - size(items[5][1])
+    assert found == {(0, 2): (0, end), (2, 1): (0, 15), (4, 5): (0, 3)}
+
+
+def test_slices_find_what_the_whole_text_holds(monkeypatch):
+    long = words(400, 900)
+    passages = decontamination.Passages([(i, " ".join(long[i:i + 40]).encode()) for i in (0, 77, 500, 860)])
+    text = decontamination.normalized(" ".join(long).encode())
+    whole = passages.find(text)
+    monkeypatch.setattr(decontamination, "SLICE_BYTES", 300)
+    assert len(whole) == 4 and passages.find(text) == whole
+
+
 def test_tokens_equal_the_library(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
     more = ["don't  stop\r\n ok", "中文 текст 😀 ä", "the" * 400, "1²x ½", "\x1c\x85 x"]
@@ -204,6 +227,14 @@ def test_secrets_and_their_owners(spark):
     assert secrets.scan_secrets(documents(spark, [])).count() == 0
 
 
+def test_secrets_of_a_text_with_many_matches(spark):
+    # Made-up credentials, a hundred thousand in one text.
+    text = " ".join(f"token={i:08d} {i:x}Zz9abcdefghijklmnop" for i in range(50_000))
+    row = secrets.scan_secrets(documents(spark, [(1, text, "one", None, None)])).first()
+    assert [(s.start, s.end, s.kind) for s in row.base] == plain_secrets(text)
+    assert len(row.base) == len(row.added) == 50_000 and text[row.added[-1].start:] == row.added[-1].value
+
+
 @pytest.mark.parametrize("word", ["aaaaaaa", "ababab" * 60, "thethe", "é" * 300])
 def test_exact_merging_of_short_and_long_words_agree(word):
     encoder = bpe.Encoder(bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)))

@@ -23,6 +23,8 @@ Q = 8
 EDIT_RATE = 0.08
 #: Benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 8 << 20
+#: Longer texts are searched in slices that overlap by the longest copy.
+SLICE_BYTES = 1 << 18
 _FILTER_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,8 +74,13 @@ class Passages:
     """A block of benchmark passages with an index of their q-grams."""
 
     def __init__(self, items: list[tuple[object, bytes]]):
+        # Passages without a whole q-gram stand last and are searched for as they are.
+        items = sorted(items, key=lambda item: len(item[1]) < Q)
         self.ids = [i for i, _ in items]
-        self.texts = [t for _, t in items]
+        self.short = {p: b" " + t + b" " for p, (_, t) in enumerate(items) if len(t) < Q}
+        self.texts = [t for _, t in items if len(t) >= Q]
+        if not self.texts:
+            return
         lengths = np.array([len(t) for t in self.texts])
         self.budget = np.array([edit_budget(n) for n in lengths])
         self.needed = lengths + 1 - Q * (self.budget + 1)
@@ -87,6 +94,7 @@ class Passages:
         self.seen[self._slot(self.keys)] = True
         # Bands as wide as the largest budget of the block's passages, at least a few words.
         self.band = max(32, int(self.budget.max()))
+        self.longest_copy = int((lengths + self.budget).max()) + self.band
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
@@ -124,6 +132,16 @@ class Passages:
 
     def find(self, text: bytes) -> dict[int, tuple[int, int]]:
         """passage: (edits, end) of its best copy in a normalised text, within the budget."""
+        found: dict[int, tuple[int, int]] = {}
+        for p, words in self.short.items():
+            if (at := b" ".join((b"", text, b"")).find(words)) >= 0:
+                found[p] = 0, at + len(words) - 2
+        for start in range(0, len(text), SLICE_BYTES) if self.texts else ():
+            for p, (edits, end) in self._find(text[start:start + SLICE_BYTES + self.longest_copy]).items():
+                found[p] = min(found.get(p, (edits, start + end)), (edits, start + end))
+        return found
+
+    def _find(self, text: bytes) -> dict[int, tuple[int, int]]:
         found: dict[int, tuple[int, int]] = {}
         for p, diagonal in self._bands(text):
             if p in found and found[p][0] == 0:
@@ -144,7 +162,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, bytes]]]:
     block, size = [], 0
     for item, text in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         passage = normalized(text.encode("utf-8"))
-        if len(passage) < Q:
+        if not passage:
             continue
         if block and size + len(passage) > BLOCK_BYTES:
             yield block
@@ -161,7 +179,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts are compared without case and with single spaces; ``found_end`` is the
     place in the normalised text, in bytes, where the best copy ends.  The
     documents are read once for each block of the benchmark.  Null texts match
-    nothing, passages of fewer than ``Q`` bytes are too short to tell, and
+    nothing, passages of fewer than ``Q`` bytes only their own whole words, and
     repeated rows give repeated results.  Other columns are ignored.
     """
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),

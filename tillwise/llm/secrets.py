@@ -7,7 +7,7 @@ of the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import documents, stored
@@ -25,26 +25,20 @@ OTHER_PATTERN = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"
 EXAMPLE_OWNERS = 3
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Array of (start, rank, end, kind, value) of one pattern's leftmost matches, in code points."""
+_MATCHES = "array<struct<rank:int,kind:string,at:int,gap:int,size:int,value:string>>"
+
+
+def _matches(text: Column, rank: int, kind: str, pattern: str, group: int) -> Column:
+    """Array of one pattern's leftmost matches, each with the length of the text since the match before."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pieces = F.arrays_zip(matches.alias("match"), F.slice(between, 1, F.size(matches)).alias("gap"))
-    nothing = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,rank:int,end:int,kind:string,"
-                     "value:string>>) AS found)")
-
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["match"])
-        value = F.regexp_extract(piece["match"], pattern, group) if group else piece["match"]
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-            F.lit(kind).alias("kind"), value.alias("value")))).alias("found"))
-
-    found = F.aggregate(pieces, nothing, add, lambda state: state["found"])
-    enough = F.filter(found, lambda s: F.length(s["value"]) >= least)
+    found = F.transform(pieces, lambda piece, i: F.struct(
+        F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), i.alias("at"), F.length(piece["gap"]).alias("gap"),
+        F.length(piece["match"]).alias("size"),
+        (F.regexp_extract(piece["match"], pattern, group) if group else piece["match"]).alias("value")))
     # Most texts have no match, and one scan settles that.
-    return F.when(text.rlike(pattern), enough).otherwise(nothing["found"])
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_MATCHES))
 
 
 def _listed(spans: Column) -> Column:
@@ -52,20 +46,38 @@ def _listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _row_key(docs: DataFrame, owner: str, repository: str) -> Column:
+    """Equal for equal rows."""
+    return F.xxhash64("doc_id", "text", F.col(owner), F.col(repository)).alias("row_key")
+
+
 def find_candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
-    """Base secrets and other candidates of every text, with a key for equal rows."""
+    """One row for each base secret and other candidate of every distinct row of ``docs``.
+
+    Places are running sums over a row's matches, so a text with a million
+    matches takes no longer for each than one with few.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.array_sort(F.concat(*(_spans(text, kind, rank, *rule)
-                                   for rank, (kind, rule) in enumerate(BASE_KINDS.items()))))
-    other = _spans(text, OTHER_KIND, len(BASE_KINDS), OTHER_PATTERN, 0, 20)
-    return (docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
-                        F.col(repository).cast("string").alias("repository"),
-                        F.xxhash64("doc_id", "text", F.col(owner), F.col(repository)).alias("row_key"),
-                        base.alias("base"), other.alias("other"))
-            .withColumn("other", F.filter("other", lambda o: o["value"].rlike("[0-9]")
-                                          & o["value"].rlike("[A-Za-z]")
-                                          & ~F.exists("base", lambda b: (b["start"] < o["end"])
-                                                      & (o["start"] < b["end"])))))
+    kinds = [*((kind, *rule) for kind, rule in BASE_KINDS.items()), (OTHER_KIND, OTHER_PATTERN, 0, 20)]
+    found = docs.select(
+        _row_key(docs, owner, repository), F.col(owner).cast("string").alias("owner"),
+        F.col(repository).cast("string").alias("repository"),
+        F.inline(F.concat(*(_matches(text, rank, *rule[:3]) for rank, rule in enumerate(kinds))))).distinct()
+    so_far = Window.partitionBy("row_key", "rank").orderBy("at")
+    spans = found.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).withColumn(
+        "start", F.col("end") - F.col("size"))
+    least = F.element_at(F.array(*(F.lit(rule[3]) for rule in kinds)), F.col("rank") + 1)
+    is_base = F.col("rank") < len(BASE_KINDS)
+    # A string that overlaps a base secret is part of it, whether that starts before or after.
+    beside = Window.partitionBy("row_key").orderBy("start", "rank")
+    before = F.max(F.when(is_base, F.col("end"))).over(beside.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(is_base, F.col("start"))).over(beside.rowsBetween(1, Window.unboundedFollowing))
+    apart = F.coalesce(before <= F.col("start"), F.lit(True)) & F.coalesce(after >= F.col("end"), F.lit(True))
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    return (spans.where(F.length("value") >= least).withColumn("apart", is_base | apart)
+            .where(F.col("apart") & (is_base | mixed))
+            .select("row_key", "owner", "repository", F.struct("start", "rank", "end", "kind", "value").alias("span"),
+                    F.sha2("value", 256).alias("secret")))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -85,20 +97,20 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     count as empty and have no spans; a missing owner or repository counts as
     one of its own; repeated rows get equal results.
     """
-    found = stored(find_candidates(docs, owner, repository), "secret-candidates")
-    candidates = found.select("row_key", "owner", "repository",
-                              F.explode(F.concat("base", "other")).alias("span")).withColumn(
-        "secret", F.sha2(F.col("span.value"), 256))
-    live = F.col("owners") == 1
-    judged = (candidates.join(ownership(candidates), "secret")
-              .groupBy("row_key").agg(
-                  F.collect_set(F.when(live & (F.col("span.kind") == OTHER_KIND), F.col("span"))).alias("added"),
-                  F.size(F.collect_set(F.when(live, F.col("span")))).alias("n_live"),
-                  F.size(F.collect_set(F.when(F.col("owners") >= EXAMPLE_OWNERS, F.col("span")))).alias("n_example")))
-    return found.join(judged, "row_key", "left").select(
-        "doc_id", "base", F.coalesce("added", F.slice("base", 1, 0)).alias("added"),
-        F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
-        F.coalesce("n_example", F.lit(0)).cast("long").alias("n_example"))
+    candidates = stored(find_candidates(docs, owner, repository), "secret-candidates")
+    # Stored, so that the join has plain shuffles on both sides and Spark can split a widely copied secret.
+    owned = stored(ownership(candidates), "secret-owners")
+    live, is_base = F.col("owners") == 1, F.col("span.rank") < len(BASE_KINDS)
+    judged = (candidates.join(owned, "secret").groupBy("row_key").agg(
+        F.array_sort(F.collect_list(F.when(is_base, F.col("span")))).alias("base"),
+        F.array_sort(F.collect_list(F.when(live & ~is_base, F.col("span")))).alias("added"),
+        F.count(F.when(live, 1)).alias("n_live"),
+        F.count(F.when(F.col("owners") >= EXAMPLE_OWNERS, 1)).alias("n_example")))
+    none = F.array().cast(judged.schema["base"].dataType)
+    return (docs.select("doc_id", _row_key(docs, owner, repository)).join(judged, "row_key", "left")
+            .select("doc_id", F.coalesce("base", none).alias("base"), F.coalesce("added", none).alias("added"),
+                    F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
+                    F.coalesce("n_example", F.lit(0)).cast("long").alias("n_example")))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
