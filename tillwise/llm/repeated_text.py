@@ -393,6 +393,29 @@ def _remove(block: pa.Table, runs: pa.Table) -> pa.Table:
                                                          (pa.int64(), pa.int64(), pa.int64(), pa.binary()))})
 
 
+# Each column of a shuffled row costs some bytes even if it hardly varies, so small numbers travel in one.
+_PIECE_BITS = (("anchor", 32), ("single", 1), ("alone", 1), ("block", 29))
+_RUN_BITS = (("start", 32), ("windows", 6), ("single", 1))
+
+
+def _in_one(table: pa.Table, bits: tuple[tuple[str, int], ...]) -> pa.Table:
+    """The table with the named columns as the bits of one, ``small``, the first one lowest."""
+    small, shift = np.zeros(table.num_rows, np.int64), 0
+    for name, size in bits:
+        small |= table[name].to_numpy().astype(np.int64) << shift
+        shift += size
+    return table.drop_columns([name for name, _ in bits]).add_column(0, "small", pa.array(small))
+
+
+def _apart(table: pa.Table, bits: tuple[tuple[str, int], ...]) -> pa.Table:
+    small = table["small"].to_numpy()
+    for name, size in bits:
+        values = small & (1 << size) - 1
+        table = table.append_column(name, pa.array(values.astype(bool) if size == 1 else values))
+        small = small >> size
+    return table
+
+
 def without_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): whole texts without what a smaller document has.
 
@@ -412,13 +435,16 @@ def without_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
                .groupBy("part").applyInArrow(lambda part: _shared_anchors(part, crowded),
                                              "block long, anchors binary, crowded binary"))
     met = grouped.cogroup(answers.groupBy("block")).applyInArrow(
-        _cut, "block long, anchor long, piece binary, doc long, alone boolean, single boolean")
-    meeting = F.when(F.col("single"), F.xxhash64("piece")).otherwise(F.xxhash64("anchor"))
+        lambda block, own: _in_one(_cut(block, own), _PIECE_BITS), "small long, piece binary, doc long")
+    single = F.col("small").bitwiseAND(F.lit(1 << 32)) != 0
+    meeting = F.when(single, F.xxhash64("piece")).otherwise(
+        F.xxhash64(F.col("small").bitwiseAND(F.lit((1 << 32) - 1))))
     runs = met.groupBy(F.pmod(meeting, F.lit(8 * n_blocks)).alias("part")).applyInArrow(
-        _first_owners, "block long, piece long, start long, windows long, least long, single boolean")
+        lambda part: _in_one(_first_owners(_apart(part, _PIECE_BITS)), _RUN_BITS),
+        "small long, block long, piece long, least long")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return grouped.cogroup(runs.groupBy("block")).applyInArrow(
-        _remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        lambda block, own: _remove(block, _apart(own, _RUN_BITS)), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
