@@ -19,6 +19,7 @@ from tillwise.plans import as_of, month_end
 from tillwise.schemas import SALES_LINES
 from tillwise.sinks import TEXT_OPTIONS, count_rows, month_path, read_month, write_group_files, write_month
 from tillwise.sources import read_pos_tables
+from tillwise.sources.till_database import TillDatabase, till_tables
 
 
 @pytest.fixture(scope="module")
@@ -266,3 +267,26 @@ def test_rerun_hourly_report_drops_groups_that_no_longer_occur(spark, tmp_path):
     write_group_files(spark.createDataFrame(rows[:1], schema), path, groups, ("hour",))
     assert count_rows(spark, path, "csv") == 1
     assert os.listdir(os.path.join(path, "day_group=Friday")) == ["order_type=Alacarte"]
+
+
+def test_run_from_database_frames_equals_the_run_from_tables(spark, folder):
+    tables = read_pos_tables(spark, folder)
+    databases = {}
+    for name in ("pos_main", "pos_legacy"):
+        own = F.col("source_db") == name
+        lines = tables.order_lines.where(own).distinct().withColumnRenamed("line_ts", "OrderDateTime")
+        headers = (tables.order_headers.where(own).distinct().withColumnRenamed("order_ts", "orderdatetime")
+                   .withColumnRenamed("order_type_code", "OrderType").withColumn("Till", F.lit(1)))
+        databases[name] = TillDatabase(lines.drop("line_id", "synced_at"), headers, tables.branches)
+    for month in (6, 7):
+        given, own = _fresh(), _fresh()
+        want = month_end.month_end_run(spark, folder, 2023, month, given).collect()
+        got = month_end.month_end_run_from_databases(spark, databases, folder, 2023, month, own).collect()
+        assert got == want
+        for report in [r.report for r in want if r.report != "hourly_visitors"]:
+            assert_same_rows(*([tuple(r) for r in spark.read.parquet(month_path(f"{root}/{report}", 2023, month)).collect()]
+                               for root in (own, given)))
+    twice = {"a": databases["pos_main"]._replace(lines=databases["pos_main"].lines.unionAll(databases["pos_main"].lines))}
+    one, two = (till_tables(d, "a", extract.month_window(2023, 6))[0].distinct().count()
+                for d in (databases["pos_main"], twice["a"]))
+    assert two == 2 * one > 0

@@ -58,6 +58,19 @@ def test_clean_lines_are_stored_once(growing):
     assert_same_rows(got["clean_order_lines"], _rows(lines.distinct()))
 
 
+def test_a_batch_reads_only_its_own_months(spark, growing):
+    out = f"{growing[3]}/out/clean_order_lines"
+    one = sj.stored_lines(spark, out, ["2023-06"], before=100)
+    files = {f.rpartition("line_month=")[2].split("/")[0] for f in read_files(one)}
+    assert files == {"2023-06"} and one.count() == growing[1].distinct().where(
+        "line_ts >= '2023-06-01' AND line_ts < '2023-07-01'").count() > 0
+
+
+def read_files(frame):
+    """The files that a scan reads once folders are skipped."""
+    return [r[0] for r in frame.select(F.input_file_name()).distinct().collect()]
+
+
 def test_sales_lines_do_not_depend_on_arrival(spark, growing):
     assert_same_rows(got := growing[-1]["sales_lines"], _rows(jobs.sales_lines(spark, growing[0])))
     assert len(got) > 4000

@@ -1,8 +1,7 @@
 """Rename sold products, attach product and store attributes, and gate unknown products.
 
-The three lookups are broadcast hash joins on the case-folded key (the maps are
-bounded and checked before they are broadcast), so the lines are never
-shuffled and keep their partitioning by check.
+The three lookups join on the case-folded key.  Spark broadcasts the sheets as
+long as their files are small, so the lines keep their partitioning by check.
 """
 
 from __future__ import annotations

@@ -46,6 +46,7 @@ from tillwise.sinks import (
 from tillwise.sources import PosTables, read_pos_tables
 from tillwise.sources.jdbc import union_sources
 from tillwise.sources.sales_files import read_sales_text
+from tillwise.sources.till_database import TillDatabase, till_tables
 
 # Written reports and the keys their rows are ordered by (the party-size rows
 # keep their label order).
@@ -232,6 +233,20 @@ def chain_month_end_run(spark: SparkSession, folder: str, year: int = 2023, mont
                                  "report string, row_count bigint, sales double")
 
 
+def month_end_run_from_databases(spark: SparkSession, databases: dict[str, TillDatabase], folder: str,
+                                 year: int = 2023, month: int = 6, output_dir: str | None = None) -> DataFrame:
+    """The month-end run fed by any number of till databases, each in its own table layout.
+
+    Lines meet only the headers and branches of their own database.  ``folder``
+    holds the mapping sheets; each database gives its lines of the month's window.
+    """
+    root = _root(spark, output_dir, "month_end_databases", folder)
+    window = extract.month_window(year, month)
+    lines = union_sources(*(extract.monthly_extract(*till_tables(tables, name, window), year, month)
+                            for name, tables in databases.items()))
+    return month_reports(spark, _saved(lines, root, year, month), read_pos_tables(spark, folder), year, month, root)
+
+
 def product_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The product mix of every business month in one pass; unknown products block no month."""
     tables = read_pos_tables(spark, folder)

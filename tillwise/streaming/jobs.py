@@ -47,13 +47,24 @@ def _price(lines: DataFrame, tables: PosTables) -> DataFrame:
         *PRICED_LINES.fieldNames())
 
 
+LINES_BY_MONTH = T.StructType([*ORDER_LINES.fields, T.StructField("line_month", T.StringType())])
+
+
+def stored_lines(spark: SparkSession, out: str, months: list[str], before: int) -> DataFrame:
+    """The lines of the given months that batches below ``before`` have stored."""
+    return read_batches(spark, f"{out}/lines", LINES_BY_MONTH, before=before).where(
+        F.col("line_month").isin(months)).drop("line_month")
+
+
 def store_new_lines(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     """Store the lines of a batch that no earlier batch has, and return them."""
     spark = batch.sparkSession
-    known = read_batches(spark, f"{out}/lines", ORDER_LINES, before=batch_id).select(*LINE_KEY)
-    write_batch(batch.dropDuplicates(LINE_KEY).join(known, LINE_KEY, "left_anti").select(
-        *ORDER_LINES.fieldNames()), f"{out}/lines", batch_id)
-    return spark.read.schema(ORDER_LINES).parquet(f"{out}/lines/batch_id={batch_id}")
+    dated = batch.withColumn("line_month", F.date_format("line_ts", "yyyy-MM"))
+    months = [r[0] for r in dated.select("line_month").distinct().collect()]
+    known = stored_lines(spark, out, months, batch_id).select(*LINE_KEY)
+    write_batch(dated.dropDuplicates(LINE_KEY).join(known, LINE_KEY, "left_anti").select(
+        *LINES_BY_MONTH.fieldNames()), f"{out}/lines", batch_id, by=("line_month",))
+    return spark.read.schema(LINES_BY_MONTH).parquet(f"{out}/lines/batch_id={batch_id}").drop("line_month")
 
 
 def price_new_lines(fresh: DataFrame, batch_id: int, out: str, tables: PosTables) -> DataFrame:
@@ -111,7 +122,7 @@ def stream_clean_order_lines(spark: SparkSession, folder: str, output_dir: str |
     """Synced order lines landed once each in a clean table."""
     out = _folder(spark, "clean_order_lines", folder, output_dir)
     run_stream(spark, folder, out, priced=False, lines=lines)
-    return read_batches(spark, f"{out}/lines", ORDER_LINES)
+    return read_batches(spark, f"{out}/lines", LINES_BY_MONTH).drop("line_month")
 
 
 def stream_sales_lines(spark: SparkSession, folder: str, output_dir: str | None = None,

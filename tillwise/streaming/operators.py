@@ -3,7 +3,9 @@
 Each micro-batch writes its rows to a folder named by its number, in overwrite
 mode.  A batch replayed after a restart rewrites the same folder, so its rows
 land exactly once.  Repeated lines are found by comparing line ids with those
-stored by earlier batches, so a line may arrive however late.
+stored by earlier batches, so a line may arrive however late.  Copies share
+their line time, so the stored lines are kept by month and only the months of
+a batch's own lines are read.
 """
 
 from __future__ import annotations
@@ -27,9 +29,13 @@ def order_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.load(path)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<n>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows to ``root/batch_id=<n>``, replacing a replayed batch.
+
+    ``by`` names columns to keep the rows apart by, so that later reads can skip folders.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+     .parquet(f"{root}/batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
