@@ -2,7 +2,7 @@
 
 Each check is an aggregate or a join that Spark plans; repeated sync copies
 are removed with a keys-only aggregate (copies collapse map-side before the
-shuffle), and small dimensions are broadcast only behind a size check.
+shuffle), and Spark broadcasts dimensions while their files are small.
 """
 
 from __future__ import annotations
