@@ -118,9 +118,9 @@ def _write_reports(spark: SparkSession, enriched: DataFrame, year: int, month: i
         }
         rows = []
         for name, frame in frames.items():
-            # Reports are small: one sorted file each, without a range shuffle.
+            # One sorted file each: only finished report rows meet in one task.
             keys = REPORT_ORDER[name]
-            ordered = frame.coalesce(1)
+            ordered = frame.repartition(1)
             if keys:
                 ordered = ordered.sortWithinPartitions(*keys)
             path = write_month(ordered, f"{root}/{name}", year, month)

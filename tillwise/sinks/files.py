@@ -34,7 +34,8 @@ def write_month(df: DataFrame, root: str, year: int, month: int, fmt: str = "par
                 single_file: bool = False) -> str:
     """Replace one month's folder of a table with ``df``; returns the folder."""
     path = month_path(root, year, month)
-    out = df.coalesce(1) if single_file else df
+    # Rows are brought together once they are computed, not computed in one task.
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
         writer = writer.options(**TEXT_OPTIONS)
