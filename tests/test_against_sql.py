@@ -32,8 +32,8 @@ def test_job_matches_sql(spark, name, folder):
         # A month with an unknown product must fail after saving the list.
         saved = {r[0] for r in spark.read.parquet(blocked.saved_to).collect()}
         _, unmatched = duckdb_rows(path, UNMATCHED_PRODUCTS_SQL)
-        assert name == "enrich_sales" and blocked.names
-        assert saved == set(blocked.names) <= {r[0] for r in unmatched}
+        assert name == "enrich_sales" and blocked.count == len(saved) > 0
+        assert saved <= {r[0] for r in unmatched}
         return
     assert df.columns == cols, f"{name}: columns {df.columns} vs {cols}"
     assert_same_rows([tuple(r) for r in df.collect()], expected, f"{name}@{folder}")

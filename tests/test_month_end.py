@@ -116,6 +116,35 @@ def test_backfill_resumes_without_duplicates(spark, folder):
                                       if (x[0], x[1]) == m) else 1 for m in months)
 
 
+def test_backfill_writes_what_single_runs_write_and_redoes_changed_months(spark, folder):
+    some = _copy_without(spark, folder, "order_lines", "line_ts < '2023-05-20' OR line_ts >= '2023-08-10'")
+    out = _fresh()
+    rows = sorted(tuple(r) for r in month_end.backfill_month_reports(spark, some, out).collect())
+    months = sorted({r[:2] for r in rows})
+    assert months == [(2023, m) for m in (5, 6, 7, 8)]
+    for year, month in months:
+        single = _fresh()
+        want = month_end.month_end_run(spark, some, year, month, single).collect()
+        assert sorted(r[2:] for r in rows if r[:2] == (year, month)) == sorted(map(tuple, want))
+        for report in [r.report for r in want]:
+            fmt = "csv" if report == "hourly_visitors" else "parquet"
+            got, ref = (spark.read.format(fmt).options(**TEXT_OPTIONS if fmt == "csv" else {}).load(
+                month_path(f"{root}/{report}", year, month)) for root in (out, single))
+            # A store mix of several months also has columns, all zero, for stores without sales in the month.
+            extra = [c for c in got.columns if c not in ref.columns]
+            assert report == "store_mix" or not extra
+            assert not extra or got.where(" OR ".join(f"`{c}` <> 0" for c in extra)).count() == 0
+            names = [f"`{c}`" for c in ref.columns]
+            assert_same_rows(*([tuple(r) for r in f.select(*names).collect()] for f in (got, ref)))
+    files = {m: sorted(os.listdir(month_path(f"{out}/extract_lines", *m))) for m in months}
+    more = _copy_without(spark, folder, "order_lines", "line_ts < '2023-05-20' OR line_ts >= '2023-08-11'")
+    again = sorted(tuple(r) for r in month_end.backfill_month_reports(spark, more, out).collect())
+    redone = {m for m in months if sorted(os.listdir(month_path(f"{out}/extract_lines", *m))) != files[m]}
+    assert redone == {(2023, 8)} and {r[:2] for r in again} == set(months)
+    fresh = month_end.backfill_month_reports(spark, more, _fresh()).collect()
+    assert again == sorted(tuple(r) for r in fresh)
+
+
 def test_export_run_counts_whole_export(spark, folder):
     out = _fresh()
     rows = {r["report"]: r["row_count"]

@@ -14,26 +14,31 @@ TYPE_COLUMNS = tuple(name for _, name in COUNTED_TYPES)
 CHECK_COLUMNS = ("check_id", *HEADER_FIELDS, *TYPE_COLUMNS, "sales")
 
 
-def checks(enriched: DataFrame, counted_types=COUNTED_TYPES, check_key: str = "check_id") -> DataFrame:
+def checks(enriched: DataFrame, counted_types=COUNTED_TYPES, check_key: str = "check_id",
+           by: tuple[str, ...] = ()) -> DataFrame:
     """One row per check: header, net sales and the quantity of each counted product type.
 
     The header fields come together from one line of the check, the smallest
     (store, order_type, business_date, hour, own_fr, region) tuple, so fields of
     conflicting lines never mix.  Sales cover every line, whatever its type.
     Enriched lines are already partitioned by check, so this needs no shuffle.
+    ``by`` names further columns, such as year and month, within which a check
+    number stands for one check.
     """
     # Hash-aggregate per check and header tuple first (almost always one
     # tuple per check), so the struct minimum, which Spark evaluates with a
     # sort-based aggregate, only sorts check-grain rows.
     types = [sum_if(F.col("product_type") == label, "quantity").alias(name)
              for label, name in counted_types]
-    per_header = enriched.groupBy(check_key, *HEADER_FIELDS).agg(
+    keys = [*by, check_key]
+    fields = [f for f in HEADER_FIELDS if f not in by]
+    per_header = enriched.groupBy(*keys, *fields).agg(
         *types, sum_double("sales").alias("sales"))
-    header = F.min(F.struct(*HEADER_FIELDS)).alias("header")
-    rolled = per_header.groupBy(check_key).agg(
+    header = F.min(F.struct(*fields)).alias("header")
+    rolled = per_header.groupBy(*keys).agg(
         header, *[F.sum(name).alias(name) for _, name in counted_types],
         F.sum("sales").alias("sales"))
-    return rolled.select(check_key, *[F.col(f"header.{f}").alias(f) for f in HEADER_FIELDS],
+    return rolled.select(*keys, *[F.col(f"header.{f}").alias(f) for f in fields],
                          *[name for _, name in counted_types], "sales")
 
 

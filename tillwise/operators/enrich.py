@@ -23,11 +23,11 @@ STORE_ATTRIBUTES = ("own_fr", "region")
 class UnmatchedProductsError(RuntimeError):
     """Raised when sold products are missing from the catalogue."""
 
-    def __init__(self, names: list[str], saved_to: str | None = None):
-        self.names = names
+    def __init__(self, count: int, saved_to: str | None = None):
+        self.count = count
         self.saved_to = saved_to
         where = f"; list saved to {saved_to}" if saved_to else ""
-        super().__init__(f"{len(names)} sold product names are not in the catalogue{where}")
+        super().__init__(f"{count} sold product names are not in the catalogue{where}")
 
 
 def rename_products(lines: DataFrame, alias_rules: DataFrame) -> DataFrame:
@@ -87,13 +87,17 @@ def require_catalogued(enriched: DataFrame, menu_catalog: DataFrame,
     """Return ``enriched`` if every product is catalogued, else save the list and raise.
 
     ``save_unmatched`` is called with the unmatched-name DataFrame before the
-    error is raised and may return where it was written.
+    error is raised and may return where it was written.  The error holds the
+    number of names, which tills may type in any number, not the names.
     """
-    names = [r["product"] for r in unmatched_products(enriched, menu_catalog).orderBy("product").collect()]
-    if not names:
-        return enriched
-    missing = enriched.sparkSession.createDataFrame([(n,) for n in names], "product string")
-    raise UnmatchedProductsError(names, save_unmatched(missing) if save_unmatched else None)
+    missing = unmatched_products(enriched, menu_catalog).persist()
+    try:
+        count = missing.count()
+        if not count:
+            return enriched
+        raise UnmatchedProductsError(count, save_unmatched(missing) if save_unmatched else None)
+    finally:
+        missing.unpersist()
 
 
 def product_alias_usage(enriched: DataFrame, alias_rules: DataFrame) -> DataFrame:

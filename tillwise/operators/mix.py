@@ -54,13 +54,14 @@ def product_mix(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 STORE_MIX_KEYS = ("product", "order_type", *PRODUCT_ATTRIBUTES)
 
 
-def store_product_sales(enriched: DataFrame) -> DataFrame:
+def store_product_sales(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Store mix in long form: per product, order type, attributes and store.
 
     Ownership is looked up from the store name, so it rides along as a
     grouping key without changing the groups (and keeps the aggregate hash-based).
+    ``by`` names further columns, such as year and month, to report apart.
     """
-    keys = ("product", "order_type", *PRODUCT_ATTRIBUTES, "store")
+    keys = (*by, "product", "order_type", *PRODUCT_ATTRIBUTES, "store")
     return (_classified(enriched, ("store",)).groupBy(*keys, "own_fr")
             .agg(sum_double("quantity").alias("quantity"), sum_double("sales").alias("sales"))
             .select(*keys, "own_fr", "quantity", "sales"))
@@ -80,28 +81,36 @@ def store_mix_columns(stores: list[str]) -> list[tuple[str, str]]:
     return out
 
 
-def store_mix(enriched: DataFrame, stores: list[str] | None = None) -> DataFrame:
+def mix_stores(enriched: DataFrame) -> list[str]:
+    """The stores a store mix has columns for: one per branch or export store with classified lines."""
+    stores = _classified(enriched, ("store",)).select("store").distinct()
+    return [r["store"] for r in stores.orderBy("store").collect()]
+
+
+def store_mix(enriched: DataFrame, stores: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Wide store mix: product and order type rows, a quantity and a sales column per store.
 
     The pivot values are the stores (a bounded list: one per branch or export
     store); pass ``stores`` to fix the column set, otherwise it is the sorted
     distinct stores of the classified lines.  Gaps are 0.  Finding the stores
     needs a pass over the lines, so the long form (one row per product, order
-    type and store) is kept in memory for the pivot that follows.
+    type and store) is kept in memory for the pivot that follows.  ``by`` names
+    further columns, such as year and month, to report apart.
     """
-    long = store_product_sales(enriched)
+    mix_keys = (*by, *STORE_MIX_KEYS)
+    long = store_product_sales(enriched, by)
     if stores is None:
         long = long.persist(StorageLevel.MEMORY_AND_DISK)
         stores = [r["store"] for r in long.select("store").distinct().orderBy("store").collect()]
     names = store_mix_columns(stores)
     if not names:
-        return long.select(*STORE_MIX_KEYS)
+        return long.select(*mix_keys)
     index = {store: i for i, (store, _) in enumerate(names)}
     mapping = F.create_map(*[x for store, i in index.items() for x in (F.lit(store), F.lit(i))])
     keyed = long.withColumn("store_index", mapping[F.col("store")])
-    wide = (keyed.groupBy(*STORE_MIX_KEYS).pivot("store_index", list(range(len(names))))
+    wide = (keyed.groupBy(*mix_keys).pivot("store_index", list(range(len(names))))
             .agg(F.sum("quantity").alias("q"), F.sum("sales").alias("s")))
-    cols = [F.col(k) for k in STORE_MIX_KEYS]
+    cols = [F.col(k) for k in mix_keys]
     cols += [F.coalesce(F.col(f"{i}_q"), F.lit(0.0)).alias(f"quantity_{suffix}")
              for i, (_, suffix) in enumerate(names)]
     cols += [F.coalesce(F.col(f"{i}_s"), F.lit(0.0)).alias(f"sales_{suffix}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import day_group, party_size_bucket
@@ -25,7 +25,8 @@ def soup_beverage_attach_rate(checks: DataFrame) -> DataFrame:
     return rates.withColumn("attach_pct", _attach(F.col("soup_and_beverage"), F.col("soup_checks")))
 
 
-def visitor_summary(checks: DataFrame, corrected: bool = False, cap: int = 4) -> DataFrame:
+def visitor_summary(checks: DataFrame, corrected: bool = False, cap: int = 4,
+                    groups: DataFrame | None = None) -> DataFrame:
     """Seven rows: checks of exactly 0..4 visitors, more than 4, and the total.
 
     One pass: a rollup over the party-size bucket, so the per-bucket rows and
@@ -33,14 +34,15 @@ def visitor_summary(checks: DataFrame, corrected: bool = False, cap: int = 4) ->
     seven-row label table makes every row appear even without checks.  By
     default the attach rate of the large-party row uses checks of exactly
     ``cap + 1`` visitors and the total's is 0; ``corrected=True`` uses all of
-    the row's checks.
+    the row's checks.  ``groups`` holds the distinct values of further columns,
+    such as year and month, to report apart: seven rows for each of its rows.
     """
-    spark = checks.sparkSession
+    by = groups.columns if groups is not None else []
     soup = F.col("soup") > 0
     both = soup & (F.col("beverage") > 0)
     large = F.col("visitor") == cap + 1
     rolled = (checks.withColumn("bucket", party_size_bucket("visitor", cap))
-              .rollup("bucket")
+              .groupingSets([[*by, "bucket"], by], *by, "bucket")
               .agg(F.grouping("bucket").alias("is_total"),
                    sum_double("visitor").alias("visitors"),
                    *[sum_double(c).alias(c) for c in SUMMARY_ITEMS],
@@ -49,8 +51,8 @@ def visitor_summary(checks: DataFrame, corrected: bool = False, cap: int = 4) ->
                    count_if(both & large).alias("both_large")))
     rolled = rolled.withColumn(
         "row_index", F.when(F.col("is_total") == 1, F.lit(cap + 2)).otherwise(F.col("bucket")))
-    labels = _labels(spark, cap)
-    joined = labels.join(F.broadcast(rolled), "row_index", "left")
+    labels = _labels(groups if by else checks.sparkSession.range(1), by, cap)
+    joined = labels.join(rolled if by else F.broadcast(rolled), [*by, "row_index"], "left")
     if corrected:
         perc = _attach(F.col("both_checks"), F.col("soup_checks"))
     else:
@@ -59,19 +61,17 @@ def visitor_summary(checks: DataFrame, corrected: bool = False, cap: int = 4) ->
                       _attach(F.col("both_large"), F.col("soup_large")))
                 .otherwise(_attach(F.col("both_checks"), F.col("soup_checks"))))
     zero = F.lit(0.0)
-    return joined.orderBy("row_index").select(
-        "visitor_count",
+    return joined.orderBy(*by, "row_index").select(
+        *by, "visitor_count",
         F.coalesce("visitors", zero).alias("visitors"),
         *[F.coalesce(c, zero).alias(c) for c in SUMMARY_ITEMS],
         F.coalesce(perc, zero).alias("soup_beverage_perc"),
     )
 
 
-def _labels(spark: SparkSession, cap: int) -> DataFrame:
+def _labels(groups: DataFrame, by: list[str], cap: int) -> DataFrame:
     names = [f"{k} Visitors" for k in range(cap + 1)] + [f"{cap}+ Visitors", TOTAL_LABEL]
-    label = F.element_at(F.array(*[F.lit(n) for n in names]), (F.col("id") + 1).cast("int"))
-    return spark.range(len(names)).select(F.col("id").cast("int").alias("row_index"),
-                                          label.alias("visitor_count"))
+    return groups.select(*by, F.posexplode(F.array(*[F.lit(n) for n in names])).alias("row_index", "visitor_count"))
 
 
 def hourly_visitors_by_type(checks: DataFrame) -> DataFrame:
@@ -81,15 +81,18 @@ def hourly_visitors_by_type(checks: DataFrame) -> DataFrame:
             .agg(sum_double("visitor").alias("visitor")))
 
 
-def hourly_visitors(checks: DataFrame) -> DataFrame:
-    """Hourly visitors per order type plus a 'Total' order type, in one grouping-sets pass."""
+def hourly_visitors(checks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Hourly visitors per order type plus a 'Total' order type, in one grouping-sets pass.
+
+    ``by`` names further columns, such as year and month, to report apart.
+    """
     grouped = (checks.withColumn("day_group", day_group("business_date"))
-               .groupingSets([["day_group", "order_type", "hour"], ["day_group", "hour"]],
-                             "day_group", "order_type", "hour")
+               .groupingSets([[*by, "day_group", "order_type", "hour"], [*by, "day_group", "hour"]],
+                             *by, "day_group", "order_type", "hour")
                .agg(F.grouping("order_type").alias("all_types"),
                     sum_double("visitor").alias("visitor")))
     return grouped.select(
-        "day_group",
+        *by, "day_group",
         F.when(F.col("all_types") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("order_type"))
         .alias("order_type"),
         "hour", "visitor")

@@ -13,17 +13,17 @@ Output layout under one root folder (each table partitioned by year and month)::
 
 A month is written with overwrite mode, so a rerun replaces exactly that
 month.  A rerun first empties the month's run record and writes it last, and a
-blocked month's earlier reports are emptied.  A resumed backfill redoes months
-whose record is empty, missing or says that they were blocked.
+blocked month's earlier reports are emptied.  A backfill's record also tells
+what the month was computed from, so a resumed one redoes changed months.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +34,13 @@ from tillwise.plans.as_of import merge_synced_lines, stored_extract
 from tillwise.schemas import SALES_LINES
 from tillwise.session import job_folder
 from tillwise.sinks import (
+    TEXT_OPTIONS,
     count_rows,
     empty_month,
     exists,
     month_path,
     read_month,
+    stored_months,
     write_month,
     write_months,
     write_per_group_files,
@@ -48,15 +50,15 @@ from tillwise.sources.jdbc import union_sources
 from tillwise.sources.sales_files import read_sales_text
 from tillwise.sources.till_database import TillDatabase, till_tables
 
-# Written reports and the keys their rows are ordered by (the party-size rows
-# keep their label order).
+# Written reports and the keys their rows are ordered by.
 REPORT_ORDER = {
     "product_mix": ("product", "product_type", "category", "product_group", "detail"),
     "store_mix": ("product", "order_type", "product_type", "category", "product_group", "detail"),
     "store_summary": ("store",),
-    "visitor_summary": (),
+    "visitor_summary": ("visitor_count",),
 }
-PARTS_PER_MONTH = 8
+HOURLY_GROUPS = ("day_group", "order_type")
+MONTH_FIELDS = [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
                            T.StructField("row_count", T.LongType())])
 EXPORT_LINES = T.StructType([
@@ -84,19 +86,13 @@ def month_reports(spark: SparkSession, lines: DataFrame, tables: PosTables, year
                                    tables.store_directory)
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        missing = enrich.unmatched_products(enriched, tables.menu_catalog).cache()
-        blocked = missing.count()
-        gate = month_path(f"{root}/unmatched_products", year, month)
-        if blocked or exists(spark, gate):
-            # A blocked month saves its list; a month that now passes replaces
-            # the list of an earlier blocked run with an empty one.
-            write_month(missing, f"{root}/unmatched_products", year, month, single_file=True)
-        missing.unpersist()
+        blocked = save_blocking_names(enriched, tables.menu_catalog, year, month, root)
         if blocked:
             rows = [("unmatched_products", blocked)]
             for name in REPORT_ORDER:
                 empty_month(spark, f"{root}/{name}", year, month)
-            empty_month(spark, f"{root}/hourly_visitors", year, month, "csv")
+            if exists(spark, month_path(f"{root}/hourly_visitors", year, month), "csv"):
+                _empty_hourly(spark, root, year, month)
         else:
             rows = _write_reports(spark, enriched, year, month, root)
     finally:
@@ -106,28 +102,45 @@ def month_reports(spark: SparkSession, lines: DataFrame, tables: PosTables, year
     return result
 
 
+def save_blocking_names(enriched: DataFrame, menu_catalog: DataFrame, year: int, month: int, root: str) -> int:
+    """The gate: save the month's unmatched names and return how many block it.
+
+    A month that passes replaces the list of an earlier blocked run with an empty one.
+    """
+    missing = enrich.unmatched_products(enriched, menu_catalog).persist()
+    try:
+        blocked = missing.count()
+        if blocked or exists(enriched.sparkSession, month_path(f"{root}/unmatched_products", year, month)):
+            write_month(missing, f"{root}/unmatched_products", year, month, single_file=True)
+        return blocked
+    finally:
+        missing.unpersist()
+
+
+def _empty_hourly(spark: SparkSession, root: str, year: int, month: int) -> None:
+    none = spark.createDataFrame([], "day_group string, order_type string, hour int, visitor double")
+    write_per_group_files(none, f"{root}/hourly_visitors", year, month, HOURLY_GROUPS)
+
+
 def _write_reports(spark: SparkSession, enriched: DataFrame, year: int, month: int, root: str
                    ) -> list[tuple[str, int]]:
     checks = checks_ops.checks(enriched).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frames = {
             "product_mix": mix.product_mix(enriched),
-            "store_mix": mix.store_mix(enriched),
+            "store_mix": mix.store_mix(enriched, mix.mix_stores(enriched)),
             "store_summary": stores.store_summary(checks),
             "visitor_summary": visitors.visitor_summary(checks),
         }
         rows = []
         for name, frame in frames.items():
             # One sorted file each: only finished report rows meet in one task.
-            keys = REPORT_ORDER[name]
-            ordered = frame.repartition(1)
-            if keys:
-                ordered = ordered.sortWithinPartitions(*keys)
+            ordered = frame.repartition(1).sortWithinPartitions(*REPORT_ORDER[name])
             path = write_month(ordered, f"{root}/{name}", year, month)
             rows.append((name, count_rows(spark, path)))
         hourly = write_per_group_files(visitors.hourly_visitors(checks),
                                        f"{root}/hourly_visitors", year, month,
-                                       ("day_group", "order_type"), order=("hour",))
+                                       HOURLY_GROUPS, order=("hour",))
         rows.append(("hourly_visitors", count_rows(spark, hourly, "csv")))
     finally:
         checks.unpersist()
@@ -291,59 +304,120 @@ def all_month_extracts(tables: PosTables) -> DataFrame:
             .withColumn("month", F.month("business_date")))
 
 
-def business_months(tables: PosTables) -> list[tuple[int, int]]:
-    """The (year, month) pairs of business dates among the sales lines (a calendar-sized list)."""
-    lines = extract.sales_lines(tables.order_lines, tables.order_headers, tables.branches)
-    months = (lines.select(F.year("business_date").alias("y"), F.month("business_date").alias("m"))
-              .distinct().orderBy("y", "m").collect())
-    return [(r["y"], r["m"]) for r in months]
+def month_inputs(tables: PosTables) -> dict[tuple[int, int], str]:
+    """Each business month among the sales lines, with a digest of what its reports are made from.
+
+    The digest adds up hashes of the month's lines, in whatever order they
+    come, and covers the three mapping sheets.  The months are as few as in a calendar.
+    """
+    def digest(frame: DataFrame) -> Column:
+        return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*frame.columns).cast("decimal(20,0)")))
+
+    sheets = [t.agg(digest(t)).first()[0] for t in (tables.alias_rules, tables.menu_catalog, tables.store_directory)]
+    lines = all_month_extracts(tables)
+    return {(r["year"], r["month"]): "/".join([r["digest"], *sheets])
+            for r in lines.groupBy("year", "month").agg(digest(lines).alias("digest")).collect()}
+
+
+def _in_months(months: Iterable[tuple[int, int]]) -> Column:
+    return (F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
+
+
+def _run_records(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([*RUN_SCHEMA.fields, T.StructField("inputs", T.StringType()), *MONTH_FIELDS])
+    if not stored_months(spark, f"{root}/runs"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/runs")
 
 
 def backfill_month_reports(spark: SparkSession, folder: str, output_dir: str | None = None,
-                           resume: bool = True, concurrent_months: int = 1) -> DataFrame:
+                           resume: bool = True) -> DataFrame:
     """Month-end reports for every business month, one stored output set per month.
 
-    All months' extracts are computed in one pass and saved partitioned by
-    month; each month's reports then read only their own partition.  Months
-    are independent; ``concurrent_months`` above 1 submits several months'
-    jobs at once, which helps when single months leave a cluster idle.  A month whose run record exists is not redone
-    when ``resume`` is set, so a stopped backfill picks up where it left off
-    and no month is written twice.
+    All months go through each step together, so the number of jobs doesn't
+    grow with the months.  A blocked month saves its unmatched names and holds
+    up no other.  With ``resume``, months whose lines and mapping sheets are
+    those of their stored reports are left as they are; months with late
+    lines, changed sheets or no complete record are computed anew.  The months
+    computed together have one column set in their store mix: a store without
+    sales in a month is all zeros there.
     """
     root = _root(spark, output_dir, "month_end", folder)
     tables = read_pos_tables(spark, folder)
-    months = business_months(tables)
-    run_rows = T.StructType([*RUN_SCHEMA.fields, T.StructField("year", T.IntegerType()),
-                             T.StructField("month", T.IntegerType())])
-    finished = set()
-    if exists(spark, f"{root}/runs"):
-        finished = {(r["year"], r["month"]) for r in spark.read.schema(run_rows).parquet(f"{root}/runs")
-                    .where("report <> 'unmatched_products'").select("year", "month").distinct().collect()}
-    pending = [(y, m) for y, m in months
-               if not (resume and (y, m) in finished)]
+    inputs = month_inputs(tables)
+    kept = set()
+    if resume:
+        records = _run_records(spark, root).select("year", "month", "inputs").distinct().collect()
+        kept = {(r["year"], r["month"]) for r in records if r["inputs"] == inputs.get((r["year"], r["month"]))}
+    pending = sorted(set(inputs) - kept)
     if pending:
-        extracts = all_month_extracts(tables)
-        wanted = F.lit(False)
-        for y, m in pending:
-            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        # Some parts for each month, so that neither files nor tasks get too many or too large.
-        spread = F.pmod(F.xxhash64("check_id"), F.lit(PARTS_PER_MONTH))
-        write_months(extracts.where(wanted).repartition("year", "month", spread), f"{root}/extract_lines")
-
-    def run(month: tuple[int, int]) -> None:
-        y, m = month
-        snapshot = read_month(spark, f"{root}/extract_lines", y, m, SALES_LINES)
-        write_month(snapshot, f"{root}/extract", y, m, fmt="csv")
-        month_reports(spark, snapshot, tables, y, m, root).collect()
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_months)) as pool:
-        for done in [pool.submit(run, month) for month in pending]:
-            done.result()
-    runs = spark.read.schema(run_rows).parquet(f"{root}/runs")
-    keep = F.lit(False)
-    for y, m in months:
-        keep = keep | ((F.col("year") == y) & (F.col("month") == m))
-    return runs.where(keep).select("year", "month", "report", "row_count")
+        _empty_months(spark, root, pending)
+        rows = _reports_of_months(spark, tables, pending, root)
+        records = spark.createDataFrame([(*row, inputs[row[2:]]) for row in rows],
+                                        T.StructType([*RUN_SCHEMA.fields, *MONTH_FIELDS,
+                                                      T.StructField("inputs", T.StringType())]))
+        write_months(records.coalesce(1), f"{root}/runs")
+    return _run_records(spark, root).where(_in_months(inputs)).select("year", "month", "report", "row_count")
+
+
+def _empty_months(spark: SparkSession, root: str, months: list[tuple[int, int]]) -> None:
+    """Empty what earlier runs stored for these months, their run records first."""
+    for name in ("runs", *REPORT_ORDER, "unmatched_products"):
+        for year, month in sorted(stored_months(spark, f"{root}/{name}") & set(months)):
+            empty_month(spark, f"{root}/{name}", year, month)
+    for year, month in sorted(stored_months(spark, f"{root}/hourly_visitors", "csv") & set(months)):
+        _empty_hourly(spark, root, year, month)
+
+
+def _reports_of_months(spark: SparkSession, tables: PosTables, months: list[tuple[int, int]], root: str
+                       ) -> list[tuple[str, int, int, int]]:
+    """Save the extracts and write the reports of several months at once: (report, row_count, year, month)."""
+    by = ("year", "month")
+    # Rebalancing gives each month files of a good size, however many lines it has.
+    write_months(all_month_extracts(tables).where(_in_months(months)).hint("rebalance", *by), f"{root}/extract_lines")
+    saved = (spark.read.schema(T.StructType([*SALES_LINES.fields, *MONTH_FIELDS]))
+             .parquet(f"{root}/extract_lines").where(_in_months(months)))
+    write_months(saved, f"{root}/extract", "csv")
+
+    def store(report: str, frame: DataFrame, fmt: str = "parquet", groups: tuple[str, ...] = (),
+              order: tuple[str, ...] = ()) -> dict[tuple[int, int], int]:
+        """Write one file for each month (and group) of finished rows; count the months' rows."""
+        ordered = frame.repartition(*by, *groups).sortWithinPartitions(*by, *groups, *order)
+        write_months(ordered, f"{root}/{report}", fmt, groups)
+        options = TEXT_OPTIONS if fmt == "csv" else {}
+        stored = spark.read.schema(frame.schema).options(**options).format(fmt).load(f"{root}/{report}")
+        return {(r["year"], r["month"]): r["count"]
+                for r in stored.where(_in_months(months)).groupBy(*by).count().collect()}
+
+    lines = consolidate.consolidate_lines(consolidate.by_check(saved))
+    enriched = (enrich.enrich_lines(lines, tables.alias_rules, tables.menu_catalog, tables.store_directory)
+                .withColumn("year", F.year("business_date")).withColumn("month", F.month("business_date"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        names = enrich.unmatched_lines(enriched.select(*by, "product"), tables.menu_catalog).distinct()
+        blocked = store("unmatched_products", names)
+        rows = [("unmatched_products", count, *month) for month, count in blocked.items()]
+        passed = [month for month in months if month not in blocked]
+        if not passed:
+            return rows
+        sold = enriched.where(_in_months(passed))
+        checks = checks_ops.checks(sold, by=by).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            frames = {
+                "product_mix": mix.product_mix(sold, by),
+                "store_mix": mix.store_mix(sold, mix.mix_stores(sold), by),
+                "store_summary": stores.store_summary(checks, by=by),
+                "visitor_summary": visitors.visitor_summary(
+                    checks, groups=spark.createDataFrame(passed, T.StructType(MONTH_FIELDS))),
+            }
+            counts = {name: store(name, frame, order=REPORT_ORDER[name]) for name, frame in frames.items()}
+            counts["hourly_visitors"] = store("hourly_visitors", visitors.hourly_visitors(checks, by), "csv",
+                                              HOURLY_GROUPS, ("hour",))
+        finally:
+            checks.unpersist()
+    finally:
+        enriched.unpersist()
+    return rows + [(name, count.get(month, 0), *month) for name, count in counts.items() for month in passed]
 
 
 def restated_months(tables: PosTables) -> DataFrame:

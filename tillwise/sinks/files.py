@@ -10,6 +10,7 @@ blanks, line breaks and backslashes as they are; NULL reads \\N.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,35 @@ def write_month(df: DataFrame, root: str, year: int, month: int, fmt: str = "par
     return path
 
 
-def write_months(df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write a frame with ``year`` and ``month`` columns, replacing only the months present."""
+def write_months(df: DataFrame, root: str, fmt: str = "parquet", groups: tuple[str, ...] = ()) -> str:
+    """Write a frame with ``year`` and ``month`` columns, replacing only the months present.
+
+    ``groups`` names columns to split each month by; only the groups present are replaced.
+    """
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("year", "month"))
+              .partitionBy("year", "month", *groups))
     if fmt == "csv":
         writer = writer.options(**TEXT_OPTIONS)
     writer.format(fmt).save(root)
     return root
 
 
+def write_table(df: DataFrame, path: str, groups: tuple[str, ...] = ()) -> str:
+    """Replace the whole table at ``path``, split by ``groups``, whatever the session says about partitions."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*groups).parquet(path))
+    return path
+
+
+def stored_months(spark: SparkSession, root: str, fmt: str = "parquet") -> set[tuple[int, int]]:
+    """The months of a table that hold files, told from folder names without a Spark job."""
+    try:
+        files = spark.read.schema("year int, month int").format(fmt).load(root).inputFiles()
+    except AnalysisException:
+        return set()
+    found = (re.search(r"/year=(\d+)/month=(\d+)/", f) for f in files)
+    return {(int(m[1]), int(m[2])) for m in found if m}
+
+
 def read_month(spark: SparkSession, root: str, year: int, month: int, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read one month back with the declared schema; a month never written has no rows."""
