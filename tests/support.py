@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("order_lines", "order_headers", "branches", "pos_export", "alias_rules",
-          "menu_catalog", "store_directory")
+          "menu_catalog", "store_directory", "header_syncs")
 
 
 def data_root() -> str:

@@ -8,12 +8,13 @@ from tillwise.duckdb_sql import QUERY_SQL, UNMATCHED_PRODUCTS_SQL
 from tillwise.operators.enrich import UnmatchedProductsError
 from tillwise.plans import month_end
 from tillwise.streaming import jobs as stream_jobs
+from tillwise.streaming import missing_headers
 
 FOLDERS = ("sf0.001", "odd")
 
 
 def _job(name):
-    for module in (jobs, month_end, stream_jobs):
+    for module in (jobs, month_end, stream_jobs, missing_headers):
         if hasattr(module, name):
             return getattr(module, name)
     if name == "monthly_extract":

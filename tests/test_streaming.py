@@ -6,13 +6,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TABLES, assert_same_rows, scale_dir
+from tests.support import TABLES, assert_same_rows, duckdb_rows, scale_dir
 from tillwise import jobs
+from tillwise.duckdb_sql import STREAM_MISSING_HEADER_ALERTS_SQL
 from tillwise.operators.extract import sales_lines
 from tillwise.operators.enrich import unmatched_products
 from tillwise.sources import read_table
 from tillwise.streaming import jobs as sj
-from tillwise.streaming.operators import order_lines_stream
+from tillwise.schemas import HEADER_SYNCS
+from tillwise.streaming.missing_headers import stream_missing_header_alerts
+from tillwise.streaming.operators import order_lines_stream, table_stream
 
 
 def _rows(df):
@@ -113,3 +116,26 @@ def test_sync_lag_hours_in_a_half_hour_zone(spark, growing):
         assert all(r[1].minute == 0 for r in want)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("first", ("order_lines", "header_syncs"))
+def test_missing_headers_do_not_depend_on_the_faster_stream(spark, first):
+    given, folder = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="run-")
+    parts = {}
+    for name in ("order_lines", "header_syncs"):
+        rows = read_table(spark, given, name)
+        parts[name] = [rows.where(f"synced_at < '{cut}' AND synced_at >= '{start}'") for start, cut in
+                       (("2000-01-01", "2023-09-01"), ("2023-09-01", "2024-04-01"), ("2024-04-01", "2100-01-01"))]
+    second = "header_syncs" if first == "order_lines" else "order_lines"
+    # One table is two parts ahead of the other; each step is a run of its own.
+    for step, arrivals in enumerate((((first, 0), (first, 1)), ((first, 2), (second, 0)), ((second, 1),), ((second, 2),))):
+        for name, part in arrivals:
+            parts[name][part].coalesce(1).write.parquet(f"{folder}/{name}.parquet/part={part}")
+        os.makedirs(f"{folder}/{second}.parquet", exist_ok=True)
+        got = stream_missing_header_alerts(
+            spark, folder, f"{folder}/out", order_lines_stream(spark, f"{folder}/order_lines.parquet", 1),
+            table_stream(spark, f"{folder}/header_syncs.parquet", HEADER_SYNCS, 1))
+    _, want = duckdb_rows(given, STREAM_MISSING_HEADER_ALERTS_SQL)
+    assert_same_rows(_rows(got), want)
+    alerts = spark.read.parquet(f"{folder}/out/alerts").select("source_db", "order_key")
+    assert alerts.count() == alerts.distinct().count() == len(want) > 5

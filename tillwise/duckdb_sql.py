@@ -955,7 +955,39 @@ SELECT year(line_ts)::INTEGER AS year, month(line_ts)::INTEGER AS month, product
        count(*) FILTER (WHERE quantity < 0) / count(*) AS void_rate
 FROM l GROUP BY ALL"""
 
+PEAK_OPEN_ORDERS_SQL = WITH_SALES + """,
+o AS (SELECT p.source_db, p.check_id, p.store, p.business_date, h.order_ts AS opened,
+             max(greatest(h.order_ts, p.line_ts)) AS closed
+      FROM priced_lines p JOIN live_headers h ON h.source_db = p.source_db AND h.order_key = p.check_id
+      GROUP BY ALL),
+n AS (SELECT a.store, a.business_date, a.opened AS ts, count(*) AS is_open
+      FROM (SELECT DISTINCT store, business_date, opened FROM o) a
+      JOIN o b ON a.store = b.store AND a.business_date = b.business_date AND a.opened BETWEEN b.opened AND b.closed
+      GROUP BY ALL)
+SELECT n.store, n.business_date, any_value(t.orders) AS orders, max(n.is_open) AS peak_orders,
+       first(n.ts ORDER BY n.is_open DESC, n.ts) AS peak_ts
+FROM n JOIN (SELECT store, business_date, count(*) AS orders FROM o GROUP BY ALL) t
+  ON t.store = n.store AND t.business_date = n.business_date
+GROUP BY n.store, n.business_date"""
+
+STREAM_MISSING_HEADER_ALERTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+h AS (SELECT DISTINCT * FROM header_syncs),
+f AS (SELECT source_db, order_key, min(synced_at) AS first_synced_at,
+             first(branch_id ORDER BY synced_at, line_id) AS branch_id
+      FROM l GROUP BY ALL)
+SELECT f.source_db, f.order_key, f.branch_id, f.first_synced_at, count(*) AS lines,
+       CAST(sum(coalesce(l.extended_price, 0)) AS DECIMAL(28,2)) AS price, h.synced_at AS header_synced_at
+FROM f JOIN l ON l.source_db = f.source_db AND l.order_key = f.order_key
+             AND l.synced_at <= f.first_synced_at + INTERVAL 24 HOUR
+LEFT JOIN h ON h.source_db = f.source_db AND h.order_key = f.order_key
+WHERE (h.synced_at IS NULL OR h.synced_at > f.first_synced_at + INTERVAL 24 HOUR)
+  AND f.first_synced_at + INTERVAL 24 HOUR < (SELECT max(synced_at) FROM header_syncs)
+GROUP BY f.source_db, f.order_key, f.branch_id, f.first_synced_at, h.synced_at"""
+
 QUERY_SQL.update({
+    "peak_open_orders": PEAK_OPEN_ORDERS_SQL,
+    "stream_missing_header_alerts": STREAM_MISSING_HEADER_ALERTS_SQL,
     "month_close_reconciliation": MONTH_CLOSE_RECONCILIATION_SQL,
     "store_month_scorecard": STORE_MONTH_SCORECARD_SQL,
     "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import alias_suggestions, approx, baskets, clusters, consolidate, enrich, export, extract
 from tillwise.operators import checks as checks_ops
 from tillwise.operators import forecast, mappings, menu, mix, quality, reconciliation, scorecard, stores
-from tillwise.operators import suggestions, trends
+from tillwise.operators import open_orders, suggestions, trends
 from tillwise.operators import visitors
 from tillwise.session import job_folder
 from tillwise.sinks import TEXT_OPTIONS, write_group_files
@@ -168,6 +168,12 @@ def hourly_visitors(spark: SparkSession, folder: str, output_dir: str | None = N
     return spark.read.schema(report.schema).options(**TEXT_OPTIONS).csv(path).select(*report.columns)
 
 
+def peak_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and trading day: the most orders open at the same time, and when."""
+    lines = sales_lines_of(read_pos_tables(spark, folder), keep=("order_ts", "line_ts"))
+    return open_orders.peak_open_orders(lines)
+
+
 # ---------------------------------------------------------------- data quality
 
 def duplicate_line_rows(spark: SparkSession, folder: str) -> DataFrame:

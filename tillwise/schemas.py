@@ -27,6 +27,12 @@ ORDER_HEADERS = T.StructType([
     T.StructField("line_deleted", T.IntegerType()),
 ])
 
+HEADER_SYNCS = T.StructType([
+    T.StructField("order_key", T.LongType()),
+    T.StructField("source_db", T.StringType()),
+    T.StructField("synced_at", T.TimestampNTZType()),
+])
+
 BRANCHES = T.StructType([
     T.StructField("branch_id", T.LongType()),
     T.StructField("branch_name", T.StringType()),
@@ -63,6 +69,7 @@ STORE_DIRECTORY = T.StructType([
 TABLE_SCHEMAS = {
     "order_lines": ORDER_LINES,
     "order_headers": ORDER_HEADERS,
+    "header_syncs": HEADER_SYNCS,
     "branches": BRANCHES,
     "pos_export": POS_EXPORT,
     "alias_rules": ALIAS_RULES,

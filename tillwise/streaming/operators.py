@@ -22,8 +22,14 @@ LINE_KEY = ["source_db", "line_id"]
 
 def order_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                        ) -> DataFrame:
-    """The order lines under ``path`` as a stream: one Parquet file, or a directory that grows."""
-    reader = spark.readStream.schema(ORDER_LINES).format("parquet").option("recursiveFileLookup", "true")
+    """The order lines under ``path`` as a stream."""
+    return table_stream(spark, path, ORDER_LINES, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+                 ) -> DataFrame:
+    """A table as a stream: one Parquet file, or a directory that grows."""
+    reader = spark.readStream.schema(schema).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
