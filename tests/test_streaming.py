@@ -15,7 +15,7 @@ from tillwise.sources import read_table
 from tillwise.streaming import jobs as sj
 from tillwise.schemas import HEADER_SYNCS
 from tillwise.streaming.missing_headers import stream_missing_header_alerts
-from tillwise.streaming.operators import order_lines_stream, table_stream
+from tillwise.streaming.operators import last_batch, order_lines_stream, table_stream
 
 
 def _rows(df):
@@ -96,6 +96,10 @@ def test_flash_counts_late_lines_apart(spark, growing):
     assert_same_rows(growing[-1]["daily_flash_cutoff"], _rows(want))
     closed = spark.read.parquet(f"{growing[3]}/out/daily_flash_cutoff/closed")
     assert closed.count() == closed.select("store", "business_date").distinct().count() > 0
+    # Running totals are only kept for days that no line was synced after the cutoff of.
+    kept = last_batch(spark, f"{growing[3]}/out/daily_flash_cutoff/open", closed.drop("batch_id").schema)
+    assert kept.join(closed, ["store", "business_date"], "left_semi").count() == 0
+    assert 0 < kept.count() < closed.count() / 10
 
 
 def test_each_unknown_product_is_alerted_once(spark, growing):

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,8 +165,8 @@ def flash_summary(priced: DataFrame) -> DataFrame:
         F.count(F.when(~on_time, 1)).alias("late_lines"), F.max("synced_at").alias("newest"))
 
 
-def _flash_total(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("store", "business_date").agg(
+def _flash_total(parts: DataFrame, *by: str) -> DataFrame:
+    return parts.groupBy("store", "business_date", *by).agg(
         F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.sum("late_lines").alias("late_lines"))
 
 
@@ -175,22 +175,36 @@ def stream_daily_flash_cutoff(spark: SparkSession, folder: str, output_dir: str
     """Daily store sales closing 48 hours after each trading day ends, later lines counted apart.
 
     A day's totals are reported once, in the table ``closed``, by the first
-    batch that has seen a line synced after its cutoff.  The result also holds
-    the days still open.
+    batch that has seen a line synced after its cutoff.  Running totals exist
+    only for open days, in the table ``open``; what comes in for a closed day
+    is kept in ``after_close``.  The result also holds the days still open.
     """
     out = _folder(spark, "daily_flash_cutoff", folder, output_dir)
+    day = T.StructType([f for f in flash_summary(spark.createDataFrame([], PRICED_LINES)).schema if f.name != "newest"])
+    moment = T.StructType([T.StructField("newest", T.StringType())])
 
     def close_days(summary: DataFrame, batch_id: int) -> None:
         session = summary.sparkSession
-        parts = read_batches(session, f"{out}/summary", summary.schema, before=batch_id + 1)
-        closed = read_batches(session, f"{out}/closed", _flash_total(summary).schema, before=batch_id)
-        newest = parts.agg(F.max("newest")).first()[0]
-        due = parts.where(F.col("cutoff") < F.lit(newest).cast("timestamp_ntz")).join(
-            closed.select("store", "business_date"), ["store", "business_date"], "left_anti")
-        write_batch(_flash_total(due), f"{out}/closed", batch_id)
+        before = read_batches(session, f"{out}/synced_until", moment, before=batch_id).agg(F.max("newest")).first()[0]
+        latest = summary.agg(F.date_format(F.max("newest"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        now = max((t for t in (before, latest) if t), default=None)
+        write_batch(session.createDataFrame([(now,)], moment), f"{out}/synced_until", batch_id)
+
+        def past(time: str | None) -> Column:
+            return F.coalesce(F.col("cutoff") < F.lit(time).cast("timestamp_ntz"), F.lit(False))
+
+        parts = summary.select(*day.fieldNames())
+        write_batch(parts.where(past(before)), f"{out}/after_close", batch_id)
+        days = _flash_total(last_batch(session, f"{out}/open", day, before=batch_id).unionByName(
+            parts.where(~past(before))), "cutoff").select(*day.fieldNames())
+        write_batch(days.where(past(now)), f"{out}/closed", batch_id)
+        write_batch(days.where(~past(now)), f"{out}/open", batch_id)
 
     run_stream(spark, folder, out, flash_summary, after=close_days, lines=lines)
-    return _flash_total(_summaries(spark, folder, out, flash_summary))
+    waited = flash_summary(_arrived_since(spark, folder, out)).select(*day.fieldNames())
+    return _flash_total(read_batches(spark, f"{out}/closed", day)
+                        .unionByName(read_batches(spark, f"{out}/after_close", day))
+                        .unionByName(last_batch(spark, f"{out}/open", day)).unionByName(waited))
 
 
 def stream_unmatched_product_alerts(spark: SparkSession, folder: str, output_dir: str | None = None,

@@ -8,7 +8,6 @@ seen; then its alert is raised, once.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,13 +29,13 @@ HEADERS_UNTIL = T.StructType([T.StructField("header_at", T.LongType())])
 
 
 def _micros(column: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(column))
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column))
 
 
 def _time(micros: str) -> Column:
     seconds = (F.col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
     zero = F.lit(0)
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def _order_tracker(wait: int):
