@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
@@ -98,13 +98,14 @@ def stream_missing_header_alerts(spark: SparkSession, folder: str, output_dir: s
         return seen.agg(F.max("header_at")).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session, newest = batch.sparkSession, Observation()
-        write_batch(batch.observe(newest, F.max("header_at").alias("header_at"))
-                    .where("missing OR missing_until IS NOT NULL").withColumn("batch", F.lit(batch_id).cast("bigint")),
-                    f"{out}/orders", batch_id)
+        session, batch = batch.sparkSession, batch.persist()
+        newest = batch.agg(F.max("header_at")).first()[0]
+        write_batch(batch.where("missing OR missing_until IS NOT NULL")
+                    .withColumn("batch", F.lit(batch_id).cast("bigint")), f"{out}/orders", batch_id)
+        batch.unpersist()
         changed = session.read.schema(stored).parquet(f"{out}/orders/batch_id={batch_id}")
         before = headers_until(session, batch_id)
-        now = max((t for t in (before, newest.get["header_at"]) if t is not None), default=None)
+        now = max((t for t in (before, newest) if t is not None), default=None)
         write_batch(session.createDataFrame([(now,)], HEADERS_UNTIL), f"{out}/headers_until", batch_id)
         # An order whose earlier deadline had passed before this batch has its alert already.
         fresh = changed.where(F.col("missing") & ~F.coalesce(F.col("missing_until") < F.lit(before), F.lit(False)))
