@@ -43,8 +43,9 @@ def growing(spark):
     for step, part in enumerate((lines.where(newer), lines.where(~newer), None)):
         if part is not None:
             part.repartition(3).write.parquet(f"{folder}/order_lines.parquet/arrived={step}")
-        known = headers if part is None else headers.where(F.col("order_key") % 3 != 0)
-        known.write.mode("overwrite").parquet(f"{folder}/order_headers.parquet")
+        if step != 1:  # Each header arrives once: later batches must remember it.
+            headers.where((F.col("order_key") % 3 == 0) == (step == 2)).write.parquet(
+                f"{folder}/order_headers.parquet/arrived={step}")
         for name in names:
             stream = order_lines_stream(spark, f"{folder}/order_lines.parquet", max_files_per_trigger=2)
             got[name] = _rows(getattr(sj, f"stream_{name}")(spark, folder, f"{folder}/out/{name}", stream))

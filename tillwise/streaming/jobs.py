@@ -7,10 +7,10 @@ and outputs live in ``output_dir``, by default in the shared work folder keyed
 by the input folder, so a rerun resumes from the last committed micro-batch
 and adds nothing twice.
 
-A micro-batch stores its new lines, prices them together with earlier lines
-that still wait for their order header, and adds up a small summary.  Results
-combine the summaries of all batches with the waiting lines whose header has
-arrived since, so they do not depend on the order of arrival.
+Jobs that need prices read the order headers as a second stream.  Lines and
+headers wait for each other in Spark's join state, so a batch reads only what
+is new, and results do not depend on the order of arrival.  Each batch then
+stores its priced lines or a small summary of them.
 """
 
 from __future__ import annotations
@@ -24,27 +24,38 @@ from pyspark.sql import types as T
 from tillwise.functions import DAY_START_HOUR
 from tillwise.operators.common import sum_double
 from tillwise.operators.enrich import classify_products, rename_products, unmatched_lines
-from tillwise.operators.extract import sales_lines
-from tillwise.schemas import ORDER_LINES, SALES_LINES
+from tillwise.operators.extract import HEADER_COLUMNS, LINE_COLUMNS, price_lines
+from tillwise.schemas import ORDER_HEADERS, ORDER_LINES, SALES_LINES
 from tillwise.session import job_folder
-from tillwise.sources import PosTables, read_pos_tables
+from tillwise.sources import read_pos_tables, read_table
 from tillwise.streaming.operators import (
     LINE_KEY,
     last_batch,
     order_lines_stream,
     read_batches,
+    table_stream,
     write_batch,
 )
 
 PRICED_LINES = T.StructType([*SALES_LINES.fields, T.StructField("synced_at", T.TimestampNTZType())])
 CUTOFF_HOURS_AFTER_DAY_END = 48
+ORDER_KEY = ["source_db", "order_key"]
 
 Summary = Callable[[DataFrame], DataFrame]
 
 
-def _price(lines: DataFrame, tables: PosTables) -> DataFrame:
-    return sales_lines(lines, tables.order_headers, tables.branches, keep=("synced_at",)).select(
-        *PRICED_LINES.fieldNames())
+def priced_lines_stream(lines: DataFrame, headers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Live lines priced as soon as both the line and its header have arrived, each once.
+
+    The state of the join holds every line and header seen: a header may come
+    however late, and copies of either are known again.
+    """
+    def live(table: DataFrame, columns: tuple[str, ...], key: list[str]) -> DataFrame:
+        return table.where(F.col("line_deleted") == 0).select(*columns).dropDuplicates(key)
+
+    pairs = live(lines, (*LINE_COLUMNS, "synced_at"), LINE_KEY).join(
+        live(headers, ("order_key", *HEADER_COLUMNS), ORDER_KEY), ORDER_KEY)
+    return price_lines(pairs, branches, keep=("synced_at",)).select(*PRICED_LINES.fieldNames())
 
 
 LINES_BY_MONTH = T.StructType([*ORDER_LINES.fields, T.StructField("line_month", T.StringType())])
@@ -67,50 +78,43 @@ def store_new_lines(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     return spark.read.schema(LINES_BY_MONTH).parquet(f"{out}/lines/batch_id={batch_id}").drop("line_month")
 
 
-def price_new_lines(fresh: DataFrame, batch_id: int, out: str, tables: PosTables) -> DataFrame:
-    """Price new lines and those that waited; store what is priced and what waits on."""
-    spark = fresh.sparkSession
-    lines = fresh.unionByName(last_batch(spark, f"{out}/waiting", ORDER_LINES, before=batch_id))
-    headers = tables.order_headers.select("source_db", "order_key").distinct()
-    write_batch(_price(lines, tables), f"{out}/priced", batch_id)
-    write_batch(lines.join(headers, ["source_db", "order_key"], "left_anti").select(
-        *ORDER_LINES.fieldNames()), f"{out}/waiting", batch_id)
-    return spark.read.schema(PRICED_LINES).parquet(f"{out}/priced/batch_id={batch_id}")
-
+def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], out: str) -> None:
+    """Hand what is available now to ``process``, batch by batch."""
+    (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
 
-def run_stream(spark: SparkSession, folder: str, out: str, summary: Summary | None = None,
-               priced: bool = True, after: Callable[[DataFrame, int], None] | None = None,
-               lines: DataFrame | None = None) -> None:
-    """Process the lines available now; ``summary`` is stored for each batch of new (priced) lines.
 
-    ``after`` sees each batch's summary, to raise alerts or close days.
-    ``lines`` replaces the stream of the folder's own line table.
-    """
+def run_lines(spark: SparkSession, folder: str, out: str, lines: DataFrame | None,
+              summary: Summary | None = None) -> None:
+    """Store each new line once, and ``summary`` of each batch of them."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Tables are opened anew, so that headers which have arrived since count.
         new = store_new_lines(batch, batch_id, out)
-        if priced:
-            new = price_new_lines(new, batch_id, out, read_pos_tables(batch.sparkSession, folder))
         if summary:
             write_batch(summary(new), f"{out}/summary", batch_id)
-            if after:
-                after(batch.sparkSession.read.parquet(f"{out}/summary/batch_id={batch_id}"), batch_id)
 
-    if lines is None:
-        lines = order_lines_stream(spark, f"{folder}/order_lines.parquet")
-    (lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
+    _run(order_lines_stream(spark, f"{folder}/order_lines.parquet") if lines is None else lines, process, out)
 
 
-def _arrived_since(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Waiting lines that can be priced by now."""
-    return _price(last_batch(spark, f"{out}/waiting", ORDER_LINES), read_pos_tables(spark, folder))
+def run_priced_lines(spark: SparkSession, folder: str, out: str, lines: DataFrame | None, summary: Summary,
+                     after: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Price lines as they and their headers arrive; the stored summaries of all batches.
 
+    ``lines`` replaces the stream of the folder's own line table.  ``after``
+    sees each batch's summary, to raise alerts or close days.
+    """
+    schema = summary(spark.createDataFrame([], PRICED_LINES)).schema
 
-def _summaries(spark: SparkSession, folder: str, out: str, summary: Summary) -> DataFrame:
-    """The summaries of all batches and of the waiting lines whose header has arrived."""
-    late = summary(_arrived_since(spark, folder, out))
-    return read_batches(spark, f"{out}/summary", late.schema).unionByName(late)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # One action for each batch: the join state moves on with it.
+        write_batch(summary(batch), f"{out}/summary", batch_id)
+        if after:
+            after(batch.sparkSession.read.schema(schema).parquet(f"{out}/summary/batch_id={batch_id}"), batch_id)
+
+    if lines is None:
+        lines = order_lines_stream(spark, f"{folder}/order_lines.parquet")
+    headers = table_stream(spark, f"{folder}/order_headers.parquet", ORDER_HEADERS)
+    _run(priced_lines_stream(lines, headers, read_table(spark, folder, "branches")), process, out)
+    return read_batches(spark, f"{out}/summary", schema)
 
 
 def _folder(spark: SparkSession, name: str, folder: str, output_dir: str | None) -> str:
@@ -121,7 +125,7 @@ def stream_clean_order_lines(spark: SparkSession, folder: str, output_dir: str |
                              lines: DataFrame | None = None) -> DataFrame:
     """Synced order lines landed once each in a clean table."""
     out = _folder(spark, "clean_order_lines", folder, output_dir)
-    run_stream(spark, folder, out, priced=False, lines=lines)
+    run_lines(spark, folder, out, lines)
     return read_batches(spark, f"{out}/lines", LINES_BY_MONTH).drop("line_month")
 
 
@@ -129,9 +133,7 @@ def stream_sales_lines(spark: SparkSession, folder: str, output_dir: str | None
                        lines: DataFrame | None = None) -> DataFrame:
     """Priced sales lines kept current as order lines stream in."""
     out = _folder(spark, "sales_lines", folder, output_dir)
-    run_stream(spark, folder, out, lines=lines)
-    return read_batches(spark, f"{out}/priced", PRICED_LINES).unionByName(
-        _arrived_since(spark, folder, out)).drop("synced_at")
+    return run_priced_lines(spark, folder, out, lines, lambda priced: priced.drop("synced_at"))
 
 
 def stream_hourly_store_visitors(spark: SparkSession, folder: str, output_dir: str | None = None,
@@ -146,8 +148,7 @@ def stream_hourly_store_visitors(spark: SparkSession, folder: str, output_dir: s
         guests = F.when(F.col("product_type") == "Visitor", F.col("quantity"))
         return typed.groupBy(*keys).agg(sum_double(guests).alias("visitors"), F.count("*").alias("lines"))
 
-    run_stream(spark, folder, out, visitors, lines=lines)
-    return _summaries(spark, folder, out, visitors).groupBy(*keys).agg(
+    return run_priced_lines(spark, folder, out, lines, visitors).groupBy(*keys).agg(
         F.sum("visitors").alias("visitors"), F.sum("lines").alias("lines"))
 
 
@@ -200,11 +201,10 @@ def stream_daily_flash_cutoff(spark: SparkSession, folder: str, output_dir: str
         write_batch(days.where(past(now)), f"{out}/closed", batch_id)
         write_batch(days.where(~past(now)), f"{out}/open", batch_id)
 
-    run_stream(spark, folder, out, flash_summary, after=close_days, lines=lines)
-    waited = flash_summary(_arrived_since(spark, folder, out)).select(*day.fieldNames())
+    run_priced_lines(spark, folder, out, lines, flash_summary, close_days)
     return _flash_total(read_batches(spark, f"{out}/closed", day)
                         .unionByName(read_batches(spark, f"{out}/after_close", day))
-                        .unionByName(last_batch(spark, f"{out}/open", day)).unionByName(waited))
+                        .unionByName(last_batch(spark, f"{out}/open", day)))
 
 
 def stream_unmatched_product_alerts(spark: SparkSession, folder: str, output_dir: str | None = None,
@@ -225,8 +225,7 @@ def stream_unmatched_product_alerts(spark: SparkSession, folder: str, output_dir
         known = read_batches(summary.sparkSession, f"{out}/alerts", summary.schema, before=batch_id)
         write_batch(summary.join(known.select("product"), "product", "left_anti"), f"{out}/alerts", batch_id)
 
-    run_stream(spark, folder, out, sightings, after=alert, lines=lines)
-    return (_summaries(spark, folder, out, sightings).groupBy("product")
+    return (run_priced_lines(spark, folder, out, lines, sightings, alert).groupBy("product")
             .agg(F.min("first").alias("first"), F.sum("lines").alias("lines"))
             .select("product", F.col("first.synced_at").alias("first_synced_at"),
                     F.col("first.store").alias("first_store"), "lines"))
@@ -244,7 +243,7 @@ def stream_sync_lag_monitor(spark: SparkSession, folder: str, output_dir: str |
                             lines: DataFrame | None = None) -> DataFrame:
     """Per branch and hour of arrival, how late lines reach head office."""
     out = _folder(spark, "sync_lag_monitor", folder, output_dir)
-    run_stream(spark, folder, out, sync_lag, priced=False, lines=lines)
+    run_lines(spark, folder, out, lines, sync_lag)
     schema = sync_lag(spark.createDataFrame([], ORDER_LINES)).schema
     return read_batches(spark, f"{out}/summary", schema).groupBy("branch_id", "sync_hour").agg(
         F.sum("lines").alias("lines"), F.max("max_delay_s").alias("max_delay_s"), F.sum("over_1h").alias("over_1h"))
