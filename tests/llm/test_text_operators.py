@@ -123,7 +123,9 @@ def edits(passage, text):
     return min(row)
 
 
-def test_leaks_equal_full_alignment(spark):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 150])
+def test_leaks_equal_full_alignment(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     items = [(i, " ".join(words(50 + i, 20))) for i in range(4)] + [(9, None), (8, "tiny"), (0, " ".join(words(50, 20)))]
     changed = items[1][1].replace("a", "", 2).replace("e", "x", 2)
     texts = [prose(1) + " " + items[0][1].upper(), changed + prose(2), items[2][1][:60] + prose(3), None, "", prose(4)]

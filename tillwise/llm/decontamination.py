@@ -9,14 +9,18 @@ regions, and those are aligned within their band.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwise.llm.common import documents, text_bytes
+from tillwise.llm.common import documents, stored, text_bytes
 
 Q = 8
 #: Edits allowed per character of a passage.
@@ -157,20 +161,19 @@ class Passages:
         return found
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, bytes]]]:
-    """The benchmark's passages in blocks of bounded size, one at a time on Spark's driver."""
-    block, size = [], 0
-    for item, text in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
-        passage = normalized(text.encode("utf-8"))
-        if not passage:
-            continue
-        if block and size + len(passage) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((item, passage))
-        size += len(passage)
-    if block:
-        yield block
+def _stored_blocks(benchmark: DataFrame) -> list[str]:
+    """The benchmark's texts written by Spark as files of about ``BLOCK_BYTES``; returns their paths."""
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return stored(items.repartition(1 + size // BLOCK_BYTES), "benchmark").inputFiles()
+
+
+@lru_cache(maxsize=1)
+def _passages(file_name: str) -> Passages:
+    """The indexed passages of one block, built once in each Python worker."""
+    items = pq.read_table(SparkFiles.get(file_name), columns=["item_id", "text"])
+    texts = map(normalized, text_bytes(items.column("text").combine_chunks()))
+    return Passages([(i, t) for i, t in zip(items.column("item_id").to_pylist(), texts) if t])
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -178,7 +181,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Texts are compared without case and with single spaces; ``found_end`` is the
     place in the normalised text, in bytes, where the best copy ends.  The
-    documents are read once for each block of the benchmark.  Null texts match
+    documents are read once for each block of the benchmark; executors fetch
+    the blocks from the shared folder, Spark's driver knows only their names.
+    Null texts match
     nothing, passages of fewer than ``Q`` bytes only their own whole words, and
     repeated rows give repeated results.  Other columns are ignored.
     """
@@ -188,11 +193,11 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     arrow = to_arrow_schema(schema)
     spark = docs.sparkSession
     found = spark.createDataFrame([], schema)
-    for block in _blocks(benchmark):
-        shared = spark.sparkContext.broadcast(Passages(block))
+    for path in _stored_blocks(benchmark):
+        spark.sparkContext.addFile(path)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            passages = shared.value
+        def run(batches: Iterator[pa.RecordBatch], name=path.rpartition("/")[2]) -> Iterator[pa.RecordBatch]:
+            passages = _passages(name)
             for batch in batches:
                 rows = [(i, passages.ids[p], edits, end)
                         for i, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)))
