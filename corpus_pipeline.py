@@ -2,6 +2,11 @@
 
 Low-quality documents go first, then boilerplate lines, near-duplicates and
 documents that hold benchmark passages; what remains is encoded.
+
+Every stage takes null and empty texts, rows without an id, repeated rows and
+empty tables.  Null and empty texts are scored by the classifier's bias alone,
+hold no lines and no passages, and are near-duplicates of each other, so at
+most one of them stays; it is encoded as no tokens.
 """
 
 from __future__ import annotations

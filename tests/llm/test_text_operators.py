@@ -207,6 +207,18 @@ def test_quality_is_learned_and_empty_texts_score(spark):
     assert quality.keep_good_documents(documents(spark, []), labels.where("false")).count() == 0
 
 
+def test_training_rows_are_bounded_in_bytes(spark):
+    rows = [(i, "x" * (100_000 if i == 6 else 10), None, None, None) for i in range(1, 12)]
+    rows += [(7, None, None, None, None)] * 200  # Many rows of one id weigh as much as a long text.
+    docs = documents(spark, rows)
+    labels = docs.selectExpr("doc_id", "1 AS quality").distinct()
+    ids = lambda **limit: sorted(r.doc_id for r in quality.training_rows(docs, labels, **limit).collect())
+    free = docs.where(~quality.held_out(docs.doc_id))
+    assert ids() == sorted(r.doc_id for r in free.collect())
+    assert ids(max_bytes=5_000) == sorted(r.doc_id for r in free.where("doc_id NOT IN (6, 7)").collect())
+    assert len(set(ids(max_documents=3))) == 3
+
+
 def plain_secrets(text):
     assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
     found = [(m.start(), 0, m.end(), "assign") for m in assign.finditer(text) if len(m[2]) >= 6]

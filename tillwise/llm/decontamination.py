@@ -183,9 +183,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     place in the normalised text, in bytes, where the best copy ends.  The
     documents are read once for each block of the benchmark; executors fetch
     the blocks from the shared folder, Spark's driver knows only their names.
-    Null texts match
-    nothing, passages of fewer than ``Q`` bytes only their own whole words, and
-    repeated rows give repeated results.  Other columns are ignored.
+    Null texts match nothing, passages of fewer than ``Q`` bytes only their own
+    whole words, and repeated rows give repeated results.  Other columns are
+    ignored.
     """
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("item_id", benchmark.schema["item_id"].dataType),
