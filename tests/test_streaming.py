@@ -15,7 +15,8 @@ from tillwise.sources import read_table
 from tillwise.streaming import jobs as sj
 from tillwise.schemas import HEADER_SYNCS
 from tillwise.streaming.missing_headers import stream_missing_header_alerts
-from tillwise.streaming.operators import last_batch, order_lines_stream, table_stream
+from tillwise.streaming.missing_headers import order_status
+from tillwise.streaming.operators import arrivals, last_batch, order_lines_stream, table_stream
 
 
 def _rows(df):
@@ -144,3 +145,20 @@ def test_missing_headers_do_not_depend_on_the_faster_stream(spark, first):
     assert_same_rows(_rows(got), want)
     alerts = spark.read.parquet(f"{folder}/out/alerts").select("source_db", "order_key")
     assert alerts.count() == alerts.distinct().count() == len(want) > 5
+
+
+def test_a_batch_meets_only_earlier_rows_of_its_own_orders_span(spark):
+    root = tempfile.mkdtemp(prefix="run-") + "/arrived"
+    first = spark.createDataFrame([("a", k) for k in range(100)] + [("b", 50)], "source_db string, order_key long")
+    assert arrivals(spark, first, root, 0).count() == 101
+    met = arrivals(spark, spark.createDataFrame([("a", 49), ("a", 51)], first.schema), root, 1)
+    assert sorted(_rows(met)) == [("a", 49, 0), ("a", 49, 1), ("a", 50, 0), ("a", 51, 0), ("a", 51, 1)]
+
+
+def test_order_status_counts_copies_once_and_lines_until_the_deadline(spark):
+    # Made-up order: two lines in time, one of them twice, a late line, and a header after the deadline.
+    events = spark.createDataFrame(
+        [("a", 1, False, at, line, 7, 100, 0) for at, line in ((5, 2), (5, 2), (9, 1), (16, 3))]
+        + [("a", 1, True, 20, 0, 0, 0, 1), ("a", 2, True, 1, 0, 0, 0, 1)],
+        "source_db string, order_key long, is_header boolean, at long, line_id long, branch_id long, cents long, batch_id long")
+    assert _rows(order_status(events, 10)) == [("a", 1, 1, 7, 5, 15, 2, 200, 20, True)]

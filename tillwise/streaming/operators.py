@@ -10,6 +10,9 @@ a batch's own lines are read.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +57,25 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
+def arrivals(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store a batch's rows, and return them with the earlier rows that may belong to the same orders.
+
+    Rows carry ``source_db``, ``order_key`` and, in the result, the ``batch_id``
+    they came with.  Earlier rows are read from the batch's own span of order
+    keys in each database only: tills number orders as they open them, so the
+    statistics of the stored files leave out the rest of the history.
+    """
+    write_batch(batch, root, batch_id)
+    stored = spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(root)
+    new = stored.where(F.col("batch_id") == batch_id)
+    if batch_id == 0:
+        return new
+    spans = new.groupBy("source_db").agg(F.min("order_key"), F.max("order_key")).collect()
+    near = reduce(or_, (F.col("source_db").eqNullSafe(db) & F.col("order_key").between(low, high)
+                        for db, low, high in spans), F.lit(False))
+    return new.unionByName(stored.where((F.col("batch_id") < batch_id) & near))
+
+
 def last_batch(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The rows of the latest micro-batch (below ``before``) alone."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
