@@ -81,6 +81,14 @@ def test_sales_lines_do_not_depend_on_arrival(spark, growing):
     assert len(got) > 4000
 
 
+@pytest.mark.parametrize("name", (
+    "sales_lines",))
+def test_lines_meet_headers_without_keyed_state(growing, name):
+    # Arrivals are joined from a stored table: a state entry for each line made long histories too slow.
+    out = f"{growing[3]}/out/{name}"
+    assert os.path.isdir(f"{out}/arrived") and not os.path.exists(f"{out}/checkpoint/state")
+
+
 def test_live_visitors_equal_a_batch_count(spark, growing):
     given = growing[0]
     typed = jobs.enriched_lines(spark, given)

@@ -8,9 +8,9 @@ by the input folder, so a rerun resumes from the last committed micro-batch
 and adds nothing twice.
 
 Jobs that need prices read the order headers as a second stream.  Lines and
-headers wait for each other in Spark's join state, so a batch reads only what
-is new, and results do not depend on the order of arrival.  Each batch then
-stores its priced lines or a small summary of them.
+headers wait for each other in a stored table, of which a batch reads only the
+part that its own orders may be in, and results do not depend on the order of
+arrival.  Each batch then stores its priced lines or a small summary of them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import DAY_START_HOUR
-from tillwise.operators.common import sum_double
+from tillwise.operators.common import partitions_for, sum_double
 from tillwise.operators.enrich import classify_products, rename_products, unmatched_lines
 from tillwise.operators.extract import HEADER_COLUMNS, LINE_COLUMNS, price_lines
 from tillwise.schemas import ORDER_HEADERS, ORDER_LINES, SALES_LINES
@@ -30,6 +30,7 @@ from tillwise.session import job_folder
 from tillwise.sources import read_pos_tables, read_table
 from tillwise.streaming.operators import (
     LINE_KEY,
+    arrivals,
     last_batch,
     order_lines_stream,
     read_batches,
@@ -44,17 +45,31 @@ ORDER_KEY = ["source_db", "order_key"]
 Summary = Callable[[DataFrame], DataFrame]
 
 
-def priced_lines_stream(lines: DataFrame, headers: DataFrame, branches: DataFrame) -> DataFrame:
-    """Live lines priced as soon as both the line and its header have arrived, each once.
+def order_events(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Live lines and live headers as one stream."""
+    live = F.col("line_deleted") == 0
+    return (lines.where(live).select(*LINE_COLUMNS, "synced_at", F.lit(False).alias("is_header"))
+            .unionByName(headers.where(live).select("order_key", *HEADER_COLUMNS, F.lit(True).alias("is_header")),
+                         allowMissingColumns=True))
 
-    The state of the join holds every line and header seen: a header may come
-    however late, and copies of either are known again.
+
+def newly_priced_lines(events: DataFrame, branches: DataFrame, batch_id: int) -> DataFrame:
+    """The lines that can be priced since this batch: their line or their header came with it, the other by then.
+
+    Copies count as the row that came first, so a line is priced once, however
+    late its header or a copy of either arrives.
     """
-    def live(table: DataFrame, columns: tuple[str, ...], key: list[str]) -> DataFrame:
-        return table.where(F.col("line_deleted") == 0).select(*columns).dropDuplicates(key)
+    parts = partitions_for(events)
 
-    pairs = live(lines, (*LINE_COLUMNS, "synced_at"), LINE_KEY).join(
-        live(headers, ("order_key", *HEADER_COLUMNS), ORDER_KEY), ORDER_KEY)
+    def first_copies(is_header: bool, columns: tuple[str, ...], key: list[str], batch: str) -> DataFrame:
+        rest = [c for c in columns if c not in key]
+        return (events.where(F.col("is_header") == is_header).repartition(parts, *ORDER_KEY).groupBy(*key)
+                .agg(F.min(F.struct("batch_id", *rest)).alias("first"))
+                .select(*key, F.col("first.batch_id").alias(batch), *(f"first.{c}" for c in rest)))
+
+    lines = first_copies(False, (*LINE_COLUMNS, "synced_at"), [*ORDER_KEY, "line_id"], "line_batch")
+    headers = first_copies(True, ("order_key", *HEADER_COLUMNS), ORDER_KEY, "header_batch")
+    pairs = lines.join(headers, ORDER_KEY).where(F.greatest("line_batch", "header_batch") == batch_id)
     return price_lines(pairs, branches, keep=("synced_at",)).select(*PRICED_LINES.fieldNames())
 
 
@@ -104,16 +119,18 @@ def run_priced_lines(spark: SparkSession, folder: str, out: str, lines: DataFram
     """
     schema = summary(spark.createDataFrame([], PRICED_LINES)).schema
 
+    branches = read_table(spark, folder, "branches")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        # One action for each batch: the join state moves on with it.
-        write_batch(summary(batch), f"{out}/summary", batch_id)
+        events = arrivals(spark, batch, f"{out}/arrived", batch_id)
+        write_batch(summary(newly_priced_lines(events, branches, batch_id)), f"{out}/summary", batch_id)
         if after:
-            after(batch.sparkSession.read.schema(schema).parquet(f"{out}/summary/batch_id={batch_id}"), batch_id)
+            after(spark.read.schema(schema).parquet(f"{out}/summary/batch_id={batch_id}"), batch_id)
 
     if lines is None:
         lines = order_lines_stream(spark, f"{folder}/order_lines.parquet")
     headers = table_stream(spark, f"{folder}/order_headers.parquet", ORDER_HEADERS)
-    _run(priced_lines_stream(lines, headers, read_table(spark, folder, "branches")), process, out)
+    _run(order_events(lines, headers), process, out)
     return read_batches(spark, f"{out}/summary", schema)
 
 
