@@ -82,7 +82,7 @@ def test_sales_lines_do_not_depend_on_arrival(spark, growing):
 
 
 @pytest.mark.parametrize("name", (
-    "daily_flash_cutoff", "hourly_store_visitors", "sales_lines"))
+    "daily_flash_cutoff", "hourly_store_visitors", "sales_lines", "unmatched_product_alerts"))
 def test_lines_meet_headers_without_keyed_state(growing, name):
     # Arrivals are joined from a stored table: a state entry for each line made long histories too slow.
     out = f"{growing[3]}/out/{name}"
