@@ -59,10 +59,12 @@ def find_candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = [*((kind, *rule) for kind, rule in BASE_KINDS.items()), (OTHER_KIND, OTHER_PATTERN, 0, 20)]
-    found = docs.select(
+    # The matches are found before they become rows, so that no row carries the text along.
+    matched = docs.select(
         _row_key(docs, owner, repository), F.col(owner).cast("string").alias("owner"),
         F.col(repository).cast("string").alias("repository"),
-        F.inline(F.concat(*(_matches(text, rank, *rule[:3]) for rank, rule in enumerate(kinds))))).distinct()
+        F.concat(*(_matches(text, rank, *rule[:3]) for rank, rule in enumerate(kinds))).alias("matches"))
+    found = matched.select("row_key", "owner", "repository", F.inline("matches")).distinct()
     so_far = Window.partitionBy("row_key", "rank").orderBy("at")
     spans = found.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).withColumn(
         "start", F.col("end") - F.col("size"))
@@ -71,7 +73,9 @@ def find_candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     # A string that overlaps a base secret is part of it, whether that starts before or after.
     beside = Window.partitionBy("row_key").orderBy("start", "rank")
     before = F.max(F.when(is_base, F.col("end"))).over(beside.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min(F.when(is_base, F.col("start"))).over(beside.rowsBetween(1, Window.unboundedFollowing))
+    # Running backwards: a window up to the last row would be added up anew for every row.
+    backwards = Window.partitionBy("row_key").orderBy(F.desc("start"), F.desc("rank"))
+    after = F.min(F.when(is_base, F.col("start"))).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(before <= F.col("start"), F.lit(True)) & F.coalesce(after >= F.col("end"), F.lit(True))
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     return (spans.where(F.length("value") >= least).withColumn("apart", is_base | apart)
