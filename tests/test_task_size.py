@@ -9,6 +9,7 @@ from tillwise.operators import common
 REPORTS = [
     "frequent_product_sets",
     "product_pair_affinity",
+    "check_baskets",
 ]
 
 
