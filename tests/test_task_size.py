@@ -10,6 +10,7 @@ REPORTS = [
     "frequent_product_sets",
     "product_pair_affinity",
     "check_baskets",
+    "audit_check_sample",
 ]
 
 
