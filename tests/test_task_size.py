@@ -11,6 +11,7 @@ REPORTS = [
     "product_pair_affinity",
     "check_baskets",
     "audit_check_sample",
+    "checks",
 ]
 
 
