@@ -12,6 +12,7 @@ REPORTS = [
     "check_baskets",
     "audit_check_sample",
     "checks",
+    "type_attach_matrix",
 ]
 
 
