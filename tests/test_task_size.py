@@ -13,6 +13,7 @@ REPORTS = [
     "audit_check_sample",
     "checks",
     "type_attach_matrix",
+    "store_channel_totals",
 ]
 
 
