@@ -14,6 +14,7 @@ REPORTS = [
     "checks",
     "type_attach_matrix",
     "store_channel_totals",
+    "store_summary",
 ]
 
 
