@@ -15,6 +15,7 @@ REPORTS = [
     "type_attach_matrix",
     "store_channel_totals",
     "store_summary",
+    "store_summary_corrected",
 ]
 
 
