@@ -16,6 +16,7 @@ REPORTS = [
     "store_channel_totals",
     "store_summary",
     "store_summary_corrected",
+    "store_days_and_checks",
 ]
 
 
