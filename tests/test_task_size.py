@@ -17,6 +17,7 @@ REPORTS = [
     "store_summary",
     "store_summary_corrected",
     "store_days_and_checks",
+    "visitor_summary",
 ]
 
 
